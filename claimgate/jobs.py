@@ -569,3 +569,51 @@ def feed_failure_rates(spark: SparkSession, folder: str) -> DataFrame:
 def distinct_claims_approx(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return A.distinct_claims_approx(W.snapshot_projection(t.snapshot_rows), _keys(t))
+
+
+# ------------------------------------------------------------------ streams
+
+
+def _stream_root(spark: SparkSession, purpose: str) -> str:
+    ensure_checkpoint_dir(spark)
+    return scratch_dir(spark, purpose)
+
+
+def stream_snapshot_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest snapshot loads as a stream, then store the RAW table by batch_date."""
+    from claimgate.streaming import ingest as I
+    from claimgate.streaming.sink import CommittedSink
+
+    root = _stream_root(spark, "stream-snapshot")
+    sink = CommittedSink(spark, f"{root}/sink")
+    stream = I.file_stream(spark, folder, "claim_snapshot_rows.parquet", I.SNAPSHOT_SCHEMA)
+    I.ingest_snapshot_stream(stream, sink, f"{root}/checkpoint")
+    rows, rejected = I.ingested_snapshot(sink)
+    store = Store(spark, root)
+    store.append("rejected_files", rejected)
+    path = store.write_version("raw_snapshot", rows, ["batch_date"])
+    return spark.read.parquet(path).select(*D.SNAPSHOT_FIELDS, *D.SNAPSHOT_LINEAGE)
+
+
+def stream_events_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the event fact from the event loads read as a stream."""
+    from claimgate.streaming import ingest as I
+    from claimgate.streaming.sink import CommittedSink
+
+    root = _stream_root(spark, "stream-events")
+    sink = CommittedSink(spark, f"{root}/sink")
+    stream = I.file_stream(spark, folder, "claim_event_rows.parquet", I.EVENT_SCHEMA)
+    I.upsert_event_stream(stream, sink, f"{root}/checkpoint")
+    return I.event_fact(sink)
+
+
+def stream_event_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Event and unapproved-type counts per (feed, batch_day) from the event loads read as a stream."""
+    from claimgate.streaming import ingest as I
+    from claimgate.streaming.sink import CommittedSink
+
+    root = _stream_root(spark, "stream-counts")
+    sink = CommittedSink(spark, f"{root}/sink")
+    stream = I.file_stream(spark, folder, "claim_event_rows.parquet", I.EVENT_SCHEMA)
+    I.count_event_stream(stream, sink, f"{root}/checkpoint")
+    return I.event_domain_counts(sink)

@@ -105,20 +105,24 @@ def _typed_snapshot_field(name: str):
     return typed.alias(name), present & typed.isNull()
 
 
-def typed_snapshot(snapshot_rows: DataFrame) -> DataFrame:
-    """Current snapshot rows typed by the contract types, plus a per-row list of bad fields.
+def typed_snapshot_all_loads(snapshot_rows: DataFrame) -> DataFrame:
+    """Snapshot rows typed by the contract types, plus a per-row list of bad fields.
 
     Missing values become NULL and other values are trimmed and typed. The
     column ``bad_fields`` lists the fields whose present value could not be
-    typed; a file with any such row is rejected by ``raw_snapshot_load``.
+    typed. Every load present in ``snapshot_rows`` is typed.
     """
-    cur = current_snapshot_rows(snapshot_rows)
     typed, bad = [], []
     for name in D.SNAPSHOT_FIELDS:
         expr, is_bad = _typed_snapshot_field(name)
         typed.append(expr)
         bad.append(F.when(is_bad, F.lit(name)))
-    return cur.select(*typed, *D.SNAPSHOT_LINEAGE, F.array_compact(F.array(*bad)).alias("bad_fields"))
+    return snapshot_rows.select(*typed, *D.SNAPSHOT_LINEAGE, F.array_compact(F.array(*bad)).alias("bad_fields"))
+
+
+def typed_snapshot(snapshot_rows: DataFrame) -> DataFrame:
+    """Current snapshot rows typed; a file with any bad field is rejected by ``raw_snapshot_load``."""
+    return typed_snapshot_all_loads(current_snapshot_rows(snapshot_rows))
 
 
 def rejected_snapshot_files(typed: DataFrame) -> DataFrame:
