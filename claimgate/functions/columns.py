@@ -34,9 +34,13 @@ def nullify(c: Column | str) -> Column:
 
 
 def strict_date(c: Column | str) -> Column:
-    """Trimmed text as a date when it is a real yyyy-MM-dd date, else NULL."""
+    """Trimmed text as a date when it is a real yyyy-MM-dd date, else NULL.
+
+    The pattern fixes the shape, and the cast rejects impossible dates such as
+    2026-13-45 (a cast is much cheaper than a pattern-driven parse).
+    """
     t = F.trim(_col(c))
-    return F.when(t.rlike(DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(t.rlike(DATE_PATTERN), t.try_cast("date"))
 
 
 def strict_timestamp(c: Column | str) -> Column:

@@ -88,9 +88,8 @@ def raw_events(event_rows: DataFrame) -> DataFrame:
 
 
 def _typed_snapshot_field(name: str):
-    """(typed expression, bad-value predicate) for one snapshot field."""
+    """The typed value of one snapshot field, NULL when missing or untypable; None for text fields."""
     raw = F.col(name)
-    present = ~C.is_missing(raw)
     if name in D.SNAPSHOT_DATE_FIELDS:
         typed = C.strict_date(raw)
     elif name in D.SNAPSHOT_TIMESTAMP_FIELDS:
@@ -100,9 +99,8 @@ def _typed_snapshot_field(name: str):
     elif name == "claim_version":
         typed = F.when(F.trim(raw).rlike(r"^[+-]?[0-9]+$"), F.trim(raw).try_cast("bigint"))
     else:
-        return F.when(present, F.trim(raw)).alias(name), F.lit(False)
-    typed = F.when(present, typed)
-    return typed.alias(name), present & typed.isNull()
+        return None
+    return F.when(~C.is_missing(raw), typed)
 
 
 def typed_snapshot_all_loads(snapshot_rows: DataFrame) -> DataFrame:
@@ -111,13 +109,23 @@ def typed_snapshot_all_loads(snapshot_rows: DataFrame) -> DataFrame:
     Missing values become NULL and other values are trimmed and typed. The
     column ``bad_fields`` lists the fields whose present value could not be
     typed. Every load present in ``snapshot_rows`` is typed.
+
+    Typing happens once per value in a first projection; the bad-field test
+    then compares the typed column with the raw one, so no typing expression
+    is evaluated twice.
     """
-    typed, bad = [], []
+    typed_cols, checked = [], []
     for name in D.SNAPSHOT_FIELDS:
-        expr, is_bad = _typed_snapshot_field(name)
-        typed.append(expr)
-        bad.append(F.when(is_bad, F.lit(name)))
-    return snapshot_rows.select(*typed, *D.SNAPSHOT_LINEAGE, F.array_compact(F.array(*bad)).alias("bad_fields"))
+        expr = _typed_snapshot_field(name)
+        if expr is None:
+            typed_cols.append(F.when(~C.is_missing(name), F.trim(name)).alias(name))
+        else:
+            typed_cols.append(expr.alias(name))
+            typed_cols.append(F.col(name).alias(f"_raw_{name}"))
+            checked.append(name)
+    stage = snapshot_rows.select(*typed_cols, *D.SNAPSHOT_LINEAGE)
+    bad = [F.when(~C.is_missing(f"_raw_{n}") & F.col(n).isNull(), F.lit(n)) for n in checked]
+    return stage.select(*D.SNAPSHOT_FIELDS, *D.SNAPSHOT_LINEAGE, F.array_compact(F.array(*bad)).alias("bad_fields"))
 
 
 def typed_snapshot(snapshot_rows: DataFrame) -> DataFrame:

@@ -81,7 +81,11 @@ def current_loads(loads: DataFrame) -> DataFrame:
 
 def snapshot_batch_outputs(batch: DataFrame) -> dict[str, DataFrame]:
     """Typed rows and a per-load log of one micro-batch of snapshot lines."""
-    typed = raw.typed_snapshot_all_loads(batch)
+    return snapshot_batch_outputs_from_typed(raw.typed_snapshot_all_loads(batch))
+
+
+def snapshot_batch_outputs_from_typed(typed: DataFrame) -> dict[str, DataFrame]:
+    """Outputs of one micro-batch from its typed rows (``typed_snapshot_all_loads``)."""
     loads = typed.groupBy("src_filename", F.col("loaded_at").alias("load_time")).agg(
         F.count("*").alias("rows"),
         F.sum(F.size("bad_fields")).alias("bad_values"),
@@ -92,7 +96,12 @@ def snapshot_batch_outputs(batch: DataFrame) -> dict[str, DataFrame]:
 
 def ingest_snapshot_stream(stream: DataFrame, sink: CommittedSink, checkpoint: str) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sink.write_batch(batch_id, snapshot_batch_outputs(batch))
+        # Type the micro-batch once for both outputs; a lost cached block is recomputed from the source files.
+        typed = raw.typed_snapshot_all_loads(batch).persist()
+        try:
+            sink.write_batch(batch_id, snapshot_batch_outputs_from_typed(typed))
+        finally:
+            typed.unpersist()
 
     run_available(stream, handle, checkpoint, "snapshot_ingest")
 
