@@ -101,6 +101,7 @@ NIGHTLY_DATASET = "CLAIMS_NIGHTLY"
 PROMOTED_DATASET = "CLAIMS_SNAPSHOT"
 PROMOTED_STATUS = "PROMOTED"
 NEGATIVE_AMOUNT_MESSAGE = "Negative financial amount"
+DUPLICATE_KEY_MESSAGE = "Duplicate claim id in batch"
 
 # Number of duplicate keys listed in the C8 details; counts stay exact.
 DUPLICATE_KEY_LIST_LIMIT = 100

@@ -617,3 +617,32 @@ def stream_event_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
     stream = I.file_stream(spark, folder, "claim_event_rows.parquet", I.EVENT_SCHEMA)
     I.count_event_stream(stream, sink, f"{root}/checkpoint")
     return I.event_domain_counts(sink)
+
+
+# ------------------------------------------------------------------ further evidence views
+
+
+def rejected_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Snapshot files the typed RAW load rejects: number of untypable values and the fields involved."""
+    t = _t(spark, folder)
+    return W.rejected_snapshot_files(W.typed_snapshot(t.snapshot_rows))
+
+
+def duplicate_key_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+    """One C8 exception per duplicated claim key of every batch, with the rows the key holds."""
+    t = _t(spark, folder)
+    keys = _keys(t)
+    proj = P.batch_rows(W.snapshot_projection(t.snapshot_rows), keys)
+    groups = (
+        proj.select("feed", "batch_date", C.duplicate_key().alias("claim_key"))
+        .filter(F.col("claim_key").isNotNull())
+        .groupBy("feed", "batch_date", "claim_key")
+        .agg(F.count("*").alias("rows"))
+        .filter(F.col("rows") > 1)
+    )
+    run_ids = N.run_ids_for(keys, N.utc_now(), "dup")
+    return groups.join(run_ids, ["feed", "batch_date"], "inner").select(
+        "run_id", "feed", "batch_date", F.lit(D.C8_DUPLICATE_KEY).alias("control_id"),
+        F.col("claim_key").alias("claim_id"), F.lit(D.DUPLICATE_KEY_MESSAGE).alias("error_message"),
+        F.lit("BLOCK").alias("severity"), "rows",
+    )
