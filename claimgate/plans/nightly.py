@@ -133,8 +133,8 @@ def run_nightly(tables: ClaimTables, store: Store, batch_date: dt.date, *, refre
     token = uuid.uuid4().hex[:8]
     landed = tables.landed_files
     day = F.lit(batch_date).cast("date")
-    keys = landing.batches(landed).filter(F.col("batch_date") == day).checkpoint(eager=True)
-    run_ids = run_ids_for(keys, started, token).checkpoint(eager=True)
+    keys = landing.batches(landed).filter(F.col("batch_date") == day)
+    run_ids = run_ids_for(keys, started, token)
 
     # 1. Both files present, headers checked, before anything is loaded.
     files = landing.batch_files(landed, [batch_date]).join(keys.select("feed"), "feed", "left_semi")
