@@ -105,9 +105,14 @@ def raw_snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
     """Type the current snapshot loads, store accepted rows by batch_date and record rejected files."""
     t = _t(spark, folder)
     store = _store(spark, "raw-snapshot")
-    accepted, rejected = W.raw_snapshot_load(t.snapshot_rows)
-    store.append("rejected_files", rejected)
-    store.append("raw_snapshot", accepted, ["batch_date"])
+    from claimgate.operators.classification import with_classification
+
+    def keep(rejected: DataFrame) -> DataFrame:
+        store.append("rejected_files", rejected)
+        return store.read("rejected_files")
+
+    accepted, _ = W.raw_snapshot_load(t.snapshot_rows, keep)
+    store.append("raw_snapshot", with_classification(accepted), ["batch_date"])
     return store.read("raw_snapshot").select(*D.SNAPSHOT_FIELDS, *D.SNAPSHOT_LINEAGE)
 
 
@@ -241,8 +246,30 @@ def promotion_decision(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def severity_verdict(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored-procedure verdict per audited run, after evaluating and storing C2 and its exceptions.
+
+    C2 is evaluated for every batch and stored with its exception rows under
+    new run ids; the verdict of each audited run then reads the stored results
+    (its severity and status, not its blocking flag).
+    """
     t = _t(spark, folder)
-    return G.severity_verdict(t.run_audit, t.control_results)
+    store = _store(spark, "severity-procedure")
+    keys = _keys(t)
+    started = N.utc_now()
+    run_ids = N.run_ids_for(keys, started, "proc")
+    proj = W.snapshot_projection(t.snapshot_rows)
+    stats = C.snapshot_batch_stats(proj)
+    c2 = C.control_non_negative(keys, stats, R.threshold_of(_entries(t), D.C2_NON_NEGATIVE))
+    suite_rows = c2.select(
+        "feed", "batch_date", F.lit(D.C2_NON_NEGATIVE).alias("control_id"), "status", F.lit(True).alias("blocking"),
+        F.lit("BLOCK").alias("severity"), "total_count", "fail_count", "variance",
+    )
+    store.append("control_results", E.suite_evidence(suite_rows, run_ids, started))
+    store.append("claim_exceptions", E.exception_rows(P.batch_rows(proj, keys), run_ids, started).select(*E.EXCEPTION_COLUMNS))
+    stored = t.control_results.select("run_id", "severity", "status").unionByName(
+        store.read("control_results").select("run_id", "severity", "status")
+    )
+    return G.severity_verdict(t.run_audit, stored)
 
 
 def strict_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -360,14 +387,20 @@ def events_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def column_classification(spark: SparkSession, folder: str) -> DataFrame:
-    """Declared sensitivity per snapshot field, also attached to the written column metadata."""
-    from claimgate.operators.classification import classified_columns, with_classification
+    """Declared sensitivity per snapshot field, read back from the written column metadata.
+
+    The RAW snapshot layout is written with each declared class attached to
+    its column's metadata; the report is built from the metadata of the
+    written table, so it shows what readers of the table see.
+    """
+    from claimgate.operators.classification import column_classes, with_classification
 
     t = _t(spark, folder)
     store = _store(spark, "classified")
-    sample = with_classification(t.snapshot_rows.select(*D.SNAPSHOT_FIELDS).limit(0))
-    store.append("claim_snapshot_schema", sample)
-    return classified_columns(spark, t.snapshot_rows.columns)
+    store.append("raw_snapshot_layout", with_classification(t.snapshot_rows.select(*D.SNAPSHOT_FIELDS).limit(0)))
+    classes = column_classes(store.read("raw_snapshot_layout"))
+    rows = [(name, i + 1, classes.get(name)) for i, name in enumerate(D.SNAPSHOT_FIELDS) if name in t.snapshot_rows.columns]
+    return spark.createDataFrame(rows, "column_name string, position int, sensitivity string")
 
 
 # ------------------------------------------------------------------ the nightly job and replays

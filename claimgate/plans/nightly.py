@@ -74,6 +74,21 @@ def current_file_rows(tables: ClaimTables) -> DataFrame:
     return snap.unionByName(evt).select(F.col("src_filename").alias("file_name"), F.col("count").alias("rows"))
 
 
+def precheck_failures(checked: DataFrame) -> DataFrame:
+    """Batches failing before any load: a missing drop file or a header without the required names.
+
+    One row per failing batch, with a message naming every missing file and
+    every file whose header lacks required names.
+    """
+    missing = F.when(~F.col("found"), F.concat(F.lit("missing file "), F.col("file_name")))
+    bad_header = F.when(
+        F.col("found") & ~F.coalesce(F.col("passed"), F.lit(False)),
+        F.concat(F.lit("header of "), F.col("file_name"), F.lit(" lacks "), F.array_join(F.col("missing"), ", ")),
+    )
+    reasons = checked.select(*BATCH_KEY, F.coalesce(missing, bad_header).alias("reason")).filter(F.col("reason").isNotNull())
+    return reasons.groupBy(*BATCH_KEY).agg(F.array_join(F.array_sort(F.collect_list("reason")), "; ").alias("message"))
+
+
 @dataclass
 class NightlyRun:
     """What one nightly run wrote and decided."""
@@ -138,16 +153,24 @@ def run_nightly(tables: ClaimTables, store: Store, batch_date: dt.date, *, refre
 
     # 1. Both files present, headers checked, before anything is loaded.
     files = landing.batch_files(landed, [batch_date]).join(keys.select("feed"), "feed", "left_semi")
+    headers = landing.header_check(landed).select("file_name", "passed", "missing")
+    checked = files.join(headers, "file_name", "left")
+    problems = precheck_failures(checked)
+    store.append("batch_failures", problems.withColumn("run_token", F.lit(token)))
     # 2. Audit: STARTED.
     store.append("run_audit", _audit_rows(run_ids, started, "STARTED", None))
     try:
-        # 3. Load RAW for the date's files (typed snapshot, rejected files, named events).
-        names = files.filter(F.col("found")).select(F.col("file_name").alias("src_filename"))
+        # 3. Load RAW for the files of batches that passed the prechecks.
+        loadable = checked.join(problems.select(*BATCH_KEY), BATCH_KEY, "left_anti")
+        names = loadable.select(F.col("file_name").alias("src_filename"))
         snap_rows = tables.snapshot_rows.join(names, "src_filename", "left_semi")
         evt_rows = tables.event_rows.join(names, "src_filename", "left_semi")
-        accepted, rejected = raw.raw_snapshot_load(snap_rows)
+        def keep(rejected: DataFrame) -> DataFrame:
+            store.append("rejected_files", rejected.withColumn("run_token", F.lit(token)))
+            return store.read("rejected_files").filter(F.col("run_token") == token)
+
+        accepted, _ = raw.raw_snapshot_load(snap_rows, keep)
         store.append("raw_snapshot", accepted, ["batch_date"])
-        store.append("rejected_files", rejected.withColumn("run_token", F.lit(token)))
         store.append("raw_events", raw.raw_events(evt_rows), ["batch_day"])
 
         # 4. Controls for the date's batches, decided once on stored values.

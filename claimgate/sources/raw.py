@@ -148,15 +148,19 @@ def rejected_snapshot_files(typed: DataFrame) -> DataFrame:
     )
 
 
-def raw_snapshot_load(snapshot_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def raw_snapshot_load(snapshot_rows: DataFrame, store_rejected=None) -> tuple[DataFrame, DataFrame]:
     """(accepted typed rows, rejected files) of the current snapshot loads.
 
     A file in which any value fails its type is rejected whole. The rejected
     listing has one row per file and is small; the anti-join against it is
-    broadcast by AQE after measuring it.
+    broadcast by AQE after measuring it. ``store_rejected`` (for example
+    ``lambda df: df.checkpoint()``) stores the listing first, so the typing is
+    evaluated once for the listing and once for the accepted rows.
     """
     typed = typed_snapshot(snapshot_rows)
     rejected = rejected_snapshot_files(typed)
+    if store_rejected is not None:
+        rejected = store_rejected(rejected)
     accepted = typed.join(rejected.select("src_filename"), "src_filename", "left_anti")
     out_cols = D.SNAPSHOT_FIELDS + D.SNAPSHOT_LINEAGE
     return accepted.select(*out_cols), rejected
