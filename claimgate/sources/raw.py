@@ -10,7 +10,9 @@ shuffled; a very large listing falls back to a sort-merge semi-join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimgate.functions import columns as C
@@ -37,40 +39,86 @@ def named_event_rows(event_rows: DataFrame) -> DataFrame:
     return event_rows.select(*cols, *D.EVENT_LINEAGE)
 
 
-def snapshot_projection(snapshot_rows: DataFrame) -> DataFrame:
+def _has(df: DataFrame, name: str) -> bool:
+    return name.lower() in {c.lower() for c in df.columns}
+
+
+def snapshot_field(df: DataFrame, name: str) -> Column:
+    """A snapshot field from the named layout, or from the positional COL_<n> layout."""
+    if _has(df, name):
+        return F.col(name)
+    pos = D.SNAPSHOT_FIELDS.index(name) + 1
+    if _has(df, f"COL_{pos}"):
+        return F.col(f"COL_{pos}")
+    return F.lit(None).cast("string")
+
+
+def snapshot_load_time(df: DataFrame, fallback: dt.datetime | None = None) -> Column:
+    """The load time: LOADED_AT, else LOAD_TS, else the given time (the run time)."""
+    for name in ("loaded_at", "load_ts"):
+        if _has(df, name):
+            return F.col(name)
+    return F.lit(fallback or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz")
+
+
+def with_load_time(df: DataFrame, fallback: dt.datetime | None = None) -> DataFrame:
+    """Rows with a ``loaded_at`` column, taken from whichever load-time column the layout has."""
+    if _has(df, "loaded_at"):
+        return df
+    return df.withColumn("loaded_at", snapshot_load_time(df, fallback))
+
+
+def snapshot_projection(snapshot_rows: DataFrame, load_time: dt.datetime | None = None) -> DataFrame:
     """The twelve curated claim fields of every current snapshot row, safely typed.
 
     Dates that are not real yyyy-MM-dd dates and amounts that are not plain
     numbers become NULL; identifiers and labels are kept exactly as written,
     with NULL, '' and 'NULL' read as missing. ``feed`` is the landing folder.
+    Both the named layout and the positional COL_<n> layout are read; the
+    load time is LOADED_AT, else LOAD_TS, else ``load_time``.
     """
-    cur = current_snapshot_rows(snapshot_rows)
+    rows = with_load_time(snapshot_rows, load_time)
+    cur = current_snapshot_rows(rows)
+
+    def f(name: str) -> Column:
+        return snapshot_field(cur, name)
+
     return cur.select(
         C.feed_of("src_filename").alias("feed"),
-        C.strict_date("batch_date").alias("batch_date"),
-        C.nullify("claim_id").alias("claim_id"),
-        C.nullify("policy_id").alias("policy_id"),
-        C.nullify("customer_id").alias("customer_id"),
-        C.money("claim_amount_incurred").alias("claim_amount_incurred"),
-        C.money("paid_amount_to_date").alias("paid_amount_to_date"),
-        C.money("reserve_amount").alias("reserve_amount"),
-        C.strict_date("loss_date").alias("loss_date"),
-        C.strict_date("report_date").alias("report_date"),
-        C.nullify("claim_status").alias("claim_status"),
-        C.nullify("pii_class").alias("pii_class"),
+        C.strict_date(f("batch_date")).alias("batch_date"),
+        C.nullify(f("claim_id")).alias("claim_id"),
+        C.nullify(f("policy_id")).alias("policy_id"),
+        C.nullify(f("customer_id")).alias("customer_id"),
+        C.money(f("claim_amount_incurred")).alias("claim_amount_incurred"),
+        C.money(f("paid_amount_to_date")).alias("paid_amount_to_date"),
+        C.money(f("reserve_amount")).alias("reserve_amount"),
+        C.strict_date(f("loss_date")).alias("loss_date"),
+        C.strict_date(f("report_date")).alias("report_date"),
+        C.nullify(f("claim_status")).alias("claim_status"),
+        C.nullify(f("pii_class")).alias("pii_class"),
         "loaded_at",
         "src_filename",
         "src_file_row_number",
     )
 
 
+def event_field(df: DataFrame, name: str) -> Column:
+    """An events field from the positional COL_<n> layout, or from the named layout."""
+    pos = D.EVENT_FIELDS.index(name) + 1
+    if _has(df, f"COL_{pos}"):
+        return F.col(f"COL_{pos}")
+    if _has(df, name):
+        return F.col(name)
+    return F.lit(None).cast("string")
+
+
 def events_projection(event_rows: DataFrame) -> DataFrame:
-    """Batch date and event type of every current event row, from their positional fields."""
+    """Batch date and event type of every current event row, from their positional or named fields."""
     cur = current_event_rows(event_rows)
     return cur.select(
         C.feed_of("src_filename").alias("feed"),
-        C.strict_date("COL_1").alias("batch_date"),
-        C.nullify("COL_4").alias("event_type"),
+        C.strict_date(event_field(cur, "batch_date")).alias("batch_date"),
+        C.nullify(event_field(cur, "event_type")).alias("event_type"),
         "src_filename",
         "src_file_row_number",
     )

@@ -44,3 +44,23 @@ def test_strict_timestamp_space_or_t(spark):
 def test_missing_tokens_and_feed(spark):
     assert _one(spark, ["", "NULL", "null", None, " "], C.is_missing) == [True, True, False, True, False]
     assert _one(spark, ["landing/lz9/claims_snapshot_20260302.csv", "x.csv"], C.feed_of) == ["lz9", None]
+
+
+def test_projection_reads_named_and_positional_layouts(spark):
+    import datetime as dt
+
+    from claimgate.functions import domains as D
+    from claimgate.sources import raw
+    from tests.factories import snapshot_frame, snapshot_row
+
+    named = snapshot_frame(spark, [snapshot_row(claim_id="CLM7", reserve_amount="-1.00")])
+    positional = named.select(
+        *[named[c].alias(f"COL_{i + 1}") for i, c in enumerate(D.SNAPSHOT_FIELDS)],
+        "src_filename", "src_file_row_number", named["loaded_at"].alias("LOAD_TS"),
+    )
+    a = raw.snapshot_projection(named).collect()[0]
+    b = raw.snapshot_projection(positional).collect()[0]
+    assert a == b and b["claim_id"] == "CLM7"
+    no_time = positional.drop("LOAD_TS")
+    c = raw.snapshot_projection(no_time, load_time=dt.datetime(2026, 3, 9, 1, 0)).collect()[0]
+    assert c["loaded_at"] == dt.datetime(2026, 3, 9, 1, 0) and c["claim_id"] == "CLM7"
