@@ -62,9 +62,23 @@ def merge_source(ordered_latest: DataFrame) -> DataFrame:
     return latest_by(ordered_latest, ["claim_id"], payload, LOAD_ORDER)
 
 
+def without_keys(target: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
+    """Target rows whose key does not occur in ``keys_df``; rows with a NULL key part always stay.
+
+    Rows with a NULL key part can never match, so they bypass the join: they
+    are not shuffled, and many of them cannot pile up in one partition.
+    """
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    nulls = target.filter(any_null)
+    rest = target.filter(~any_null).join(keys_df.select(*keys), keys, "left_anti")
+    return rest.unionByName(nulls)
+
+
 def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Type-1 upsert: matching target rows are replaced, new keys inserted, nothing deleted."""
-    kept = target.join(source.select(*keys), keys, "left_anti")
+    kept = without_keys(target, source, keys)
     return kept.unionByName(source.select(*target.columns))
 
 

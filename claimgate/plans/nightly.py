@@ -262,10 +262,17 @@ def suite_decisions(tables: ClaimTables, entries: list[R.ControlEntry] | None =
     return passed_batches(suite, inputs.batch_keys, files).checkpoint(eager=True)
 
 
+# Upper bound on replay steps read to the driver (about 270 years of daily batches).
+MAX_REPLAY_DATES = 100_000
+
+
 def replay_dates(tables: ClaimTables) -> list[dt.date]:
     """Replay steps: every landed batch date, ascending (bounded by the days of the window)."""
     keys = landing.batches(tables.landed_files).select("batch_date").distinct().orderBy("batch_date")
-    return [r["batch_date"] for r in keys.collect()]
+    dates = [r["batch_date"] for r in keys.limit(MAX_REPLAY_DATES + 1).collect()]
+    if len(dates) > MAX_REPLAY_DATES:
+        raise ValueError(f"more than {MAX_REPLAY_DATES} batch dates to replay")
+    return dates
 
 
 def promoted_rows(tables: ClaimTables, decisions: DataFrame) -> DataFrame:
@@ -289,7 +296,7 @@ def replay_state(tables: ClaimTables, decisions: DataFrame | None = None) -> Dat
     keyed = rows.filter(F.col("claim_id").isNotNull())
     final = P.latest_by(keyed, ["claim_id"], D.STATE_COLUMNS, ["batch_date"])
     nulls = rows.filter(F.col("claim_id").isNull()).select(*D.STATE_COLUMNS)
-    kept = tables.claim_state.select(*D.STATE_COLUMNS).join(keyed.select("claim_id"), "claim_id", "left_anti")
+    kept = P.without_keys(tables.claim_state.select(*D.STATE_COLUMNS), keyed, ["claim_id"])
     return kept.unionByName(final.select(*D.STATE_COLUMNS)).unionByName(nulls)
 
 
@@ -323,8 +330,14 @@ def replay_mart(tables: ClaimTables, refresh_ts: dt.datetime, decisions: DataFra
         )
     )
     first_promo = keyed.groupBy("claim_id").agg(F.min("step").alias("end"))
-    original = tables.claim_state.join(first_promo, "claim_id", "left").select(
+    state = tables.claim_state
+    # NULL-key state rows are never replaced; they skip the join.
+    original = state.filter(F.col("claim_id").isNotNull()).join(first_promo, "claim_id", "left").select(
         "batch_date", "claim_status", "claim_amount_incurred", F.lit(1).alias("start"), F.coalesce("end", inf).alias("end")
+    ).unionByName(
+        state.filter(F.col("claim_id").isNull()).select(
+            "batch_date", "claim_status", "claim_amount_incurred", F.lit(1).alias("start"), inf.alias("end")
+        )
     )
     hist = promoted.unionByName(original).withColumn("last_alive", F.least(F.col("end") - 1, F.lit(last)))
     hist = hist.filter(F.col("start") <= F.col("last_alive"))
