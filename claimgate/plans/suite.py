@@ -137,15 +137,18 @@ def _constant(keys: DataFrame, status: str, fail: int) -> DataFrame:
     )
 
 
-def gate_rows(batch_keys: DataFrame, prior: DataFrame, entry: R.ControlEntry, position: int) -> DataFrame:
+def gate_rows(batch_keys: DataFrame, prior: DataFrame, entry: R.ControlEntry, position: int,
+              strict: bool = False) -> DataFrame:
     """A gate entry per batch from the batch's other results: blocking FAIL or ERROR fails it.
 
     Its total counts the blocking results of any status, skipped ones included.
+    With ``strict`` (fail on warnings) every other result counts as blocking.
     """
     failed = F.col("status").isin(*D.FAILED_STATUSES)
+    counted = F.lit(True) if strict else F.col("blocking")
     per_batch = prior.groupBy(*BATCH_KEY).agg(
-        F.count_if(F.col("blocking")).alias("total_count"),
-        F.count_if(F.col("blocking") & failed).alias("fail_count"),
+        F.count_if(counted).alias("total_count"),
+        F.count_if(counted & failed).alias("fail_count"),
     )
     j = batch_keys.join(per_batch, BATCH_KEY, "left")
     total = F.coalesce("total_count", F.lit(0).cast("bigint"))
@@ -158,11 +161,13 @@ def gate_rows(batch_keys: DataFrame, prior: DataFrame, entry: R.ControlEntry, po
     )
 
 
-def control_suite(inputs: BatchInputs, entries: list[R.ControlEntry], isolate_custom: bool = False) -> DataFrame:
+def control_suite(inputs: BatchInputs, entries: list[R.ControlEntry], isolate_custom: bool = False,
+                  strict_gate: bool = False) -> DataFrame:
     """One result per batch and register entry, gates after all others (a lazy plan).
 
     With ``isolate_custom`` each user SQL entry runs as its own job first, so
     that a query failing at run time gives ERROR rows for that entry only.
+    With ``strict_gate`` the gates treat warnings as blocking.
     """
     spark = inputs.spark
     custom_sql.register_views(spark, inputs.batch_keys, inputs.snapshot, inputs.events)
@@ -195,11 +200,11 @@ def control_suite(inputs: BatchInputs, entries: list[R.ControlEntry], isolate_cu
             prior = prior.unionByName(f)
     out = prior
     for position, entry in gates:
-        out = out.unionByName(gate_rows(inputs.batch_keys, prior, entry, position))
+        out = out.unionByName(gate_rows(inputs.batch_keys, prior, entry, position, strict_gate))
     return out
 
 
-def evaluate_suite(inputs: BatchInputs, entries: list[R.ControlEntry]) -> DataFrame:
+def evaluate_suite(inputs: BatchInputs, entries: list[R.ControlEntry], strict_gate: bool = False) -> DataFrame:
     """The suite decided once: all controls fused into one job and stored.
 
     If the fused job fails (a user query failing at run time), the suite is
@@ -208,9 +213,9 @@ def evaluate_suite(inputs: BatchInputs, entries: list[R.ControlEntry]) -> DataFr
     so the evidence written and the gate decided read the same values.
     """
     try:
-        return control_suite(inputs, entries).checkpoint(eager=True)
+        return control_suite(inputs, entries, strict_gate=strict_gate).checkpoint(eager=True)
     except Exception:
-        return control_suite(inputs, entries, isolate_custom=True).checkpoint(eager=True)
+        return control_suite(inputs, entries, isolate_custom=True, strict_gate=strict_gate).checkpoint(eager=True)
 
 
 def batch_controls_all_dates(inputs: BatchInputs) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from claimgate import jobs
 from claimgate.functions import domains as D
 from claimgate.operators import register as R
+from claimgate.operators.controls import duplicate_key
 from claimgate.plans import custom_sql, suite as S
 from claimgate.sources import raw
 from claimgate.sources.tables import ClaimTables
@@ -138,3 +139,34 @@ def test_correlate_binds_skips_quotes_comments_and_casts():
     assert "':feed'" in out and "-- :batch_date" in out and "x::date" in out
     assert f"d = {custom_sql.OUTER}.batch_date" in out and "f = :feed" in out
     assert f"p = {custom_sql.OUTER}.prev_batch_date" in out and "s = :status" in out
+
+
+def test_strict_gate_counts_warnings(spark, data_dir):
+    t = ClaimTables(spark, f"{data_dir}/sf0.001")
+    entries = R.entries_from_rows([
+        {"control_id": "C5_EVENT_DOMAIN", "severity": "WARN"},
+        {"control_id": "C7_PROMOTION_GATE", "type": "gate"},
+    ])
+    inputs = S.BatchInputs.build(t)
+    plain = S.control_suite(inputs, entries).filter(F.col("control_id") == D.C7_GATE)
+    strict = S.control_suite(inputs, entries, strict_gate=True).filter(F.col("control_id") == D.C7_GATE)
+    assert {r["status"] for r in plain.collect()} == {"PASS"}
+    warned = S.control_suite(inputs, entries).filter((F.col("control_id") == D.C5_EVENT_DOMAIN) & (F.col("status") == "FAIL")).count()
+    assert strict.filter(F.col("status") == "FAIL").count() == warned > 0
+
+
+def test_distinct_claims_within_five_percent_and_exact_when_small(spark, data_dir):
+    for table_set in ("sf0.1", "odd"):
+        folder = f"{data_dir}/{table_set}"
+        approx = {(r["feed"], r["batch_date"]): r["approx_claims"] for r in jobs.distinct_claims_approx(spark, folder).collect()}
+        proj = raw.snapshot_projection(ClaimTables(spark, folder).snapshot_rows)
+        exact = {
+            (r["feed"], r["batch_date"]): r["n"]
+            for r in proj.groupBy("feed", "batch_date").agg(F.count_distinct(duplicate_key()).alias("n")).collect()
+        }
+        for key, value in approx.items():
+            truth = exact.get(key, 0)
+            if truth < 100:
+                assert value == truth, (key, value, truth)
+            else:
+                assert abs(value - truth) <= 0.05 * truth, (key, value, truth)
