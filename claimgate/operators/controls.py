@@ -189,6 +189,40 @@ def control_row_recon(batch_keys: DataFrame, landed: DataFrame, counts: DataFram
     return _result(per_batch, _status(fail == 0), F.lit(2), fail, F.coalesce("variance", F.lit(0)))
 
 
+def file_checks_per_batch(batch_keys: DataFrame, landed: DataFrame, file_flags: DataFrame, counts: DataFrame) -> DataFrame:
+    """C1 and C3 counts per batch from one pass over the expected files.
+
+    ``schema_failures``: files missing, failing the header check or breaking
+    their row contract. ``recon_failures`` and ``recon_variance``: files whose
+    declared count is absent or differs from the loaded rows, and the sum of
+    the absolute differences.
+    """
+    files = expected_file_checks(batch_keys, landed)
+    headers = landing.header_check(landed).select("file_name", "passed")
+    flags = file_flags.select(F.col("src_filename").alias("file_name"), "has_violation")
+    loaded = counts.select(F.col("src_filename").alias("file_name"), "dataset", "loaded_rows")
+    j = (
+        files.join(headers, "file_name", "left")
+        .join(flags, "file_name", "left")
+        .join(loaded, ["file_name", "dataset"], "left")
+    )
+    schema_fail = (~F.col("landed")) | ~F.coalesce(F.col("passed"), F.lit(False)) | F.coalesce(F.col("has_violation"), F.lit(False))
+    loaded_rows = _zero("loaded_rows")
+    comparable = F.col("landed") & F.col("trailer_rows").isNotNull()
+    mismatch = ~comparable | (F.col("trailer_rows") != loaded_rows)
+    diff = F.when(comparable, F.abs(loaded_rows - F.col("trailer_rows"))).otherwise(F.lit(0))
+    return j.groupBy(*BATCH_KEY).agg(
+        F.count_if(schema_fail).alias("schema_failures"),
+        F.count_if(mismatch).alias("recon_failures"),
+        F.sum(diff).cast("double").alias("recon_variance"),
+    )
+
+
+def runs_per_batch(run_audit: DataFrame) -> DataFrame:
+    """Audit rows per (feed, batch_date), whatever their status."""
+    return run_audit.groupBy(run_feed().alias("feed"), "batch_date").agg(F.count("*").alias("audit_runs"))
+
+
 def run_feed(file_name: str = "file_name") -> Column:
     """The feed of a run: the landing folder of the first file name it lists."""
     return C.feed_of(C.first_listed(file_name))

@@ -27,6 +27,8 @@ from claimgate.sources import landing, raw
 from claimgate.sources.tables import ClaimTables, ensure_checkpoint_dir
 
 BATCH_KEY = ["feed", "batch_date"]
+# Upper bound on feeds of one date read to the driver.
+MAX_FEEDS = 100_000
 AUDIT_SCHEMA = (
     "run_id string, dataset_name string, batch_date date, file_name string, start_ts timestamp_ntz, "
     "end_ts timestamp_ntz, status string, record_count bigint, created_at timestamp_ntz"
@@ -148,8 +150,17 @@ def run_nightly(tables: ClaimTables, store: Store, batch_date: dt.date, *, refre
     token = uuid.uuid4().hex[:8]
     landed = tables.landed_files
     day = F.lit(batch_date).cast("date")
-    keys = landing.batches(landed).filter(F.col("batch_date") == day)
-    run_ids = run_ids_for(keys, started, token)
+    # The date's batches are one row per feed: read once (size-checked) and kept as local frames,
+    # so the many small writes below do not recompute them.
+    feeds = [r["feed"] for r in landing.batches(landed).filter(F.col("batch_date") == day)
+             .select("feed").limit(MAX_FEEDS + 1).collect()]
+    if len(feeds) > MAX_FEEDS:
+        raise ValueError(f"more than {MAX_FEEDS} feeds landed on {batch_date}")
+    keys = spark.createDataFrame([(f, batch_date) for f in feeds], "feed string, batch_date date")
+    run_ids = spark.createDataFrame(
+        [(f, batch_date, f"{batch_date:%Y%m%d}_{started:%H%M%S}_{f}_{token}") for f in feeds],
+        "feed string, batch_date date, run_id string",
+    )
 
     # 1. Both files present, headers checked, before anything is loaded.
     files = landing.batch_files(landed, [batch_date]).join(keys.select("feed"), "feed", "left_semi")
@@ -162,9 +173,10 @@ def run_nightly(tables: ClaimTables, store: Store, batch_date: dt.date, *, refre
     try:
         # 3. Load RAW for the files of batches that passed the prechecks.
         loadable = checked.join(problems.select(*BATCH_KEY), BATCH_KEY, "left_anti")
-        names = loadable.select(F.col("file_name").alias("src_filename"))
-        snap_rows = tables.snapshot_rows.join(names, "src_filename", "left_semi")
-        evt_rows = tables.event_rows.join(names, "src_filename", "left_semi")
+        # At most two names per feed: read once, then pushed into the RAW scans as an IN filter.
+        names = [r["file_name"] for r in loadable.select("file_name").collect()]
+        snap_rows = tables.snapshot_rows.filter(F.col("src_filename").isin(names))
+        evt_rows = tables.event_rows.filter(F.col("src_filename").isin(names))
         def keep(rejected: DataFrame) -> DataFrame:
             store.append("rejected_files", rejected.withColumn("run_token", F.lit(token)))
             return store.read("rejected_files").filter(F.col("run_token") == token)
@@ -214,9 +226,9 @@ def run_nightly(tables: ClaimTables, store: Store, batch_date: dt.date, *, refre
         store.append("run_audit", _audit_rows(failed, started, "FINAL", utc_now()))
         raise
 
-    counts = current_file_rows(tables)
-    snap_n = counts.select(F.col("file_name").alias("sf"), F.col("rows").alias("snapshot_rows"))
-    evt_n = counts.select(F.col("file_name").alias("ef"), F.col("rows").alias("event_rows"))
+    counts = inputs.counts
+    snap_n = counts.select(F.col("src_filename").alias("sf"), F.col("loaded_rows").alias("snapshot_rows"))
+    evt_n = counts.select(F.col("src_filename").alias("ef"), F.col("loaded_rows").alias("event_rows"))
     exp = keys.select(
         *BATCH_KEY,
         landing.expected_file_name(F.col("feed"), F.lit("snapshot"), F.col("batch_date")).alias("sf"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgate.functions import domains as D
@@ -91,117 +91,137 @@ class BatchInputs:
         )
 
 
-def builtin_result(inputs: BatchInputs, entry: R.ControlEntry) -> DataFrame | None:
-    """The per-batch result frame of a built-in control, or None for other ids."""
-    keys, t = inputs.batch_keys, entry.threshold
+def batch_scorecard(inputs: BatchInputs) -> DataFrame:
+    """One wide row per batch holding the statistics every built-in control needs.
+
+    Each input is already one row per batch (or per file), so these are small
+    joins that AQE broadcasts after measuring them.
+    """
+    files = controls.file_checks_per_batch(inputs.batch_keys, inputs.landed, inputs.file_flags, inputs.counts)
+    runs = controls.runs_per_batch(inputs.tables.run_audit)
+    return (
+        inputs.batch_keys.join(inputs.snapshot_stats, BATCH_KEY, "left")
+        .join(inputs.duplicate_stats, BATCH_KEY, "left")
+        .join(inputs.event_stats, BATCH_KEY, "left")
+        .join(files, BATCH_KEY, "left")
+        .join(runs, BATCH_KEY, "left")
+    )
+
+
+def _z(c: str) -> Column:
+    return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
+
+def _verdict(passed: Column) -> Column:
+    return F.when(passed, F.lit(D.PASS)).otherwise(F.lit(D.FAIL))
+
+
+def _builtin(entry: R.ControlEntry) -> tuple[Column, Column, Column, Column] | None:
+    """(status, total_count, fail_count, variance) of a built-in control over a scorecard row."""
+    t = F.lit(entry.threshold)
+    none = F.lit(None).cast("double")
     cid = entry.control_id
     if cid == D.C1_SCHEMA:
-        return controls.control_schema(keys, inputs.landed, inputs.file_flags).withColumn("variance", F.lit(None).cast("double"))
+        fail = _z("schema_failures")
+        return _verdict(fail == 0), F.lit(2).cast("bigint"), fail, none
     if cid == D.C2_NON_NEGATIVE:
-        return controls.control_non_negative(keys, inputs.snapshot_stats, t)
+        total, fail = _z("snapshot_rows"), _z("negative_rows")
+        return _verdict((total > 0) & (fail <= t)), total, fail, none
     if cid == D.C3_ROW_RECON:
-        return controls.control_row_recon(keys, inputs.landed, inputs.counts)
+        fail = _z("recon_failures")
+        return _verdict(fail == 0), F.lit(2).cast("bigint"), fail, F.coalesce(F.col("recon_variance"), F.lit(0.0))
     if cid == D.C4_PII_DOMAIN:
-        return controls.control_pii_domain(keys, inputs.snapshot_stats, t)
+        total, fail = _z("snapshot_rows"), _z("bad_pii_rows")
+        return _verdict((total > 0) & (fail <= t)), total, fail, none
     if cid == D.C5_EVENT_DOMAIN:
-        return controls.control_event_domain(keys, inputs.event_stats, t).drop("blocking", "severity")
+        total, fail = _z("event_rows"), _z("bad_event_type_rows")
+        return _verdict((total > 0) & (fail <= t)), total, fail, none
     if cid == D.C6_RUN_AUDIT:
         min_rows = int(float(entry.params.get("min_rows") or 1))
-        return controls.control_run_audit(keys, inputs.tables.run_audit, min_rows)
+        total = _z("audit_runs")
+        fail = F.when(total < min_rows, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+        return _verdict(fail == 0), total, fail, none
     if cid == D.C8_DUPLICATE_KEY:
-        return controls.control_duplicate_key(keys, inputs.snapshot_stats, inputs.duplicate_stats, t).drop("duplicate_keys")
+        fail = _z("duplicate_surplus")
+        return _verdict(fail <= t), _z("snapshot_rows"), fail, _z("duplicate_groups").cast("double")
     return None
 
 
-def _tag(frame: DataFrame, entry: R.ControlEntry, position: int) -> DataFrame:
-    return frame.select(
-        *BATCH_KEY,
+RESULT_FIELDS = ["control_id", "position", "status", "blocking", "severity", "total_count", "fail_count", "variance"]
+
+
+def _result_struct(entry: R.ControlEntry, position: int, status: Column, total: Column, fail: Column, variance: Column) -> Column:
+    return F.struct(
         F.lit(entry.control_id).alias("control_id"),
         F.lit(position).cast("int").alias("position"),
-        "status",
+        status.cast("string").alias("status"),
         F.lit(entry.blocking).alias("blocking"),
         F.lit(entry.severity).alias("severity"),
-        F.col("total_count").cast("bigint").alias("total_count"),
-        F.col("fail_count").cast("bigint").alias("fail_count"),
-        F.col("variance").cast("double").alias("variance"),
+        total.cast("bigint").alias("total_count"),
+        fail.cast("bigint").alias("fail_count"),
+        variance.cast("double").alias("variance"),
     )
 
 
-def _constant(keys: DataFrame, status: str, fail: int) -> DataFrame:
-    return keys.select(
-        *BATCH_KEY,
-        F.lit(status).alias("status"),
-        F.lit(None).cast("bigint").alias("total_count"),
-        F.lit(fail).cast("bigint").alias("fail_count"),
-        F.lit(None).cast("double").alias("variance"),
-    )
-
+def _gate_struct(entry: R.ControlEntry, position: int, prior: Column, strict: bool) -> Column:
+    def failed(x: Column) -> Column:
+        return x["status"].isin(*D.FAILED_STATUSES)
 
-def gate_rows(batch_keys: DataFrame, prior: DataFrame, entry: R.ControlEntry, position: int,
-              strict: bool = False) -> DataFrame:
-    """A gate entry per batch from the batch's other results: blocking FAIL or ERROR fails it.
+    def counted(x: Column) -> Column:
+        return F.lit(True) if strict else x["blocking"]
 
-    Its total counts the blocking results of any status, skipped ones included.
-    With ``strict`` (fail on warnings) every other result counts as blocking.
-    """
-    failed = F.col("status").isin(*D.FAILED_STATUSES)
-    counted = F.lit(True) if strict else F.col("blocking")
-    per_batch = prior.groupBy(*BATCH_KEY).agg(
-        F.count_if(counted).alias("total_count"),
-        F.count_if(counted & failed).alias("fail_count"),
-    )
-    j = batch_keys.join(per_batch, BATCH_KEY, "left")
-    total = F.coalesce("total_count", F.lit(0).cast("bigint"))
-    fail = F.coalesce("fail_count", F.lit(0).cast("bigint"))
-    status = F.when(fail > 0, F.lit(D.FAIL)).otherwise(F.lit(D.PASS))
-    return _tag(
-        j.select(*BATCH_KEY, status.alias("status"), total.alias("total_count"), fail.alias("fail_count"),
-                 F.lit(None).cast("double").alias("variance")),
-        entry, position,
-    )
+    total = F.size(F.filter(prior, counted))
+    fail = F.size(F.filter(prior, lambda x: counted(x) & failed(x)))
+    return _result_struct(entry, position, _verdict(fail == 0), total, fail, F.lit(None))
 
 
 def control_suite(inputs: BatchInputs, entries: list[R.ControlEntry], isolate_custom: bool = False,
                   strict_gate: bool = False) -> DataFrame:
     """One result per batch and register entry, gates after all others (a lazy plan).
 
-    With ``isolate_custom`` each user SQL entry runs as its own job first, so
-    that a query failing at run time gives ERROR rows for that entry only.
-    With ``strict_gate`` the gates treat warnings as blocking.
+    Every entry becomes a struct computed from one wide row per batch, and
+    the gates are evaluated inside that row over the structs before them,
+    so the suite has no union of branches and no second aggregation. With
+    ``isolate_custom`` each user SQL entry runs as its own job first, so that
+    a query failing at run time gives ERROR rows for that entry only. With
+    ``strict_gate`` the gates treat warnings as blocking.
     """
     spark = inputs.spark
     custom_sql.register_views(spark, inputs.batch_keys, inputs.snapshot, inputs.events)
-    ordered = R.suite_order(entries)
-    frames, gates = [], []
-    for position, entry in ordered:
-        if entry.is_gate and entry.enabled:
+    wide = batch_scorecard(inputs)
+    prior, gates = [], []
+    for position, entry in R.suite_order(entries):
+        if entry.enabled and (entry.is_gate or entry.control_id == D.C7_GATE):
             gates.append((position, entry))
             continue
         if not entry.enabled:
-            frames.append(_tag(_constant(inputs.batch_keys, D.SKIP, 0), entry, position))
+            prior.append(_result_struct(entry, position, F.lit(D.SKIP), F.lit(None), F.lit(0), F.lit(None)))
             continue
-        frame = builtin_result(inputs, entry) if entry.control_id != D.C7_GATE else None
-        if frame is None and entry.control_id == D.C7_GATE:
-            gates.append((position, entry))
-            continue
-        if frame is None and entry.query:
+        built = _builtin(entry)
+        if built is None and entry.query:
             res = custom_sql.evaluate(spark, inputs.batch_keys, entry)
             if isolate_custom:
                 res = custom_sql.materialize_or_error(spark, inputs.batch_keys, entry, res)
-            frame = res.withColumn("variance", F.lit(None).cast("double"))
-        if frame is None:
-            frame = _constant(inputs.batch_keys, D.ERROR, 1)
-        frames.append(_tag(frame, entry, position))
-    if not frames:
-        prior = spark.createDataFrame([], SUITE_SCHEMA)
-    else:
-        prior = frames[0]
-        for f in frames[1:]:
-            prior = prior.unionByName(f)
-    out = prior
-    for position, entry in gates:
-        out = out.unionByName(gate_rows(inputs.batch_keys, prior, entry, position, strict_gate))
-    return out
+            tag = f"q{position}"
+            wide = wide.join(
+                res.select(*BATCH_KEY, *[F.col(c).alias(f"{tag}_{c}") for c in ("status", "total_count", "fail_count")]),
+                BATCH_KEY, "left",
+            )
+            built = (F.col(f"{tag}_status"), F.col(f"{tag}_total_count"), F.col(f"{tag}_fail_count"), F.lit(None))
+        if built is None:
+            built = (F.lit(D.ERROR), F.lit(None), F.lit(1), F.lit(None))
+        prior.append(_result_struct(entry, position, *built))
+    prior_arr = F.array(*prior) if prior else F.array().cast(f"array<struct<{RESULT_STRUCT_TYPE}>>")
+    gate_cols = [_gate_struct(entry, position, F.col("prior"), strict_gate) for position, entry in gates]
+    staged = wide.select(*BATCH_KEY, prior_arr.alias("prior"))
+    results = F.concat(F.col("prior"), F.array(*gate_cols)) if gate_cols else F.col("prior")
+    return staged.select(*BATCH_KEY, F.inline(results)).select(*BATCH_KEY, *RESULT_FIELDS)
+
+
+RESULT_STRUCT_TYPE = (
+    "control_id:string,position:int,status:string,blocking:boolean,severity:string,"
+    "total_count:bigint,fail_count:bigint,variance:double"
+)
 
 
 def evaluate_suite(inputs: BatchInputs, entries: list[R.ControlEntry], strict_gate: bool = False) -> DataFrame:
