@@ -80,40 +80,40 @@ def current_loads(loads: DataFrame) -> DataFrame:
 
 
 def snapshot_batch_outputs(batch: DataFrame) -> dict[str, DataFrame]:
-    """Typed rows and a per-load log of one micro-batch of snapshot lines."""
-    return snapshot_batch_outputs_from_typed(raw.typed_snapshot_all_loads(batch))
+    """Typed rows of one micro-batch of snapshot lines, each with the fields it could not type.
 
-
-def snapshot_batch_outputs_from_typed(typed: DataFrame) -> dict[str, DataFrame]:
-    """Outputs of one micro-batch from its typed rows (``typed_snapshot_all_loads``)."""
-    loads = typed.groupBy("src_filename", F.col("loaded_at").alias("load_time")).agg(
-        F.count("*").alias("rows"),
-        F.sum(F.size("bad_fields")).alias("bad_values"),
-        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("bad_fields")))), ", ").alias("reason"),
-    )
-    return {"rows": typed.drop("bad_fields"), "loads": loads}
+    The micro-batch is typed once and written once; the per-load log
+    (rows, untypable values, reason) is derived from the written rows when
+    reading, since every line of every load is among them.
+    """
+    return {"rows": raw.typed_snapshot_all_loads(batch)}
 
 
 def ingest_snapshot_stream(stream: DataFrame, sink: CommittedSink, checkpoint: str) -> None:
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Type the micro-batch once for both outputs; a lost cached block is recomputed from the source files.
-        typed = raw.typed_snapshot_all_loads(batch).persist()
-        try:
-            sink.write_batch(batch_id, snapshot_batch_outputs_from_typed(typed))
-        finally:
-            typed.unpersist()
+        sink.write_batch(batch_id, snapshot_batch_outputs(batch))
 
     run_available(stream, handle, checkpoint, "snapshot_ingest")
 
 
+def snapshot_loads(rows: DataFrame) -> DataFrame:
+    """Per (file, load time): rows, untypable values and the fields involved."""
+    return rows.groupBy("src_filename", F.col("loaded_at").alias("load_time")).agg(
+        F.count("*").alias("rows"),
+        F.sum(F.size("bad_fields")).cast("bigint").alias("bad_values"),
+        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("bad_fields")))), ", ").alias("reason"),
+    )
+
+
 def ingested_snapshot(sink: CommittedSink) -> tuple[DataFrame, DataFrame]:
     """(RAW snapshot rows of accepted current loads, rejected files with the reason)."""
-    loads = sink.read("loads", LOADS_SCHEMA)
+    rows = sink.read("rows", TYPED_SCHEMA + ", bad_fields array<string>")
+    loads = snapshot_loads(rows)
     cur = current_loads(loads)
     accepted = cur.filter(F.col("bad_values") == 0).select("src_filename", F.col("load_time").alias("loaded_at"))
-    rows = sink.read("rows", TYPED_SCHEMA).join(accepted, ["src_filename", "loaded_at"], "left_semi")
+    kept = rows.join(accepted, ["src_filename", "loaded_at"], "left_semi")
     rejected = loads.join(cur.filter(F.col("bad_values") > 0).select("src_filename", "load_time"), ["src_filename", "load_time"], "left_semi")
-    return rows.select(*D.SNAPSHOT_FIELDS, *D.SNAPSHOT_LINEAGE), rejected
+    return kept.select(*D.SNAPSHOT_FIELDS, *D.SNAPSHOT_LINEAGE), rejected
 
 
 # ------------------------------------------------------------------ event domain counts
