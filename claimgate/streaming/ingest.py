@@ -98,11 +98,18 @@ def ingest_snapshot_stream(stream: DataFrame, sink: CommittedSink, checkpoint: s
 
 def snapshot_loads(rows: DataFrame) -> DataFrame:
     """Per (file, load time): rows, untypable values and the fields involved."""
-    return rows.groupBy("src_filename", F.col("loaded_at").alias("load_time")).agg(
+    keys = ["src_filename", "load_time"]
+    loads = rows.groupBy("src_filename", F.col("loaded_at").alias("load_time")).agg(
         F.count("*").alias("rows"),
         F.sum(F.size("bad_fields")).cast("bigint").alias("bad_values"),
-        F.array_join(F.array_sort(F.array_distinct(F.flatten(F.collect_list("bad_fields")))), ", ").alias("reason"),
     )
+    # The distinct bad field names of a load: at most one per snapshot field, never one per row.
+    reasons = (
+        rows.select("src_filename", F.col("loaded_at").alias("load_time"), F.explode("bad_fields").alias("field"))
+        .groupBy(*keys)
+        .agg(F.array_join(F.array_sort(F.collect_set("field")), ", ").alias("reason"))
+    )
+    return loads.join(reasons, keys, "left").withColumn("reason", F.coalesce("reason", F.lit("")))
 
 
 def ingested_snapshot(sink: CommittedSink) -> tuple[DataFrame, DataFrame]:
