@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return, used to test them.
 
 Each ``<job>.sql`` file in this folder computes the result of the job of the
 same name over the tables registered as views under their own names.

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL, on two table sets."""
+"""Every job with expected-result SQL returns the same rows as that SQL, on two table sets."""
 
 from __future__ import annotations
 
@@ -8,13 +8,13 @@ from claimgate import jobs
 from claimgate.oracle import oracle_queries
 from tests.compare import diff
 
-REFERENCE = oracle_queries()
+EXPECTED = oracle_queries()
 
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
-@pytest.mark.parametrize("name", sorted(REFERENCE))
-def test_job_matches_reference_sql(spark, data_dir, name, table_set):
+@pytest.mark.parametrize("name", sorted(EXPECTED))
+def test_job_matches_expected_sql(spark, data_dir, name, table_set):
     folder = f"{data_dir}/{table_set}"
     result = getattr(jobs, name)(spark, folder)
-    problem = diff(result, folder, REFERENCE[name])
+    problem = diff(result, folder, EXPECTED[name])
     assert problem is None, problem
