@@ -198,8 +198,13 @@ def control_duplicate_key(spark: SparkSession, folder: str) -> DataFrame:
 def control_custom_sql(spark: SparkSession, folder: str) -> DataFrame:
     """Every enabled register entry with its own query, against every batch."""
     t, i = _inputs(spark, folder)
+    ensure_checkpoint_dir(spark)
     custom_sql.register_views(spark, i.batch_keys, i.snapshot, i.events)
-    frames = [custom_sql.evaluate(spark, i.batch_keys, e) for e in _entries(t) if e.enabled and e.query]
+    # Each entry runs as its own small job, so a query failing at run time gives ERROR rows for that entry only.
+    frames = [
+        custom_sql.materialize_or_error(spark, i.batch_keys, e, custom_sql.evaluate(spark, i.batch_keys, e))
+        for e in _entries(t) if e.enabled and e.query
+    ]
     if not frames:
         return spark.createDataFrame([], custom_sql.RESULT_SCHEMA)
     out = frames[0]
