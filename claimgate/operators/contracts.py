@@ -133,20 +133,23 @@ def required_values(snapshot_rows: DataFrame, event_rows: DataFrame) -> DataFram
     )
 
 
+def _flags_per_file(rows: DataFrame, checks: list[Column], dataset: str) -> DataFrame:
+    bad = F.size(F.array_compact(F.array(*checks))) > 0
+    return rows.groupBy("src_filename").agg(F.lit(dataset).alias("dataset"), F.max(bad).alias("has_violation"))
+
+
+def file_violation_flags_events(event_rows: DataFrame) -> DataFrame:
+    """Per loaded events file: (src_filename, dataset, has_violation) over its current rows."""
+    evt = raw.named_event_rows(raw.current_event_rows(event_rows))
+    return _flags_per_file(evt, events_violation_checks(), "events")
+
+
 def file_violation_flags(snapshot_rows: DataFrame, event_rows: DataFrame) -> DataFrame:
     """Per loaded file: (src_filename, dataset, has_violation), from the current rows.
 
     Aggregated map-side per file, so only one row per file is shuffled.
     """
-
-    def per_file(rows: DataFrame, checks: list[Column], dataset: str) -> DataFrame:
-        bad = F.size(F.array_compact(F.array(*checks))) > 0
-        return rows.groupBy("src_filename").agg(
-            F.lit(dataset).alias("dataset"), F.max(bad).alias("has_violation")
-        )
-
     snap = raw.current_snapshot_rows(snapshot_rows)
-    evt = raw.named_event_rows(raw.current_event_rows(event_rows))
-    return per_file(snap, snapshot_violation_checks(), "snapshot").unionByName(
-        per_file(evt, events_violation_checks(), "events")
+    return _flags_per_file(snap, snapshot_violation_checks(), "snapshot").unionByName(
+        file_violation_flags_events(event_rows)
     )

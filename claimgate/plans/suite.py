@@ -31,16 +31,22 @@ SUITE_SCHEMA = (
 
 
 def snapshot_key_stats(projection: DataFrame) -> DataFrame:
-    """Counts per (feed, batch_date, claim key): rows, negative rows, out-of-domain pii rows.
+    """Counts per (feed, batch_date, claim key, file): rows, negative rows, out-of-domain pii rows.
 
-    The one shuffle shared by C2, C4 and C8. Rows without a key keep a NULL
-    key so that batch totals still include them.
+    The one shuffle shared by C2, C4 and C8 (and by C1's snapshot file flags
+    when the projection carries a ``violates`` column). Rows without a key
+    keep a NULL key so that batch totals still include them.
     """
-    return projection.groupBy(*BATCH_KEY, controls.duplicate_key().alias("claim_key")).agg(
+    flagged = "violates" in projection.columns
+    aggs = [
         F.count("*").alias("n"),
         F.count_if(controls.any_negative()).alias("neg"),
         F.count_if(controls.outside_domain("pii_class", D.PII_CLASSES)).alias("bad_pii"),
-    )
+    ]
+    if flagged:
+        aggs.append(F.max("violates").alias("violates"))
+    keys = [*BATCH_KEY, controls.duplicate_key().alias("claim_key")] + (["src_filename"] if flagged else [])
+    return projection.groupBy(*keys).agg(*aggs)
 
 
 def fused_snapshot_stats(key_stats: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -50,10 +56,18 @@ def fused_snapshot_stats(key_stats: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.sum("neg").alias("negative_rows"),
         F.sum("bad_pii").alias("bad_pii_rows"),
     )
-    groups = key_stats.filter(F.col("claim_key").isNotNull() & (F.col("n") > 1)).select(*BATCH_KEY, "claim_key", "n")
+    per_key = key_stats.filter(F.col("claim_key").isNotNull())
+    if "src_filename" in key_stats.columns:
+        per_key = per_key.groupBy(*BATCH_KEY, "claim_key").agg(F.sum("n").alias("n"))
+    groups = per_key.filter(F.col("n") > 1).select(*BATCH_KEY, "claim_key", "n")
     return stats, controls.duplicate_summary(groups)
 
 
+def snapshot_file_flags(key_stats: DataFrame) -> DataFrame:
+    """Per snapshot file: whether any current row breaks the row contract (from the shared aggregate)."""
+    return key_stats.groupBy("src_filename").agg(F.lit("snapshot").alias("dataset"), F.max("violates").alias("has_violation"))
+
+
 @dataclass
 class BatchInputs:
     """Per-job derived inputs shared by all controls."""
@@ -72,10 +86,17 @@ class BatchInputs:
 
     @classmethod
     def build(cls, tables: ClaimTables, batch_keys: DataFrame | None = None) -> "BatchInputs":
-        snapshot = raw.snapshot_projection(tables.snapshot_rows)
+        cur = raw.current_snapshot_rows(raw.with_load_time(tables.snapshot_rows))
+        violates = F.size(F.array_compact(F.array(*contracts.snapshot_violation_checks()))) > 0
+        # One projection of the current rows also carries the row-contract flag, so C1's
+        # snapshot file flags come from the same aggregate as C2, C4 and C8.
+        flagged = raw.project_snapshot(cur, violates.alias("violates"))
+        snapshot = flagged.drop("violates")
         events = raw.events_projection(tables.event_rows)
         keys = batch_keys if batch_keys is not None else landing.batches(tables.landed_files)
-        stats, dups = fused_snapshot_stats(snapshot_key_stats(snapshot))
+        key_stats = snapshot_key_stats(flagged)
+        stats, dups = fused_snapshot_stats(key_stats)
+        event_flags = contracts.file_violation_flags_events(tables.event_rows)
         return cls(
             spark=tables.spark,
             tables=tables,
@@ -87,7 +108,7 @@ class BatchInputs:
             event_stats=controls.event_batch_stats(events),
             landed=tables.landed_files,
             counts=raw.loaded_counts(tables.snapshot_rows, tables.event_rows),
-            file_flags=contracts.file_violation_flags(tables.snapshot_rows, tables.event_rows),
+            file_flags=snapshot_file_flags(key_stats).unionByName(event_flags),
         )
 
 

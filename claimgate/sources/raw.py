@@ -77,8 +77,12 @@ def snapshot_projection(snapshot_rows: DataFrame, load_time: dt.datetime | None
     Both the named layout and the positional COL_<n> layout are read; the
     load time is LOADED_AT, else LOAD_TS, else ``load_time``.
     """
-    rows = with_load_time(snapshot_rows, load_time)
-    cur = current_snapshot_rows(rows)
+    cur = current_snapshot_rows(with_load_time(snapshot_rows, load_time))
+    return project_snapshot(cur)
+
+
+def project_snapshot(cur: DataFrame, *extra: Column) -> DataFrame:
+    """The snapshot projection of rows already reduced to current loads, plus ``extra`` columns."""
 
     def f(name: str) -> Column:
         return snapshot_field(cur, name)
@@ -99,6 +103,7 @@ def snapshot_projection(snapshot_rows: DataFrame, load_time: dt.datetime | None
         "loaded_at",
         "src_filename",
         "src_file_row_number",
+        *extra,
     )
 
 
