@@ -158,8 +158,10 @@ def _inputs(spark: SparkSession, folder: str) -> tuple[ClaimTables, S.BatchInput
 
 
 def control_schema(spark: SparkSession, folder: str) -> DataFrame:
-    t, i = _inputs(spark, folder)
-    return C.control_schema(i.batch_keys, i.landed, i.file_flags)
+    """C1 alone: the per-file contract flags come from their own per-file aggregate."""
+    t = _t(spark, folder)
+    flags = K.file_violation_flags(t.snapshot_rows, t.event_rows)
+    return C.control_schema(_keys(t), t.landed_files, flags)
 
 
 def control_non_negative(spark: SparkSession, folder: str) -> DataFrame:
