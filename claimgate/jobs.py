@@ -223,7 +223,8 @@ def control_suite(spark: SparkSession, folder: str) -> DataFrame:
     store = _store(spark, "suite-evidence")
     started = N.utc_now()
     run_ids = N.run_ids_for(i.batch_keys, started, store.root.rsplit("-", 1)[-1][:8])
-    store.append("control_results", E.suite_evidence(suite, run_ids, started))
+    hashes = custom_sql.definition_hashes(spark, _entries(t))
+    store.append("control_results", E.suite_evidence(suite, run_ids, started, hashes))
     return suite
 
 

@@ -13,8 +13,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimgate.functions import domains as D
-
 CONTROL_TYPES = ("precheck", "sql", "gate")
 # Upper bound on register entries read to the driver; a register is a config list.
 MAX_REGISTER_ENTRIES = 10_000
@@ -154,17 +152,3 @@ def suite_order(entries: list[ControlEntry]) -> list[tuple[int, ControlEntry]]:
     """(position, entry) in evaluation order: register order, gate entries after all others."""
     ordered = [e for e in entries if not e.is_gate] + [e for e in entries if e.is_gate]
     return [(i + 1, e) for i, e in enumerate(ordered)]
-
-
-def builtin_controls() -> dict[str, str]:
-    """Control ids with a built-in implementation, by the operator that evaluates them."""
-    return {
-        D.C1_SCHEMA: "control_schema",
-        D.C2_NON_NEGATIVE: "control_non_negative",
-        D.C3_ROW_RECON: "control_row_recon",
-        D.C4_PII_DOMAIN: "control_pii_domain",
-        D.C5_EVENT_DOMAIN: "control_event_domain",
-        D.C6_RUN_AUDIT: "control_run_audit",
-        D.C7_GATE: "control_gate",
-        D.C8_DUPLICATE_KEY: "control_duplicate_key",
-    }

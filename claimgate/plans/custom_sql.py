@@ -60,6 +60,14 @@ def sql_hash(sql: str) -> str:
     return hashlib.sha256(sql.encode("utf-8")).hexdigest()
 
 
+def definition_hashes(spark: SparkSession, entries: list[ControlEntry]) -> DataFrame:
+    """(control_id, executed_sql_hash): SHA-256 of a user entry's query text, or of a built-in control's id."""
+    rows = {}
+    for e in entries:
+        rows.setdefault(e.control_id, sql_hash(e.query if e.query else e.control_id))
+    return spark.createDataFrame(sorted(rows.items()), "control_id string, executed_sql_hash string")
+
+
 def _threshold_value(t: float):
     return int(t) if float(t).is_integer() else float(t)
 

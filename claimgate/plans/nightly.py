@@ -21,6 +21,7 @@ from claimgate.functions import domains as D
 from claimgate.operators import evidence as E
 from claimgate.operators import promote as P
 from claimgate.operators import register as R
+from claimgate.plans import custom_sql
 from claimgate.plans.store import Store
 from claimgate.plans.suite import BatchInputs, evaluate_suite
 from claimgate.sources import landing, raw
@@ -69,13 +70,6 @@ def passed_batches(suite: DataFrame, batch_keys: DataFrame, files: DataFrame) ->
                     failures.alias("blocking_failures"))
 
 
-def current_file_rows(tables: ClaimTables) -> DataFrame:
-    """Current RAW rows per landed file name: (file_name, rows)."""
-    snap = raw.current_snapshot_rows(tables.snapshot_rows).groupBy("src_filename").count()
-    evt = raw.current_event_rows(tables.event_rows).groupBy("src_filename").count()
-    return snap.unionByName(evt).select(F.col("src_filename").alias("file_name"), F.col("count").alias("rows"))
-
-
 def precheck_failures(checked: DataFrame) -> DataFrame:
     """Batches failing before any load: a missing drop file or a header without the required names.
 
@@ -192,7 +186,7 @@ def run_nightly(tables: ClaimTables, store: Store, batch_date: dt.date, *, refre
         decided = passed_batches(suite, keys, files).checkpoint(eager=True)
 
         # 5. Evidence: results (only the columns the target has) and exceptions.
-        results = E.suite_evidence(suite, run_ids, started)
+        results = E.suite_evidence(suite, run_ids, started, custom_sql.definition_hashes(spark, entries))
         if store.has("control_results"):
             results = E.to_target_layout(results, store.read("control_results").columns)
         store.append("control_results", results)

@@ -24,10 +24,6 @@ from claimgate.sources import landing, raw
 from claimgate.sources.tables import ClaimTables
 
 BATCH_KEY = ["feed", "batch_date"]
-SUITE_SCHEMA = (
-    "feed string, batch_date date, control_id string, position int, status string, blocking boolean, "
-    "severity string, total_count bigint, fail_count bigint, variance double"
-)
 
 
 def snapshot_key_stats(projection: DataFrame) -> DataFrame:

@@ -73,17 +73,6 @@ def batch_files(landed: DataFrame, dates: Iterable[dt.date] | None = None) -> Da
     )
 
 
-def missing_files_message(files: DataFrame) -> DataFrame:
-    """Per batch with a missing file, a message naming every missing file in name order."""
-    missing = files.filter(~F.col("found"))
-    return missing.groupBy("feed", "batch_date").agg(
-        F.concat(
-            F.lit("missing drop files: "),
-            F.array_join(F.array_sort(F.collect_list("file_name")), ", "),
-        ).alias("message")
-    )
-
-
 def drop_listing(landed: DataFrame, batch_date: dt.date | None = None) -> DataFrame:
     """Landed drop files whose name ends in claims_<kind>_<yyyyMMdd>.csv, sorted by name.
 
