@@ -207,8 +207,8 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each class, the one with the least doc_id, with all its columns.
 
-    Rows that share the class's least doc_id are told apart by their text; equal
-    rows stay together as one.
+    Rows that share that doc_id are told apart by their text. Rows equal in both
+    are one document, and stay together.
     """
     classes = find_near_duplicates(docs)
     kept = classes.groupBy("class_id").agg(F.min_by("text_key", F.struct(F.col("doc_id"), F.col("text_key"))).alias("kept_key"))
