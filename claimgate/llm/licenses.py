@@ -86,9 +86,9 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     known = known.select("license", F.col("whole").alias("digest"), F.lit(True).alias("is_whole")).unionByName(
         known.filter(F.size("lines") == 1).select("license", F.col("lines")[0].alias("digest"), F.lit(False).alias("is_whole"))
     )
-    units = _digests(docs.select("doc_id", "text")).select(
+    units = _digests(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))).select(
         "doc_id",
-        F.explode_outer(
+        F.explode(
             F.concat(
                 F.array(F.struct(F.col("whole").alias("digest"), F.lit(True).alias("is_whole"))),
                 F.transform(F.array_distinct("lines"), lambda x: F.struct(x.alias("digest"), F.lit(False).alias("is_whole"))),
