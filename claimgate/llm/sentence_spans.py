@@ -13,14 +13,14 @@ over 50 words holds at least one whole span as a rule.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimgate.llm.tables import slices, text_key
+from claimgate.llm.tables import KeyFilter, saved, slices, text_key
 from claimgate.llm.words import ALPHANUMERIC, SPACED, Words, hash_words, utf8, word_bytes
 
 SPAN_WORDS = 20
@@ -69,20 +69,28 @@ def _spans(texts: pa.Array) -> tuple[np.ndarray, ...]:
     return owner[opening], starts[opening], ends[until], words.hash_between(opening, until + 1)
 
 
-def _list_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part in slices(batches):
-        owner, start, end, hashes = _spans(part.column("text"))
-        _, offsets = utf8(part.column("text"))
-        yield pa.RecordBatch.from_arrays(
-            [
-                part.column("doc_id").take(pa.array(owner)),
-                part.column("text_key").take(pa.array(owner)),
-                pa.array(start - offsets[owner]),
-                pa.array(end - offsets[owner]),
-                pa.array(hashes.view(np.int64)),
-            ],
-            names=["doc_id", "text_key", "start", "end", "span"],
-        )
+def _list_spans(wanted: KeyFilter | None) -> Callable:
+    """List the spans of each text, or those that a table of spans may hold."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in slices(batches):
+            owner, start, end, hashes = _spans(part.column("text"))
+            if wanted is not None:
+                listed = wanted.may_hold(hashes)
+                owner, start, end, hashes = owner[listed], start[listed], end[listed], hashes[listed]
+            _, offsets = utf8(part.column("text"))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    part.column("doc_id").take(pa.array(owner)),
+                    part.column("text_key").take(pa.array(owner)),
+                    pa.array(start - offsets[owner]),
+                    pa.array(end - offsets[owner]),
+                    pa.array(hashes.view(np.int64)),
+                ],
+                names=["doc_id", "text_key", "start", "end", "span"],
+            )
+
+    return scan
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -112,28 +120,31 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_spans(docs: DataFrame) -> DataFrame:
     """Every occurrence but the first of each repeated span, as doc_id, text_key and a byte range.
 
-    Occurrences are ordered by doc_id, with null first, then by place in the text.
+    Occurrences are ordered by doc_id, with null first, then by place in the
+    text. The first pass finds the repeated spans, and the second lists where
+    they occur.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    spans = docs.select("doc_id", text_key(), "text").mapInArrow(
-        _list_spans, f"doc_id {kind}, text_key long, start long, end long, span long"
-    )
-    place = F.struct("doc_id", "text_key", "start")
-    first = (
-        spans.groupBy("span")
+    rows, columns = docs.select("doc_id", text_key(), "text"), f"doc_id {kind}, text_key long, start long, end long, span long"
+    place = F.struct("doc_id", "start")
+    first = saved(
+        rows.mapInArrow(_list_spans(None), columns)
+        .groupBy("span")
         .agg(F.count("*").alias("found"), F.min(place).alias("first"))
         .filter(F.col("found") > 1)
         .select("span", "first")
     )
-    return spans.join(first, "span").filter(~place.eqNullSafe(F.col("first"))).select("doc_id", "text_key", "start", "end")
+    again = rows.mapInArrow(_list_spans(KeyFilter(first, "span")), columns)
+    return again.join(first, "span").filter(~place.eqNullSafe(F.col("first"))).select("doc_id", "text_key", "start", "end")
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """doc_id, text without repeated passages, and chars_dropped, for every document row.
 
     Of equal documents, the one with the least doc_id keeps its text and the
-    others become empty. Rows equal in doc_id and text count as one. Null and
-    short texts stay as they are.
+    others become empty. Rows that share a doc_id count as one document: a span
+    that starts at the same place in several of them stays in all. Null and short
+    texts stay as they are.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     repeats = (
