@@ -14,7 +14,7 @@ TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$
 MONEY_PATTERN = r"^[+-]?([0-9]+(\.[0-9]{0,2})?|\.[0-9]{1,2})$"
 # A decimal or exponent number.
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-SPECIAL_NUMBER_PATTERN = r"^[+-]?(nan|inf|infinity)$"
+SPECIAL_NUMBER_PATTERN = r"^[+-]?(nan|inf)$"
 
 
 def _col(c: Column | str) -> Column:
@@ -74,7 +74,7 @@ def numeric_value(c: Column | str) -> Column:
     return (
         F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
         .when(low.rlike(r"^[+-]?nan$"), F.lit(float("nan")))
-        .when(low.rlike(r"^[+-]?inf(inity)?$"),
+        .when(low.rlike(r"^[+-]?inf$"),
               F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
     )
 

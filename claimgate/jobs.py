@@ -236,7 +236,8 @@ def batch_controls_all_dates(spark: SparkSession, folder: str) -> DataFrame:
 def blocked_batch_reasons(spark: SparkSession, folder: str) -> DataFrame:
     t, i = _inputs(spark, folder)
     entries = _entries(t)
-    return S.blocked_batch_reasons(S.control_suite(i, entries), entries)
+    ensure_checkpoint_dir(spark)
+    return S.blocked_batch_reasons(S.evaluate_suite(i, entries), entries)
 
 
 def control_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,21 +258,23 @@ def promotion_decision(spark: SparkSession, folder: str) -> DataFrame:
 def severity_verdict(spark: SparkSession, folder: str) -> DataFrame:
     """Stored-procedure verdict per audited run, after evaluating and storing C2 and its exceptions.
 
-    C2 is evaluated for every batch and stored with its exception rows under
-    new run ids; the verdict of each audited run then reads the stored results
-    (its severity and status, not its blocking flag).
+    C2 is evaluated for each run's feed and batch date and stored beside the
+    run's earlier results, with an exception row per negative snapshot row. The
+    verdict then reads severity and status of all of them, not the blocking flag.
     """
     t = _t(spark, folder)
     store = _store(spark, "severity-procedure")
-    keys = _keys(t)
     started = N.utc_now()
-    run_ids = N.run_ids_for(keys, started, "proc")
+    run_ids = t.run_audit.select("run_id", "batch_date", C.run_feed().alias("feed"))
+    keys = run_ids.select("feed", "batch_date").distinct()
     proj = W.snapshot_projection(t.snapshot_rows)
-    stats = C.snapshot_batch_stats(proj)
-    c2 = C.control_non_negative(keys, stats, R.threshold_of(_entries(t), D.C2_NON_NEGATIVE))
-    suite_rows = c2.select(
-        "feed", "batch_date", F.lit(D.C2_NON_NEGATIVE).alias("control_id"), "status", F.lit(True).alias("blocking"),
-        F.lit("BLOCK").alias("severity"), "total_count", "fail_count", "variance",
+    found = keys.join(C.snapshot_batch_stats(proj), ["feed", "batch_date"], "left")
+    negative = F.coalesce("negative_rows", F.lit(0)).cast("bigint")
+    suite_rows = found.select(
+        "feed", "batch_date", F.lit(D.C2_NON_NEGATIVE).alias("control_id"),
+        F.when(negative > 0, F.lit(D.FAIL)).otherwise(F.lit(D.PASS)).alias("status"), F.lit(True).alias("blocking"),
+        F.lit("BLOCK").alias("severity"), F.coalesce("snapshot_rows", F.lit(0)).cast("bigint").alias("total_count"),
+        negative.alias("fail_count"), F.lit(None).cast("double").alias("variance"),
     )
     store.append("control_results", E.suite_evidence(suite_rows, run_ids, started))
     store.append("claim_exceptions", E.exception_rows(P.batch_rows(proj, keys), run_ids, started).select(*E.EXCEPTION_COLUMNS))
@@ -389,9 +392,9 @@ def events_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The typed event fact from all current event loads, merged into a stored fact."""
     t = _t(spark, folder)
     named = W.named_event_rows(W.current_event_rows(t.event_rows))
-    fact = P.event_fact_with_order(P.typed_events(named))
+    fresh = P.typed_events(named)
     store = _store(spark, "event-fact")
-    path = store.write_version("event_fact", fact)
+    path = store.write_version("event_fact", P.merge_event_fact(store.current("event_fact", fresh.limit(0)), fresh))
     return spark.read.parquet(path).select(*P.EVENT_FACT_COLUMNS)
 
 
@@ -459,13 +462,19 @@ def exception_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def exception_batch(spark: SparkSession, folder: str) -> DataFrame:
     t, i = _inputs(spark, folder)
-    suite = S.control_suite(i, _entries(t))
+    ensure_checkpoint_dir(spark)
+    suite = S.evaluate_suite(i, _entries(t))
     run_ids = N.run_ids_for(i.batch_keys, N.utc_now(), "x")
     return E.exception_batch(suite, run_ids)
 
 
 def replay_claim_state(spark: SparkSession, folder: str) -> DataFrame:
-    return N.replay_state(_t(spark, folder))
+    """The state after promoting every passed batch in order, stored with the promotion history."""
+    t = _t(spark, folder)
+    store = _store(spark, "replay")
+    decisions = N.suite_decisions(t)
+    store.append("promotion_log", N.promotions(decisions, N.utc_now(), store.root.rsplit("-", 1)[-1][:8]))
+    return spark.read.parquet(store.write_version("claim_state", N.replay_state(t, decisions)))
 
 
 def replay_mart(spark: SparkSession, folder: str) -> DataFrame:

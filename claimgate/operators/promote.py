@@ -5,9 +5,9 @@ than a window: the aggregate combines map-side, so a claim id (or the NULL
 id) holding a third of all rows is reduced inside each task before the
 shuffle instead of being sorted in one task.
 
-Parquet has no MERGE, so an upsert is ``target LEFT ANTI JOIN source`` on the
-key, unioned with the source. Keys compare with ``=``: a NULL key never
-matches and is inserted again on every merge.
+Parquet has no MERGE, so an upsert rewrites the target from joins on the key.
+Keys compare with ``=``: a NULL key never matches and is inserted again on
+every merge.
 """
 
 from __future__ import annotations
@@ -56,10 +56,16 @@ def merge_source(ordered_latest: DataFrame) -> DataFrame:
     """One row per claim id across the feeds of a date, picked with the same load order.
 
     ``ordered_latest`` is ``latest_per_key_ordered`` restricted to the batches
-    being promoted.
+    being promoted. NULL ids match nothing, so each batch keeps its own.
     """
+    return latest_keyed(ordered_latest, ["claim_id"])
+
+
+def latest_keyed(ordered_latest: DataFrame, keys: list[str]) -> DataFrame:
+    """The latest row per key (which holds claim_id), and every row without a claim id."""
     payload = D.STATE_COLUMNS + ["src_filename", "src_file_row_number"]
-    return latest_by(ordered_latest, ["claim_id"], payload, LOAD_ORDER)
+    best = latest_by(ordered_latest.filter(F.col("claim_id").isNotNull()), keys, payload, LOAD_ORDER)
+    return best.unionByName(ordered_latest.filter(F.col("claim_id").isNull()).select(*best.columns))
 
 
 def without_keys(target: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
@@ -83,8 +89,22 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def snapshot_upsert(state: DataFrame, source: DataFrame) -> DataFrame:
-    """Merge deduplicated batch rows into the curated claim state by claim id."""
-    return upsert(state.select(*D.STATE_COLUMNS), source.select(*D.STATE_COLUMNS), ["claim_id"])
+    """Merge deduplicated batch rows into the curated claim state by claim id.
+
+    Every state row with a source row's id takes its other columns, so an id
+    that several state rows share keeps them all. Source rows that match
+    nothing, and those without an id, are inserted.
+    """
+    has_id = F.col("claim_id").isNotNull()
+    others = [c for c in D.STATE_COLUMNS if c != "claim_id"]
+    state, source = state.select(*D.STATE_COLUMNS), source.select(*D.STATE_COLUMNS)
+    fresh = source.filter(has_id).select(F.col("claim_id").alias("source_id"), F.struct(*others).alias("fresh"))
+    matched = F.col("source_id").isNotNull()
+    kept = state.filter(has_id).join(fresh, F.col("claim_id") == F.col("source_id"), "left").select(
+        "claim_id", *[F.when(matched, F.col(f"fresh.{c}")).otherwise(F.col(c)).alias(c) for c in others]
+    )
+    inserted = without_keys(source, state.filter(has_id).select("claim_id").distinct(), ["claim_id"])
+    return kept.unionByName(state.filter(~has_id)).unionByName(inserted)
 
 
 def promoted_counts(spark: SparkSession, state: DataFrame, batch_date: dt.date | None = None) -> DataFrame:
@@ -205,6 +225,11 @@ def event_fact_with_order(typed: DataFrame) -> DataFrame:
     return latest_by(typed, EVENT_KEY, payload, EVENT_ORDER)
 
 
+def merge_event_fact(stored: DataFrame, typed: DataFrame) -> DataFrame:
+    """A stored fact with new typed events merged in by key; the latest load wins."""
+    return event_fact_with_order(stored.select(*typed.columns).unionByName(typed))
+
+
 def events_upsert(named_rows: DataFrame) -> DataFrame:
     """The typed claim event fact: one row per (claim_id, event_ts, event_type)."""
     return event_fact_with_order(typed_events(named_rows)).select(*EVENT_FACT_COLUMNS)

@@ -12,6 +12,6 @@ WITH cur_snap AS (
   UNION ALL SELECT src_filename, src_file_row_number, 'reserve_amount', reserve_amount FROM cur_snap
   UNION ALL SELECT src_filename, src_file_row_number, 'amount_delta', COL_7 FROM cur_evt
 )
-SELECT src_filename, src_file_row_number, field, raw, (CASE WHEN raw IS NULL OR trim(raw) = '' THEN 'BLANK' WHEN regexp_full_match(trim(raw), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') OR regexp_full_match(lower(trim(raw)), '[+-]?(nan|inf|infinity)') THEN 'NUMBER' ELSE 'TEXT' END) AS kind,
-       CASE WHEN (CASE WHEN raw IS NULL OR trim(raw) = '' THEN 'BLANK' WHEN regexp_full_match(trim(raw), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') OR regexp_full_match(lower(trim(raw)), '[+-]?(nan|inf|infinity)') THEN 'NUMBER' ELSE 'TEXT' END) = 'NUMBER' THEN TRY_CAST(trim(raw) AS DOUBLE) END AS number
+SELECT src_filename, src_file_row_number, field, raw, (CASE WHEN raw IS NULL OR trim(raw) = '' THEN 'BLANK' WHEN regexp_full_match(trim(raw), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') OR regexp_full_match(lower(trim(raw)), '[+-]?(nan|inf)') THEN 'NUMBER' ELSE 'TEXT' END) AS kind,
+       CASE WHEN (CASE WHEN raw IS NULL OR trim(raw) = '' THEN 'BLANK' WHEN regexp_full_match(trim(raw), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?') OR regexp_full_match(lower(trim(raw)), '[+-]?(nan|inf)') THEN 'NUMBER' ELSE 'TEXT' END) = 'NUMBER' THEN TRY_CAST(trim(raw) AS DOUBLE) END AS number
 FROM longr

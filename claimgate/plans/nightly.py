@@ -117,6 +117,13 @@ def _audit_rows(run_ids: DataFrame, started: dt.datetime, status: str, end: dt.d
     )
 
 
+def with_started_runs(tables: ClaimTables, run_ids: DataFrame, started: dt.datetime) -> ClaimTables:
+    """The tables with a STARTED audit row for each new run, which the run audit control counts."""
+    audit = tables.run_audit
+    fresh = _audit_rows(run_ids, started, "STARTED", None).select(*audit.columns)
+    return ClaimTables(tables.spark, tables.folder, tables._cache | {"run_audit": audit.unionByName(fresh)})
+
+
 def current_audit(transitions: DataFrame) -> DataFrame:
     """Latest transition per run (a closed row wins over STARTED)."""
     best = transitions.groupBy("run_id").agg(
@@ -176,12 +183,13 @@ def run_nightly(tables: ClaimTables, store: Store, batch_date: dt.date, *, refre
             return store.read("rejected_files").filter(F.col("run_token") == token)
 
         accepted, _ = raw.raw_snapshot_load(snap_rows, keep)
-        store.append("raw_snapshot", accepted, ["batch_date"])
-        store.append("raw_events", raw.raw_events(evt_rows), ["batch_day"])
+        store.append_load("raw_snapshot", accepted, f"{started:%Y%m%d%H%M%S}-{token}", ["batch_date"])
+        store.append_load("raw_events", raw.raw_events(evt_rows), f"{started:%Y%m%d%H%M%S}-{token}", ["batch_day"])
 
         # 4. Controls for the date's batches, decided once on stored values.
         entries = R.load_register(tables.register)
-        inputs = BatchInputs.build(tables, keys)
+        date_files = [r["file_name"] for r in files.select("file_name").collect()]
+        inputs = BatchInputs.build(with_started_runs(tables, run_ids, started), keys, batch_date, date_files)
         suite = evaluate_suite(inputs, entries)
         decided = passed_batches(suite, keys, files).checkpoint(eager=True)
 
@@ -260,7 +268,8 @@ def suite_decisions(tables: ClaimTables, entries: list[R.ControlEntry] | None =
     """
     ensure_checkpoint_dir(tables.spark)
     entries = entries if entries is not None else R.load_register(tables.register)
-    inputs = BatchInputs.build(tables)
+    runs = run_ids_for(landing.batches(tables.landed_files), utc_now(), "replay")
+    inputs = BatchInputs.build(with_started_runs(tables, runs, utc_now()))
     suite = evaluate_suite(inputs, entries)
     files = landing.expected_files(inputs.batch_keys).join(
         tables.landed_files.select("file_name", F.lit(True).alias("found")), "file_name", "left"
@@ -282,19 +291,27 @@ def replay_dates(tables: ClaimTables) -> list[dt.date]:
 
 
 def promoted_rows(tables: ClaimTables, decisions: DataFrame) -> DataFrame:
-    """Per promoted date and claim id, the row that date's upsert writes (one per date and id)."""
+    """Per promoted date and claim id, the row that date's upsert writes; one per batch without an id."""
     ok = decisions.filter(F.col("status") == "PASSED").select(*BATCH_KEY)
     snapshot = raw.snapshot_projection(tables.snapshot_rows)
     per_batch = P.latest_per_key_ordered(snapshot, ok)
-    payload = D.STATE_COLUMNS + ["src_filename", "src_file_row_number"]
-    return P.latest_by(per_batch, ["batch_date", "claim_id"], payload, P.LOAD_ORDER)
+    return P.latest_keyed(per_batch, ["batch_date", "claim_id"])
+
+
+def promotions(decisions: DataFrame, promoted: dt.datetime, token: str) -> DataFrame:
+    """One promotion record per passed batch, under a new run id."""
+    passed = decisions.filter(F.col("status") == "PASSED")
+    return run_ids_for(passed, promoted, token).select(
+        "run_id", F.lit(D.PROMOTED_DATASET).alias("dataset_name"),
+        F.lit(promoted).cast("timestamp_ntz").alias("promoted_ts"), F.lit(D.PROMOTED_STATUS).alias("status"),
+    )
 
 
 def replay_state(tables: ClaimTables, decisions: DataFrame | None = None) -> DataFrame:
     """Final curated state after promoting every passed batch, date by date, in one pass.
 
-    A non-NULL claim ends with the row of the latest date that promoted it,
-    or keeps its original rows if never promoted; every promoted NULL-key row
+    Every state row of a non-NULL claim ends with the values of the latest date
+    that promoted it, or keeps its own if never promoted; every promoted NULL-key row
     is inserted again, as each merge does.
     """
     decisions = decisions if decisions is not None else suite_decisions(tables)
@@ -302,8 +319,7 @@ def replay_state(tables: ClaimTables, decisions: DataFrame | None = None) -> Dat
     keyed = rows.filter(F.col("claim_id").isNotNull())
     final = P.latest_by(keyed, ["claim_id"], D.STATE_COLUMNS, ["batch_date"])
     nulls = rows.filter(F.col("claim_id").isNull()).select(*D.STATE_COLUMNS)
-    kept = P.without_keys(tables.claim_state.select(*D.STATE_COLUMNS), keyed, ["claim_id"])
-    return kept.unionByName(final.select(*D.STATE_COLUMNS)).unionByName(nulls)
+    return P.snapshot_upsert(tables.claim_state, final.select(*D.STATE_COLUMNS).unionByName(nulls))
 
 
 def replay_mart(tables: ClaimTables, refresh_ts: dt.datetime, decisions: DataFrame | None = None) -> DataFrame:
@@ -327,9 +343,14 @@ def replay_mart(tables: ClaimTables, refresh_ts: dt.datetime, decisions: DataFra
     rows = promoted_rows(tables, decisions).join(F.broadcast(steps), F.col("batch_date") == F.col("step_date"), "inner")
     keyed = rows.filter(F.col("claim_id").isNotNull())
     w = Window.partitionBy("claim_id").orderBy("step")
-    promoted = keyed.select(
-        "batch_date", "claim_status", "claim_amount_incurred", F.col("step").alias("start"),
+    # A promoted row overwrites every state row with its id, so it lives once for each of them.
+    copies = tables.claim_state.filter(F.col("claim_id").isNotNull()).groupBy("claim_id").agg(F.count("*").alias("copies"))
+    lives = keyed.select(
+        "claim_id", "batch_date", "claim_status", "claim_amount_incurred", F.col("step").alias("start"),
         F.coalesce(F.lead("step").over(w), inf).alias("end"),
+    ).join(copies, "claim_id", "left")
+    promoted = lives.withColumn("copy", F.explode(F.sequence(F.lit(1), F.coalesce("copies", F.lit(1))))).drop(
+        "claim_id", "copies", "copy"
     ).unionByName(
         rows.filter(F.col("claim_id").isNull()).select(
             "batch_date", "claim_status", "claim_amount_incurred", F.col("step").alias("start"), inf.alias("end")

@@ -42,6 +42,24 @@ class Store:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
+    def load_path(self, name: str) -> str:
+        """Where a table of loads is kept: below its own name, or where a reset started it anew."""
+        return self.current_path(name) or self.path(name)
+
+    def append_load(self, name: str, rows: DataFrame, stored_run: str, partition_by: list[str]) -> None:
+        """Append one run's rows; read with ``loads``, they replace the same files' earlier rows."""
+        rows = rows.withColumn("stored_run", F.lit(stored_run))
+        rows.write.mode("append").partitionBy(*partition_by).parquet(self.load_path(name))
+
+    def loads(self, name: str) -> DataFrame | None:
+        """Each file's rows as its latest run stored them; None when nothing is stored."""
+        path = self.load_path(name)
+        if not self._exists(path):
+            return None
+        rows = self.spark.read.parquet(path)
+        latest = rows.groupBy("src_filename").agg(F.max("stored_run").alias("stored_run"))
+        return rows.join(latest, ["src_filename", "stored_run"], "left_semi").drop("stored_run")
+
     def read(self, name: str, schema: str | None = None) -> DataFrame:
         if self.has(name):
             return self.spark.read.parquet(self.path(name))
@@ -59,11 +77,19 @@ class Store:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        self._record(name, path, token)
+        return path
+
+    def start_anew(self, name: str) -> None:
+        """Leave a table of loads empty: later loads go to a new place."""
+        token = f"{dt.datetime.now(dt.timezone.utc).strftime('%Y%m%d%H%M%S')}-{uuid.uuid4().hex[:8]}"
+        self._record(name, self.path(f"{name}-anew/v-{token}"), token)
+
+    def _record(self, name: str, path: str, token: str) -> None:
         entry = self.spark.createDataFrame(
             [(name, path, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), token)], VERSIONS_SCHEMA
         )
         entry.coalesce(1).write.mode("append").parquet(self.path("versions"))
-        return path
 
     def current_path(self, name: str) -> str | None:
         if not self.has("versions"):

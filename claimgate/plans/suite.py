@@ -10,8 +10,11 @@ are unioned, and the gate is an aggregate over that union.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
 from dataclasses import dataclass
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,18 +84,31 @@ class BatchInputs:
     file_flags: DataFrame
 
     @classmethod
-    def build(cls, tables: ClaimTables, batch_keys: DataFrame | None = None) -> "BatchInputs":
+    def build(cls, tables: ClaimTables, batch_keys: DataFrame | None = None, batch_date: dt.date | None = None,
+              files: list[str] | None = None) -> "BatchInputs":
+        """Inputs for all batches, or for those of ``batch_date`` whose drop files are ``files``.
+
+        For one date, rows of other dates and files are filtered out before
+        anything is grouped.
+        """
+        event_rows, snapshot_rows = tables.event_rows, tables.snapshot_rows
+        if files is not None:
+            event_rows = event_rows.filter(F.col("src_filename").isin(files))
+            snapshot_rows = snapshot_rows.filter(F.col("src_filename").isin(files))
         cur = raw.current_snapshot_rows(raw.with_load_time(tables.snapshot_rows))
         violates = F.size(F.array_compact(F.array(*contracts.snapshot_violation_checks()))) > 0
         # One projection of the current rows also carries the row-contract flag, so C1's
         # snapshot file flags come from the same aggregate as C2, C4 and C8.
         flagged = raw.project_snapshot(cur, violates.alias("violates"))
-        snapshot = flagged.drop("violates")
         events = raw.events_projection(tables.event_rows)
+        if files is not None:
+            wanted = (F.col("batch_date") == F.lit(batch_date)) | F.col("src_filename").isin(files)
+            flagged, events = flagged.filter(wanted), events.filter(wanted)
+        snapshot = flagged.drop("violates")
         keys = batch_keys if batch_keys is not None else landing.batches(tables.landed_files)
         key_stats = snapshot_key_stats(flagged)
         stats, dups = fused_snapshot_stats(key_stats)
-        event_flags = contracts.file_violation_flags_events(tables.event_rows)
+        event_flags = contracts.file_violation_flags_events(event_rows)
         return cls(
             spark=tables.spark,
             tables=tables,
@@ -103,7 +119,7 @@ class BatchInputs:
             duplicate_stats=dups,
             event_stats=controls.event_batch_stats(events),
             landed=tables.landed_files,
-            counts=raw.loaded_counts(tables.snapshot_rows, tables.event_rows),
+            counts=raw.loaded_counts(snapshot_rows, event_rows),
             file_flags=snapshot_file_flags(key_stats).unionByName(event_flags),
         )
 
@@ -154,7 +170,10 @@ def _builtin(entry: R.ControlEntry) -> tuple[Column, Column, Column, Column] | N
         total, fail = _z("event_rows"), _z("bad_event_type_rows")
         return _verdict((total > 0) & (fail <= t)), total, fail, none
     if cid == D.C6_RUN_AUDIT:
-        min_rows = int(float(entry.params.get("min_rows") or 1))
+        try:
+            min_rows = int(float(entry.params.get("min_rows") or 1))
+        except ValueError:
+            return None
         total = _z("audit_runs")
         fail = F.when(total < min_rows, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
         return _verdict(fail == 0), total, fail, none
@@ -244,14 +263,17 @@ RESULT_STRUCT_TYPE = (
 def evaluate_suite(inputs: BatchInputs, entries: list[R.ControlEntry], strict_gate: bool = False) -> DataFrame:
     """The suite decided once: all controls fused into one job and stored.
 
-    If the fused job fails (a user query failing at run time), the suite is
-    evaluated again with each user query isolated, so that only the culprit
-    reports ERROR. The result is small (batches x entries) and checkpointed,
+    If a user query fails on the data at run time, the suite is evaluated again
+    with each user query isolated, so that only the culprit reports ERROR. Any
+    other failure, such as a lost executor, is raised. The result is small (batches x entries) and checkpointed,
     so the evidence written and the gate decided read the same values.
     """
     try:
         return control_suite(inputs, entries, strict_gate=strict_gate).checkpoint(eager=True)
-    except Exception:
+    except PySparkException as error:
+        if error.getCondition() is None or not any(entry.query for entry in entries):
+            raise
+        logging.getLogger(__name__).warning("a user query failed, evaluating each alone: %s", error.getCondition())
         return control_suite(inputs, entries, isolate_custom=True, strict_gate=strict_gate).checkpoint(eager=True)
 
 

@@ -99,7 +99,7 @@ def header_check(landed: DataFrame) -> DataFrame:
     evt_req = F.array(*[F.lit(n) for n in D.EVENTS_REQUIRED_HEADER])
     required = F.when(F.col("dataset") == "snapshot", snap_req).when(F.col("dataset") == "events", evt_req)
     header = F.coalesce(F.col("header"), F.array().cast("array<string>"))
-    missing = F.filter(required, lambda name: ~F.array_contains(header, name))
+    missing = F.filter(required, lambda name: ~F.coalesce(F.array_contains(header, name), F.lit(False)))
     has_header = F.col("header").isNotNull() & (F.size(header) > 0)
     return landed.select(
         "file_name",
