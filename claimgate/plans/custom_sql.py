@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,6 +122,32 @@ def to_results(rows: DataFrame, entry: ControlEntry) -> DataFrame:
     )
 
 
+def results_by_batch(spark: SparkSession, batch_keys: DataFrame, entry: ControlEntry) -> DataFrame:
+    """Results of a query that cannot run for all batches at once: one small job per batch.
+
+    This is the way for queries that Spark cannot decorrelate (binds inside a
+    nested subquery) or that fail on the data of some batch. Only that batch
+    reports ERROR. A query that does not analyse fails for all batches at once.
+    """
+    results = []
+    for batch in batch_keys.select("feed", "batch_date", F.date_sub("batch_date", 1).alias("prev_batch_date")).collect():
+        args = {"threshold": _threshold_value(entry.threshold), **batch.asDict()}
+        args.update({name: "" if value is None else str(value) for name, value in entry.params.items()})
+        try:
+            rows = spark.sql(entry.query.strip().rstrip(";"), args=args)
+        except AnalysisException:
+            return error_results(batch_keys, entry)
+        one = spark.createDataFrame([(batch["feed"], batch["batch_date"])], "feed string, batch_date date")
+        found = one.join(rows.limit(1).withColumn("_present", F.lit(1)), F.lit(True), "left")
+        try:
+            results.append(tuple(to_results(found, entry).first()))
+        except PySparkException as error:
+            if error.getCondition() is None:
+                raise
+            results.append((batch["feed"], batch["batch_date"], entry.control_id, D.ERROR, None, 1))
+    return spark.createDataFrame(results, RESULT_SCHEMA)
+
+
 def error_results(batch_keys: DataFrame, entry: ControlEntry) -> DataFrame:
     """ERROR for every batch: the entry could not be evaluated."""
     return batch_keys.select(
@@ -134,20 +161,22 @@ def error_results(batch_keys: DataFrame, entry: ControlEntry) -> DataFrame:
 
 
 def evaluate(spark: SparkSession, batch_keys: DataFrame, entry: ControlEntry) -> DataFrame:
-    """Results of one user SQL entry for every batch; analysis errors give ERROR rows."""
+    """Results of one user SQL entry for every batch, in one pass where Spark can decorrelate the query."""
     try:
         return to_results(first_rows(spark, entry), entry)
-    except Exception:
-        return error_results(batch_keys, entry)
+    except AnalysisException:
+        return results_by_batch(spark, batch_keys, entry)
 
 
 def materialize_or_error(spark: SparkSession, batch_keys: DataFrame, entry: ControlEntry, results: DataFrame) -> DataFrame:
-    """Run the entry's job now; a failure at run time (bad cast, overflow) gives ERROR rows.
+    """Run the entry's job now; after a failure on the data (bad cast, overflow), run it batch by batch.
 
     The result is one row per batch and is cut from its lineage with a
     reliable checkpoint, so the suite decides on stored values.
     """
     try:
         return results.checkpoint(eager=True)
-    except Exception:
-        return error_results(batch_keys, entry)
+    except PySparkException as error:
+        if error.getCondition() is None:
+            raise
+        return results_by_batch(spark, batch_keys, entry)

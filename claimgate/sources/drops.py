@@ -3,8 +3,8 @@
 Drop files are ``<root>/landing/<feed>/claims_<dataset>_<yyyyMMdd>.csv`` with a
 header line. All files of a dataset are read in one positional scan (no
 header handling by the reader), and each file's own header, its first
-record, maps fields by name, so a file with its columns in another order or
-with extra columns loads correctly. Values stay text exactly as written; a
+record, maps fields by name, so a file with its columns in another order, with
+any number of extra columns or with columns without a name loads correctly. Values stay text exactly as written; a
 quoted empty field is ``''`` and an unquoted empty field or a short line is
 NULL.
 
@@ -22,12 +22,9 @@ from pyspark.sql import functions as F
 
 from claimgate.functions import domains as D
 
-# Widest record read; extra fields beyond it are dropped.
-MAX_FIELDS = 64
 # Null marker that never occurs in a drop, so that a quoted "" stays ''.
 NULL_MARKER = "\u0000"
 DROP_PATTERN = r"claims_([A-Za-z_]+)_([0-9]{8})\.csv$"
-POSITIONAL_SCHEMA = ", ".join(f"_c{i} string" for i in range(MAX_FIELDS))
 
 
 def relative_name(path: Column, depth: int = 3) -> Column:
@@ -36,9 +33,28 @@ def relative_name(path: Column, depth: int = 3) -> Column:
     return F.array_join(F.slice(parts, -depth, depth), "/")
 
 
+def _widest_header(spark: SparkSession, paths: list[str]) -> int:
+    """An upper bound on the columns of any file: the most commas in a first line, plus one."""
+    lines = spark.read.text(paths).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("seq"),
+        (F.length("value") - F.length(F.replace("value", F.lit(","), F.lit(""))) + 1).alias("width"),
+    )
+    first = lines.filter("block = 0").groupBy("path").agg(F.min_by("width", "seq").alias("width"))
+    return first.agg(F.max("width")).first()[0] or 1
+
+
+def header_names(values: str) -> Column:
+    """A header's names, each in its own place: a blank name stays as NULL, only the fill after the last name goes."""
+    named = F.array_max(F.transform(values, lambda name, i: F.when(name.isNotNull(), i + 1)))
+    return F.slice(values, 1, F.coalesce(named, F.lit(0)))
+
+
 def _records(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
+    width = _widest_header(spark, paths)
     reader = (
-        spark.read.schema(POSITIONAL_SCHEMA)
+        spark.read.schema(", ".join(f"_c{i} string" for i in range(width)))
         .option("header", False)
         .option("escape", '"')
         .option("nullValue", NULL_MARKER)
@@ -47,7 +63,7 @@ def _records(spark: SparkSession, paths: list[str], multiline: bool) -> DataFram
     )
     df = reader.csv(paths)
     return df.select(
-        F.array(*[F.col(f"_c{i}") for i in range(MAX_FIELDS)]).alias("values"),
+        F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("values"),
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"),
@@ -74,7 +90,7 @@ def drop_rows(spark: SparkSession, paths: list[str], dataset: str, loaded_at: dt
     """
     multiline = dataset == "events" if multiline is None else multiline
     recs = numbered_records(spark, paths, multiline)
-    headers = recs.filter(F.col("record") == 0).select("path", F.array_compact("values").alias("header"))
+    headers = recs.filter(F.col("record") == 0).select("path", header_names("values").alias("header"))
     data = recs.filter(F.col("record") > 0).join(headers, "path", "inner")
     fields = D.SNAPSHOT_FIELDS if dataset == "snapshot" else D.EVENT_FIELDS
 
@@ -113,7 +129,7 @@ def landing_listing(spark: SparkSession, root: str, name_depth: int = 3) -> Data
     )
     paths = [f"{root.rstrip('/')}/landing/*/*.csv"]
     heads = numbered_records(spark, paths, multiline=False).filter(F.col("record") == 0).select(
-        "path", F.array_compact("values").alias("header")
+        "path", header_names("values").alias("header")
     )
     j = names.join(heads, "path", "left")
     parts = F.split("file_name", "/")
