@@ -23,6 +23,7 @@ from claimgate.operators import contracts as K
 from claimgate.operators import controls as C
 from claimgate.operators import evidence as E
 from claimgate.operators import gates as G
+from claimgate.operators import history as H
 from claimgate.operators import promote as P
 from claimgate.operators import register as R
 from claimgate.operators.classification import column_classes, with_classification
@@ -618,6 +619,33 @@ def distinct_claims_approx(spark: SparkSession, folder: str) -> DataFrame:
     return A.distinct_claims_approx(W.snapshot_projection(t.snapshot_rows), _keys(t))
 
 
+def window_distinct_claims(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct claims of each week of batches, from stored per-batch summaries."""
+    t = _t(spark, folder)
+    store = _store(spark, "claim-sketches")
+    store.append("claim_sketches", H.claim_sketches(W.snapshot_projection(t.snapshot_rows), _keys(t)))
+    return H.window_distinct_claims(store.read("claim_sketches"))
+
+
+# ------------------------------------------------------------------ history and reconciliation
+
+
+def claim_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The dated versions of every claim in the promoted batches, stored as a table."""
+    t = _t(spark, folder)
+    promoted = H.promoted_batches(t.promotion_log, t.run_audit).join(_keys(t), ["feed", "batch_date"], "left_semi")
+    latest = P.latest_per_key_ordered(W.snapshot_projection(t.snapshot_rows), promoted)
+    store = _store(spark, "claim-history")
+    return spark.read.parquet(store.write_version("claim_history", H.claim_history(latest)))
+
+
+def event_snapshot_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims whose events and snapshot row of one batch disagree."""
+    t = _t(spark, folder)
+    latest = P.latest_per_key(W.snapshot_projection(t.snapshot_rows), _keys(t))
+    return H.event_snapshot_mismatches(W.raw_events(t.event_rows), latest)
+
+
 # ------------------------------------------------------------------ streams
 
 

@@ -91,11 +91,11 @@ class BatchInputs:
         For one date, rows of other dates and files are filtered out before
         anything is grouped.
         """
-        event_rows, snapshot_rows = tables.event_rows, tables.snapshot_rows
+        event_rows, snapshot_rows = tables.event_rows, raw.named_snapshot_rows(tables.snapshot_rows)
+        cur = raw.current_snapshot_rows(snapshot_rows)
         if files is not None:
             event_rows = event_rows.filter(F.col("src_filename").isin(files))
             snapshot_rows = snapshot_rows.filter(F.col("src_filename").isin(files))
-        cur = raw.current_snapshot_rows(raw.with_load_time(tables.snapshot_rows))
         violates = F.size(F.array_compact(F.array(*contracts.snapshot_violation_checks()))) > 0
         # One projection of the current rows also carries the row-contract flag, so C1's
         # snapshot file flags come from the same aggregate as C2, C4 and C8.

@@ -53,6 +53,14 @@ def snapshot_field(df: DataFrame, name: str) -> Column:
     return F.lit(None).cast("string")
 
 
+def named_snapshot_rows(df: DataFrame) -> DataFrame:
+    """Snapshot rows with their fields by name, whichever layout they come in."""
+    if _has(df, "batch_date"):
+        return df
+    fields = [snapshot_field(df, name).alias(name) for name in D.SNAPSHOT_FIELDS]
+    return with_load_time(df).select(*fields, *D.SNAPSHOT_LINEAGE)
+
+
 def snapshot_load_time(df: DataFrame, fallback: dt.datetime | None = None) -> Column:
     """The load time: LOADED_AT, else LOAD_TS, else the given time (the run time)."""
     for name in ("loaded_at", "load_ts"):
