@@ -195,8 +195,9 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
         components = connected_components(links)
         labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
         hubs = HUBS
-    classes = rows.join(components, F.col("text_key") == F.col("node"), "left").select(
-        "doc_id", "text_key", F.col("text").isNull().alias("alone"), F.coalesce("component", "text_key").alias("class")
+    keys = docs.select("doc_id", text_key(), F.col("text").isNull().alias("alone"))
+    classes = keys.join(components, F.col("text_key") == F.col("node"), "left").select(
+        "doc_id", "text_key", "alone", F.coalesce("component", "text_key").alias("class")
     )
     least = classes.filter(~F.col("alone")).groupBy("class").agg(F.min("doc_id").alias("class_id"))
     return classes.join(least, "class", "left").select(
