@@ -9,10 +9,12 @@ a coordinate with the probability of their weighted Jaccard similarity. The work
 grows with the number of shingles plus the length of the signature, not with
 their product.
 
-Signatures are cut into bands. Texts that agree in a band are candidates. Within
-a bucket of candidates, texts are compared with the bucket's hubs (the texts that
-meet most others), never all with all; the exact similarity decides. Rounds go on
-until no bucket yields a new link.
+Signatures are cut into bands. Texts that agree in a band are candidates, and the
+exact similarity decides. Within a bucket of candidates, texts are first compared
+with the bucket's hubs (the texts that meet most others), which joins most copies
+into one component. Pairs that are still in different components are compared if
+the shingles that they can share allow the similarity, so no link between
+components is lost and no group is compared all with all.
 """
 
 from __future__ import annotations
@@ -148,7 +150,7 @@ def _shared_buckets(texts: DataFrame) -> DataFrame:
     return saved(members.drop("size").join(reach, "node"))
 
 
-def _pairs(members: DataFrame, hubs: int) -> DataFrame:
+def _hub_pairs(members: DataFrame, hubs: int) -> DataFrame:
     """Each bucket's furthest reaching nodes, paired with its members in other components."""
     order = Window.partitionBy("bucket").orderBy(F.desc("reach"), "node")
     leading = members.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= hubs)
@@ -157,16 +159,58 @@ def _pairs(members: DataFrame, hubs: int) -> DataFrame:
     return met.select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
 
 
-def _similar(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several components; `outside` tells those outside the bucket's largest one."""
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("bucket").agg(
+        F.max_by("component", F.struct("size", "component")).alias("largest"), F.count("*").alias("components")
+    )
+    mixed = members.join(largest.filter("components > 1"), "bucket")
+    return mixed.select("bucket", "node", "component", (F.col("component") != F.col("largest")).alias("outside"))
+
+
+def _possible_pairs(mixed: DataFrame, shingles: DataFrame) -> DataFrame:
+    """All pairs of a bucket's members in different components that can be similar.
+
+    Shingles that no other of these texts has cannot be shared. The rest of a
+    text bounds what it has in common with any other, which rules out nearly all
+    pairs that are not similar before they leave the join. Of two components at
+    least one is not the bucket's largest, so the largest never meets itself.
+    """
+    single = shingles.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+    single = single.agg(F.first("node").alias("node"), F.count("*").alias("found")).filter("found = 1")
+    own = single.groupBy("node").agg(F.count("*").alias("own"))
+    lengths = shingles.select("node", F.size("shingles").alias("length")).join(own, "node", "left")
+    lengths = lengths.select("node", "length", (F.col("length") - F.coalesce("own", F.lit(0))).alias("shared"))
+    measured = saved(mixed.join(lengths, "node"))
+    left, right = measured.filter("outside").alias("x"), measured.alias("y")
+    common = F.least("x.shared", "y.shared")
+    possible = (
+        (F.col("x.bucket") == F.col("y.bucket"))
+        & (F.col("x.component") != F.col("y.component"))
+        & (common >= SIMILARITY * (F.col("x.length") + F.col("y.length") - common))
+    )
+    pairs = left.join(right, possible)
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
+def _shingles_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The shingles of all nodes, and of a few others that the filter lets through."""
+    shingles = texts.mapInArrow(_list_shingles(KeyFilter(nodes, "node")), "node long, shingles array<int>")
+    return saved(shingles.groupBy("node").agg(F.first("shingles").alias("shingles")))
+
+
+def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """The pairs whose shingles have a Jaccard similarity of at least SIMILARITY."""
-    wanted = KeyFilter(pairs.select(F.explode(F.array("a", "b")).alias("node")), "node")
-    shingles = texts.mapInArrow(_list_shingles(wanted), "node long, shingles array<int>")
-    shingles = saved(shingles.groupBy("node").agg(F.first("shingles").alias("shingles")))
     both = pairs.join(shingles.toDF("a", "left"), "a").join(shingles.toDF("b", "right"), "b")
     common = F.size(F.array_intersect("left", "right"))
     return both.filter(common >= SIMILARITY * (F.size("left") + F.size("right") - common)).select("a", "b")
 
 
+def _label(members: DataFrame, components: DataFrame) -> DataFrame:
+    return members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def find_near_duplicates(docs: DataFrame) -> DataFrame:
     """Group documents whose texts are equal or near-duplicates, directly or through others.
 
@@ -180,21 +224,18 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     texts = rows.filter(F.col("text").isNotNull()).select(F.col("text_key").alias("node"), "text")
     members = _shared_buckets(texts)
     labelled = members.withColumn("component", F.col("node"))
-    compared = links = components = None
-    hubs = 1
-    while True:
-        pairs = _pairs(labelled, hubs)
-        if compared is not None:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
-        pairs = saved(pairs)
-        found = saved(_similar(pairs, texts))
-        if links is not None and found.isEmpty():
-            break
-        links = found if links is None else links.unionByName(found)
+    compared = links = None
+    for hubs in (1, HUBS):
+        pairs = _hub_pairs(labelled, hubs)
+        pairs = saved(pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti"))
+        found = saved(_similar(pairs, _shingles_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), texts)))
         compared = pairs if compared is None else compared.unionByName(pairs)
-        components = connected_components(links)
-        labelled = members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        hubs = HUBS
+        links = found if links is None else links.unionByName(found)
+        labelled = _label(members, connected_components(links))
+    mixed = saved(_mixed_buckets(labelled))
+    shingles = _shingles_of(mixed, texts)
+    pairs = _possible_pairs(mixed, shingles).join(compared, ["a", "b"], "left_anti")
+    components = connected_components(links.unionByName(_similar(pairs, shingles)))
     keys = docs.select("doc_id", text_key(), F.col("text").isNull().alias("alone"))
     classes = keys.join(components, F.col("text_key") == F.col("node"), "left").select(
         "doc_id", "text_key", "alone", F.coalesce("component", "text_key").alias("class")

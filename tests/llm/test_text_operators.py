@@ -94,6 +94,32 @@ def test_near_duplicates_are_grouped_and_others_left_alone(spark):
     assert sorted(row["doc_id"] for row in kept.collect()) == [3, 6, 7, 8, 10, 11, 12, 14]
 
 
+def test_links_beside_the_hubs_of_a_crowded_bucket_are_found(spark, monkeypatch):
+    """Texts from one template share buckets without being copies; some of them have a copy of their own."""
+    monkeypatch.setattr(near_duplicates, "HUBS", 1)
+    template, rows = prose(5, 160), []
+    for i in range(40):
+        text = template[:130] + prose(100 + i, 30, f"t{i}x")
+        rows.append((2 * i, " ".join(text)))
+        if i % 4 == 0:
+            rows.append((2 * i + 1, " ".join([*text[:-6], *prose(200 + i, 6, "edit")])))
+
+    def shingles(text):
+        found = re.findall(r"[0-9a-z]+", text)
+        return {tuple(found[j : j + 5]) for j in range(len(found) - 4)}
+
+    sets = {doc_id: shingles(text) for doc_id, text in rows}
+    expected = {doc_id: doc_id for doc_id in sets}
+    for a in sorted(sets):
+        for b in sorted(sets):
+            if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                old, new = max(expected[a], expected[b]), min(expected[a], expected[b])
+                expected = {doc_id: new if label == old else label for doc_id, label in expected.items()}
+    assert 1 < len(set(expected.values())) < len(rows)
+    found = near_duplicates.find_near_duplicates(frame(spark, rows)).collect()
+    assert {row["doc_id"]: row["class_id"] for row in found} == expected
+
+
 def test_chained_copies_form_one_class(spark):
     text, rows = prose(4, 300), []
     for number in range(12):
