@@ -20,6 +20,8 @@ components is lost and no group is compared all with all.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,8 @@ SIMILARITY = 0.8
 BANDS = 24
 BAND_ROWS = 5
 HUBS = 4
+#: 64-bit words of a text's parity sketch.
+PARITY_WORDS = 16
 
 _COORDINATES = BANDS * BAND_ROWS
 #: Darts that fill all coordinates in one throw as a rule.
@@ -119,8 +123,20 @@ def _sign_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([part.column("node"), bands], names=["node", "bands"]).filter(with_words)
 
 
+def parity_sketch(owner: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
+    """A row of 64-bit words per text: bit i is set if an odd number of its hashes fall on i.
+
+    What two texts have in common cancels out, so their sketches differ in no
+    more bits than the texts differ in hashes.
+    """
+    sketch = np.zeros(texts * PARITY_WORDS, dtype=np.uint64)
+    word = owner * PARITY_WORDS + ((hashes >> 6) % PARITY_WORDS).astype(np.int64)
+    np.bitwise_xor.at(sketch, word, np.uint64(1) << (hashes & 63).astype(np.uint64))
+    return sketch.reshape(texts, PARITY_WORDS)
+
+
 def _list_shingles(wanted: KeyFilter) -> Callable:
-    """The weight units of the texts that may take part in a comparison, as 32-bit hashes."""
+    """The weight units of the texts that may take part in a comparison, as 32-bit hashes, and their parity sketch."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -128,9 +144,16 @@ def _list_shingles(wanted: KeyFilter) -> Callable:
             _, owner, shingles = _shingles(part.column("text"))
             owner, units = _weigh(owner, shingles)
             ends = np.searchsorted(owner, np.arange(len(part) + 1)).astype(np.int32)
-            units = pa.array((units >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            units = (units >> np.uint64(32)).astype(np.uint32)
+            parity = pa.array(parity_sketch(owner, units, len(part)).view(np.int64).reshape(-1))
+            rows = np.arange(0, (len(part) + 1) * PARITY_WORDS, PARITY_WORDS, dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
-                [part.column("node"), pa.ListArray.from_arrays(pa.array(ends), units)], names=["node", "shingles"]
+                [
+                    part.column("node"),
+                    pa.ListArray.from_arrays(pa.array(ends), pa.array(units.view(np.int32))),
+                    pa.ListArray.from_arrays(pa.array(rows), parity),
+                ],
+                names=["node", "shingles", "parity"],
             )
 
     return scan
@@ -173,22 +196,30 @@ def _possible_pairs(mixed: DataFrame, shingles: DataFrame) -> DataFrame:
     """All pairs of a bucket's members in different components that can be similar.
 
     Shingles that no other of these texts has cannot be shared. The rest of a
-    text bounds what it has in common with any other, which rules out nearly all
-    pairs that are not similar before they leave the join. Of two components at
-    least one is not the bucket's largest, so the largest never meets itself.
+    text bounds what it has in common with any other. The parity sketches bound
+    from below in how many shingles two texts differ. Together they rule out
+    nearly all pairs that are not similar before they leave the join. Of two
+    components at least one is not the bucket's largest, so the largest never
+    meets itself.
     """
     single = shingles.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
     single = single.agg(F.first("node").alias("node"), F.count("*").alias("found")).filter("found = 1")
     own = single.groupBy("node").agg(F.count("*").alias("own"))
-    lengths = shingles.select("node", F.size("shingles").alias("length")).join(own, "node", "left")
-    lengths = lengths.select("node", "length", (F.col("length") - F.coalesce("own", F.lit(0))).alias("shared"))
+    parity = [f"parity_{i}" for i in range(PARITY_WORDS)]
+    lengths = shingles.select(
+        "node", F.size("shingles").alias("length"), *[F.col("parity")[i].alias(name) for i, name in enumerate(parity)]
+    ).join(own, "node", "left")
+    lengths = lengths.select("node", "length", (F.col("length") - F.coalesce("own", F.lit(0))).alias("shared"), *parity)
     measured = saved(mixed.join(lengths, "node"))
     left, right = measured.filter("outside").alias("x"), measured.alias("y")
+    both = F.col("x.length") + F.col("y.length")
     common = F.least("x.shared", "y.shared")
+    differing = reduce(add, [F.bit_count(F.col(f"x.{name}").bitwiseXOR(F.col(f"y.{name}"))) for name in parity])
     possible = (
         (F.col("x.bucket") == F.col("y.bucket"))
         & (F.col("x.component") != F.col("y.component"))
-        & (common >= SIMILARITY * (F.col("x.length") + F.col("y.length") - common))
+        & (common >= SIMILARITY * (both - common))
+        & (both - differing >= SIMILARITY * (both + differing))
     )
     pairs = left.join(right, possible)
     return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
@@ -196,12 +227,13 @@ def _possible_pairs(mixed: DataFrame, shingles: DataFrame) -> DataFrame:
 
 def _shingles_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """The shingles of all nodes, and of a few others that the filter lets through."""
-    shingles = texts.mapInArrow(_list_shingles(KeyFilter(nodes, "node")), "node long, shingles array<int>")
-    return saved(shingles.groupBy("node").agg(F.first("shingles").alias("shingles")))
+    shingles = texts.mapInArrow(_list_shingles(KeyFilter(nodes, "node")), "node long, shingles array<int>, parity array<long>")
+    return saved(shingles.groupBy("node").agg(F.first("shingles").alias("shingles"), F.first("parity").alias("parity")))
 
 
 def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """The pairs whose shingles have a Jaccard similarity of at least SIMILARITY."""
+    shingles = shingles.select("node", "shingles")
     both = pairs.join(shingles.toDF("a", "left"), "a").join(shingles.toDF("b", "right"), "b")
     common = F.size(F.array_intersect("left", "right"))
     return both.filter(common >= SIMILARITY * (F.size("left") + F.size("right") - common)).select("a", "b")

@@ -78,6 +78,18 @@ def test_signature_agreement_estimates_weighted_similarity():
     assert abs(np.mean(agreement) - np.mean(exact)) < 0.03
 
 
+def test_parity_sketches_differ_in_no_more_bits_than_texts_in_hashes():
+    random = np.random.default_rng(5)
+    for changed in (0, 1, 30, 400):
+        shared = random.integers(0, 1 << 32, 500).astype(np.uint32)
+        edits = random.integers(0, 1 << 32, changed).astype(np.uint32)
+        owner = np.repeat([0, 1], [len(shared), len(shared) + changed])
+        sketch = near_duplicates.parity_sketch(owner, np.concatenate([shared, shared, edits]), 2)
+        differing = int(np.bitwise_count(sketch[0] ^ sketch[1]).sum())
+        assert differing <= changed
+        assert changed > 1 or differing == changed
+
+
 def test_near_duplicates_are_grouped_and_others_left_alone(spark):
     base, half = prose(2, 300), prose(3, 300)
     edited = [*base[:100], "changed", *base[101:]]
