@@ -4,8 +4,10 @@
     python -m claimgate run control_suite --tables /data/claims --show 20
     python -m claimgate run daily_mart --tables /data/claims --out /data/out/daily_mart
     python -m claimgate nightly --tables /data/claims --store /data/warehouse --date 2026-03-02
+    python -m claimgate nightly --tables /data/claims --store /data/warehouse --files /data/drops
 
-``nightly`` exits with status 1 when any batch of the date is blocked. Under
+``nightly`` exits with status 1 when any batch is blocked. With ``--files`` it
+loads the CSV drops of that folder and runs all of their dates in order. Under
 spark-submit the session takes the cluster's settings; outputs that jobs
 store go below ``spark.checkpoint.dir``.
 """
@@ -16,12 +18,14 @@ import argparse
 import datetime as dt
 import inspect
 import sys
+import uuid
 
 from pyspark.sql import SparkSession
 
 from claimgate import jobs
 from claimgate.plans.nightly import run_nightly
 from claimgate.plans.store import Store
+from claimgate.sources.received import load_received, read_drop_folder
 from claimgate.sources.tables import ClaimTables
 
 
@@ -45,7 +49,9 @@ def main(argv: list[str] | None = None) -> int:
     nightly = sub.add_parser("nightly", help="run the nightly gated batch for one date")
     nightly.add_argument("--tables", required=True)
     nightly.add_argument("--store", required=True, help="folder for RAW, evidence, state and mart")
-    nightly.add_argument("--date", required=True, type=dt.date.fromisoformat)
+    what = nightly.add_mutually_exclusive_group(required=True)
+    what.add_argument("--date", type=dt.date.fromisoformat)
+    what.add_argument("--files", help="folder of CSV drops: <feed>/claims_<dataset>_<yyyyMMdd>.csv below landing/")
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -63,7 +69,13 @@ def main(argv: list[str] | None = None) -> int:
         if not args.out and not args.show:
             df.write.format("noop").mode("overwrite").save()
         return 0
-    result = run_nightly(ClaimTables(spark, args.tables), Store(spark, args.store), args.date)
+    store = Store(spark, args.store)
+    if args.files:
+        received = store.path(f"received-{uuid.uuid4().hex[:12]}")
+        tables = load_received(spark, args.tables, read_drop_folder(spark, args.files), received)
+    else:
+        tables = ClaimTables(spark, args.tables)
+    result = run_nightly(tables, store, args.date)
     result.batches.show(truncate=False)
     return 1 if result.blocked else 0
 

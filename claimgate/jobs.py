@@ -34,7 +34,8 @@ from claimgate.plans.reset import reset_layers
 from claimgate.plans.store import Store
 from claimgate.sources import landing as L
 from claimgate.sources import raw as W
-from claimgate.sources.tables import ClaimTables, ensure_checkpoint_dir, scratch_dir
+from claimgate.sources.received import load_received
+from claimgate.sources.tables import ClaimTables, ensure_checkpoint_dir, read_table, scratch_dir
 from claimgate.streaming import ingest as I
 from claimgate.streaming.sink import CommittedSink
 
@@ -423,6 +424,23 @@ def nightly_gated_batch(spark: SparkSession, folder: str, batch_date: dt.date |
     return N.run_nightly(t, _store(spark, "nightly"), day, refresh_ts=DEFAULT_REFRESH_TS).batches
 
 
+def _received(spark: SparkSession, folder: str, store: Store) -> ClaimTables:
+    return load_received(spark, folder, read_table(spark, folder, "drop_files"), store.path("received"))
+
+
+def nightly_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the received CSV drop files and run the nightly job for all of their dates; one row per batch."""
+    store = _store(spark, "nightly-files")
+    return N.run_nightly(_received(spark, folder, store), store).batches
+
+
+def claim_state_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The curated claim state after the nightly job has worked through all received CSV drop files."""
+    store = _store(spark, "state-files")
+    state = N.replay_state(_received(spark, folder, store))
+    return spark.read.parquet(store.write_version("claim_state", state))
+
+
 def run_audit_write(spark: SparkSession, folder: str, batch_date: dt.date | None = None) -> DataFrame:
     t = _t(spark, folder)
     day = batch_date or _first_date(t)

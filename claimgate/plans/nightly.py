@@ -28,8 +28,6 @@ from claimgate.sources import landing, raw
 from claimgate.sources.tables import ClaimTables, ensure_checkpoint_dir
 
 BATCH_KEY = ["feed", "batch_date"]
-# Upper bound on feeds of one date read to the driver.
-MAX_FEEDS = 100_000
 AUDIT_SCHEMA = (
     "run_id string, dataset_name string, batch_date date, file_name string, start_ts timestamp_ntz, "
     "end_ts timestamp_ntz, status string, record_count bigint, created_at timestamp_ntz"
@@ -132,10 +130,13 @@ def current_audit(transitions: DataFrame) -> DataFrame:
     return best.select("r.*")
 
 
-def run_nightly(tables: ClaimTables, store: Store, batch_date: dt.date, *, refresh_ts: dt.datetime | None = None,
+def run_nightly(tables: ClaimTables, store: Store, batch_date: dt.date | None = None, *, refresh_ts: dt.datetime | None = None,
                 started: dt.datetime | None = None) -> NightlyRun:
     """Check, load, control, record and promote the batches of one date, for every feed.
 
+    Without a date, all landed dates are run in one pass. It leaves the state and
+    mart that one run per date, in ascending order, leaves.
+
     Steps, in order: find both drop files of each feed and check their
     headers; record each run as STARTED; type and store the RAW snapshot and
     events (rejecting untypable files); evaluate the register; append the
@@ -150,21 +151,17 @@ def run_nightly(tables: ClaimTables, store: Store, batch_date: dt.date, *, refre
     refresh_ts = refresh_ts or started
     token = uuid.uuid4().hex[:8]
     landed = tables.landed_files
-    day = F.lit(batch_date).cast("date")
-    # The date's batches are one row per feed: read once (size-checked) and kept as local frames,
-    # so the many small writes below do not recompute them.
-    feeds = [r["feed"] for r in landing.batches(landed).filter(F.col("batch_date") == day)
-             .select("feed").limit(MAX_FEEDS + 1).collect()]
-    if len(feeds) > MAX_FEEDS:
-        raise ValueError(f"more than {MAX_FEEDS} feeds landed on {batch_date}")
-    keys = spark.createDataFrame([(f, batch_date) for f in feeds], "feed string, batch_date date")
-    run_ids = spark.createDataFrame(
-        [(f, batch_date, f"{batch_date:%Y%m%d}_{started:%H%M%S}_{f}_{token}") for f in feeds],
-        "feed string, batch_date date, run_id string",
-    )
+    one_date = batch_date is not None
+    keys = landing.batches(landed)
+    if one_date:
+        keys = keys.filter(F.col("batch_date") == F.lit(batch_date).cast("date"))
+    # One row per batch, stored so that the many small writes below do not recompute them.
+    run_ids = run_ids_for(keys, started, token).checkpoint(eager=True)
+    keys = run_ids.select(*BATCH_KEY)
 
     # 1. Both files present, headers checked, before anything is loaded.
-    files = landing.batch_files(landed, [batch_date]).join(keys.select("feed"), "feed", "left_semi")
+    dates = [batch_date] if one_date else replay_dates(tables)
+    files = landing.batch_files(landed, dates).join(keys, BATCH_KEY, "left_semi")
     headers = landing.header_check(landed).select("file_name", "passed", "missing")
     checked = files.join(headers, "file_name", "left")
     problems = precheck_failures(checked)
@@ -174,10 +171,14 @@ def run_nightly(tables: ClaimTables, store: Store, batch_date: dt.date, *, refre
     try:
         # 3. Load RAW for the files of batches that passed the prechecks.
         loadable = checked.join(problems.select(*BATCH_KEY), BATCH_KEY, "left_anti")
-        # At most two names per feed: read once, then pushed into the RAW scans as an IN filter.
-        names = [r["file_name"] for r in loadable.select("file_name").collect()]
-        snap_rows = tables.snapshot_rows.filter(F.col("src_filename").isin(names))
-        evt_rows = tables.event_rows.filter(F.col("src_filename").isin(names))
+        names = loadable.select(F.col("file_name").alias("src_filename"))
+        snap_rows, evt_rows = tables.snapshot_rows, tables.event_rows
+        if one_date:
+            # At most two names per feed: read once, then pushed into the RAW scans as an IN filter.
+            wanted = F.col("src_filename").isin([r["src_filename"] for r in names.collect()])
+            snap_rows, evt_rows = snap_rows.filter(wanted), evt_rows.filter(wanted)
+        else:
+            snap_rows, evt_rows = [rows.join(names, "src_filename", "left_semi") for rows in (snap_rows, evt_rows)]
         def keep(rejected: DataFrame) -> DataFrame:
             store.append("rejected_files", rejected.withColumn("run_token", F.lit(token)))
             return store.read("rejected_files").filter(F.col("run_token") == token)
@@ -188,7 +189,7 @@ def run_nightly(tables: ClaimTables, store: Store, batch_date: dt.date, *, refre
 
         # 4. Controls for the date's batches, decided once on stored values.
         entries = R.load_register(tables.register)
-        date_files = [r["file_name"] for r in files.select("file_name").collect()]
+        date_files = [r["file_name"] for r in files.select("file_name").collect()] if one_date else None
         inputs = BatchInputs.build(with_started_runs(tables, run_ids, started), keys, batch_date, date_files)
         suite = evaluate_suite(inputs, entries)
         decided = passed_batches(suite, keys, files).checkpoint(eager=True)
@@ -209,11 +210,15 @@ def run_nightly(tables: ClaimTables, store: Store, batch_date: dt.date, *, refre
         state_path = mart_path = None
         if latest.limit(1).count() > 0:
             state = store.current("claim_state", tables.claim_state)
-            new_state = P.snapshot_upsert(state, P.merge_source(latest))
-            state_path = store.write_version("claim_state", new_state)
-            new_state = store.current("claim_state")
             mart = store.current("claims_mart", tables.claims_mart)
-            mart_path = store.write_version("claims_mart", P.mart_upsert(mart, P.daily_mart(new_state, refresh_ts)))
+            if one_date:
+                state_path = store.write_version("claim_state", P.snapshot_upsert(state, P.merge_source(latest)))
+                new_mart = P.mart_upsert(mart, P.daily_mart(store.current("claim_state"), refresh_ts))
+            else:
+                before = ClaimTables(spark, tables.folder, tables._cache | {"claim_state": state, "claims_mart": mart})
+                state_path = store.write_version("claim_state", replay_state(before, decided))
+                new_mart = replay_mart(before, refresh_ts, decided)
+            mart_path = store.write_version("claims_mart", new_mart)
         # 7. Promotion history for passed batches only.
         promo = run_ids.join(ok, BATCH_KEY, "left_semi").select(
             "run_id", F.lit(D.PROMOTED_DATASET).alias("dataset_name"),
