@@ -249,8 +249,10 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     docs needs doc_id and text. Words are runs of ASCII letters and digits and
     non-ASCII characters, with A-Z in lower case; a text of fewer than five words
     is one shingle. Equal texts always share a class, also without any words. A
-    null text is alone. Returns one row per document row: doc_id, text_key and
-    class_id, the least doc_id of the class.
+    null text is alone. Returns one row per document row: doc_id, text_key,
+    class_id (the least doc_id of the class) and class_key. Classes share a
+    class_id if they share that doc_id or have none; class_key always tells them
+    apart, and is null for a null text.
     """
     rows = docs.select("doc_id", text_key(), "text")
     texts = rows.filter(F.col("text").isNotNull()).select(F.col("text_key").alias("node"), "text")
@@ -274,7 +276,10 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     )
     least = classes.filter(~F.col("alone")).groupBy("class").agg(F.min("doc_id").alias("class_id"))
     return classes.join(least, "class", "left").select(
-        "doc_id", "text_key", F.when(F.col("alone"), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id")
+        "doc_id",
+        "text_key",
+        F.when(F.col("alone"), F.col("doc_id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.when(~F.col("alone"), F.col("class")).alias("class_key"),
     )
 
 
@@ -282,9 +287,15 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """One document of each class, the one with the least doc_id, with all its columns.
 
     Rows that share that doc_id are told apart by their text. Rows equal in both
-    are one document, and stay together.
+    are one document, and stay together. A class without any doc_id keeps one
+    row. Null texts all stay.
     """
-    classes = find_near_duplicates(docs)
-    kept = classes.groupBy("class_id").agg(F.min_by("text_key", F.struct(F.col("doc_id"), F.col("text_key"))).alias("kept_key"))
-    same = docs["doc_id"].eqNullSafe(kept["class_id"]) & (F.xxhash64(docs["text"]) == kept["kept_key"])
-    return docs.join(kept, same, "left_semi")
+    classes = find_near_duplicates(docs).filter(F.col("class_key").isNotNull())
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
+    kept = classes.groupBy("class_key").agg(first)
+    kept = saved(kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key")))
+    same = (F.col("doc_id") == F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_key"))
+    named = docs.filter(F.col("text").isNotNull()).join(kept, same, "left_semi")
+    unnamed = docs.filter(F.col("doc_id").isNull() & F.col("text").isNotNull()).dropDuplicates(["text"])
+    unnamed = unnamed.join(kept.filter(F.col("kept_id").isNull()), F.xxhash64("text") == F.col("kept_key"), "left_semi")
+    return named.unionByName(unnamed).unionByName(docs.filter(F.col("text").isNull()))

@@ -33,8 +33,8 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """The class of near-duplicates that each document belongs to, named by its least doc_id."""
-    return find_near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "class_id")
+    """The class of near-duplicates that each document belongs to: its least doc_id, and the key that is its alone."""
+    return find_near_duplicates(read_table(spark, folder, "documents")).select("doc_id", "class_id", "class_key")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

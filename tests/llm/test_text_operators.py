@@ -106,6 +106,16 @@ def test_near_duplicates_are_grouped_and_others_left_alone(spark):
     assert sorted(row["doc_id"] for row in kept.collect()) == [3, 6, 7, 8, 10, 11, 12, 14]
 
 
+def test_classes_stay_apart_under_missing_and_repeated_ids(spark):
+    one, two, three, four, five = (" ".join(prose(seed, 100)) for seed in range(70, 75))
+    rows = [(None, one), (None, two), (None, two), (None, three), (9, three), (1, four), (1, five), (2, four), (3, five), (None, None), (1, None)]
+    found = near_duplicates.find_near_duplicates(frame(spark, rows)).filter("class_key is not null")
+    assert found.select("class_key").distinct().count() == 5
+    kept = near_duplicates.drop_near_duplicates(frame(spark, rows)).select("doc_id", "text").collect()
+    expected = [(None, one), (None, two), (9, three), (1, four), (1, five), (None, None), (1, None)]
+    assert sorted(map(tuple, kept), key=str) == sorted(expected, key=str)
+
+
 def test_links_beside_the_hubs_of_a_crowded_bucket_are_found(spark, monkeypatch):
     """Texts from one template share buckets without being copies; some of them have a copy of their own."""
     monkeypatch.setattr(near_duplicates, "HUBS", 1)
