@@ -1,8 +1,10 @@
 """Removal of repeated passages by sliding sentence spans.
 
 From every sentence start, the span of consecutive sentences that reaches 20
-words is hashed. Spans are grouped over the whole corpus; the first occurrence
-of a span stays, and the sentences that any later occurrence covers are removed.
+words is hashed, and so is the shortest such span before every sentence end, so
+that the last sentences of a passage are covered like its first. Spans are
+grouped over the whole corpus; the first occurrence of a span stays, and the
+sentences that any later occurrence covers are removed.
 
 A sentence ends at a full stop, question or exclamation mark, or at a line end.
 Where none comes for 12 words (lists, tables, poorly punctuated prose), a word
@@ -59,11 +61,15 @@ def _spans(texts: pa.Array) -> tuple[np.ndarray, ...]:
         return (np.zeros(0, np.int64),) * 3 + (np.zeros(0, np.uint64),)
     closing = np.flatnonzero(_sentence_ends(data, words, starts, ends))
     opening = np.append(0, closing[:-1] + 1)
-    # The span from each opening word ends with the first sentence that reaches SPAN_WORDS.
-    until = np.searchsorted(closing, opening + SPAN_WORDS - 1)
+    sentence = np.arange(len(closing))
+    # The span from each sentence ends with the first one that reaches SPAN_WORDS.
+    last = np.searchsorted(closing, opening + SPAN_WORDS - 1)
+    # The span up to each sentence starts with the latest one that leaves SPAN_WORDS.
+    first = np.searchsorted(opening, closing - SPAN_WORDS + 1, side="right") - 1
+    first[(first >= 0) & (last[first] == sentence)] = -1
+    opening = np.concatenate([opening[last < len(closing)], opening[first[first >= 0]]])
+    until = np.concatenate([closing[last[last < len(closing)]], closing[first >= 0]])
     owner = words.owners()
-    inside = until < len(closing)
-    opening, until = opening[inside], closing[until[inside]]
     inside = owner[opening] == owner[until]
     opening, until = opening[inside], until[inside]
     return owner[opening], starts[opening], ends[until], words.hash_between(opening, until + 1)
@@ -141,8 +147,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """doc_id, text without repeated passages, and chars_dropped, for every document row.
 
-    Of equal documents, the one with the least doc_id keeps its text and the
-    others become empty. Rows that share a doc_id count as one document: a span
+    Of equal documents of 20 words or more, the one with the least doc_id keeps
+    its text and the others become empty. Rows that share a doc_id count as one document: a span
     that starts at the same place in several of them stays in all. Null and short
     texts stay as they are.
     """

@@ -206,6 +206,19 @@ def test_a_repeated_passage_stays_only_where_it_comes_first(spark):
     assert [found[n]["text"] for n in range(10, 15)] == [text for _, text in rows[6:]]
 
 
+def test_copies_become_empty_whatever_their_last_sentence(spark):
+    rows = []
+    for last in range(1, 21):
+        lengths = [10, 10, 10, last]
+        text = " ".join(" ".join(f"s{last}x{part}x{n}" for n in range(length)) + "." for part, length in enumerate(lengths))
+        rows += [(last, text), (100 + last, text), (200 + last, f"{' '.join(prose(300 + last, 40))}. {text} Own end {last}.")]
+    found = {row["doc_id"]: row["text"] for row in drop_repeated_passages(frame(spark, rows)).collect()}
+    texts = dict(rows)
+    for last in range(1, 21):
+        assert (found[last], found[100 + last]) == (texts[last], "")
+        assert f"s{last}x" not in found[200 + last] and found[200 + last].endswith(f"Own end {last}.")
+
+
 # ------------------------------------------------------------------ language model
 
 
