@@ -78,6 +78,17 @@ def test_lines_are_dropped_by_their_share_of_a_source(spark):
     assert (found[300], found[301], found[302]) == (("Menu\nMenu", 0), (None, 0), ("", 0))
 
 
+def test_lines_on_a_few_percent_of_a_large_source_are_dropped(spark):
+    rows = [(n, f"own line {n}" + ("\nShare this page" if n % 40 == 0 else "") + ("\nYes." if n < 4 else ""), None, "big") for n in range(2000)]
+    found = {row["doc_id"]: row["text"] for row in drop_boilerplate_lines(spark.createDataFrame(rows, DOCS), "source").collect()}
+    assert found[40] == "own line 40" and found[1] == "own line 1\nYes."
+
+
+def test_long_licenses_are_known(spark):
+    names = {row["license"] for row in licenses.known_licenses(spark).collect() if len(row["text"]) > 5000}
+    assert names >= {"Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"}
+
+
 def test_licenses_are_found_by_their_whole_text(spark):
     folder = Path(licenses.__file__).parent / "license_texts"
     mit = (folder / "MIT.txt").read_text()
