@@ -99,18 +99,18 @@ def _score(names: list[str], weights: np.ndarray) -> Callable:
 def identify_language(docs: DataFrame, training: DataFrame) -> DataFrame:
     """docs' columns but text, with lang_pred and score.
 
-    training has text and lang, and is used up to TRAINING_TEXTS texts per
-    language, picked by hash; null texts and languages are left out. Columns of
+    training has text and lang, and is used up to TRAINING_TEXTS different texts
+    per language, picked by hash; null texts and languages are left out. Columns of
     docs other than text take no part in the prediction. A text without any
     letter, or null, is `und` with score 0, and so is every text if nothing was
     learned. Any name is allowed for docs' other columns but lang_pred and score.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    labelled = training.filter("text is not null and lang is not null").select("lang", "text", F.xxhash64("text").alias("place"))
+    order = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
+    picked = labelled.select("lang", "place").distinct().withColumn("number", order).filter(F.col("number") <= TRAINING_TEXTS)
     sample = (
-        training.filter("text is not null and lang is not null")
-        .select("lang", "text")
-        .withColumn("place", F.row_number().over(order))
-        .filter(F.col("place") <= TRAINING_TEXTS)
+        labelled.join(F.broadcast(picked.drop("number")), ["lang", "place"], "left_semi")
+        .dropDuplicates(["lang", "place"])
         .orderBy("lang", "place")
         .select("lang", "text")
         .toArrow()

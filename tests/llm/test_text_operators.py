@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from claimgate.llm import mixing, near_duplicates, words
+from claimgate.llm import language, mixing, near_duplicates, words
 from claimgate.llm.contamination import drop_contaminated, find_contamination, is_contaminated
 from claimgate.llm.language import identify_language
 from claimgate.llm.main_text import extract_main_text, extract_pages
@@ -265,6 +265,15 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert [tuple(row) for row in nothing] == [("und", 0.0)]
 
 
+def test_copies_of_one_text_do_not_fill_the_training_sample(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_TEXTS", 3)
+    seen = []
+    monkeypatch.setattr(language, "fit", lambda texts, names: seen.extend(zip(names, texts.to_pylist())) or ([], None))
+    texts = ["one", "two", "three"]
+    identify_language(frame(spark, []), frame(spark, [(n, text, "xx") for n in range(5) for text in texts]))
+    assert sorted(seen) == sorted(("xx", text) for text in texts)
+
+
 # ------------------------------------------------------------------ web pages
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a = "</p>";</script></head><body>
