@@ -5,12 +5,15 @@ Pieces with the same path play the same part on the page. For each path, the
 amount of text and of punctuation is summed; navigation has many short pieces
 without punctuation, an article has long sentences. The ratios are smoothed
 along the page and fused, and paths above the page's threshold hold the content.
-Short paragraphs of an article are kept, because their path is.
+Short paragraphs of an article are kept, because their path is. Text in <article>
+or <main> tags scores higher if they hold most of the page's text, and lower if
+they hold little of it, as those of teasers do.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from itertools import pairwise
@@ -69,20 +72,22 @@ def _is_furniture(name: str, labels: str, in_article: bool) -> bool:
 class _Element:
     """An open tag: its name, its path from the root, and whether it is page furniture."""
 
-    __slots__ = ("name", "path", "outside", "in_article")
+    __slots__ = ("name", "path", "outside", "article")
 
     def __init__(self, name: str, attributes: str, parent: _Element | None):
         labels = " ".join(match.strip("\"'").lower() for match in _LABEL.findall(attributes)) if "=" in attributes else ""
         self.name = name
-        self.in_article = name in ("article", "main") or bool(parent and parent.in_article)
+        in_article = name in ("article", "main") or bool(parent and parent.article)
         self.outside = (
             bool(parent and parent.outside)
             or name in OUTSIDE
-            or (name not in ("html", "body", "article", "main") and _is_furniture(name, labels, self.in_article))
+            or (name not in ("html", "body", "article", "main") and _is_furniture(name, labels, in_article))
             or bool(_HIDDEN.search(attributes))
         )
         step = name if name in ("html", "body") or not labels else f"{name}.{re.sub(r'[0-9]+', '', labels)}"
         self.path = f"{parent.path}/{step}" if parent else step
+        #: The innermost <article> or <main> around the text, if any; articles side by side count as one.
+        self.article = f"{parent.path}/{name}" if name in ("article", "main") else parent.article if parent else ""
 
 
 def _blocks(html: str) -> list[tuple[_Element, str, int]]:
@@ -144,9 +149,11 @@ def _blocks(html: str) -> list[tuple[_Element, str, int]]:
 
 
 def _path_scores(blocks: list[tuple[_Element, str, int]]) -> dict[str, float]:
-    """Text and punctuation per piece of each path, smoothed with the paths next to it and fused."""
+    """Text and punctuation per piece of each path, smoothed with the paths next to it, fused, and weighted by article tags."""
     order: dict[str, int] = {}
     sums: list[list[float]] = []
+    articles: dict[str, str] = {}
+    marked: Counter[str] = Counter()
     for element, text, linked in blocks:
         row = order.setdefault(element.path, len(order))
         if row == len(sums):
@@ -154,6 +161,8 @@ def _path_scores(blocks: list[tuple[_Element, str, int]]) -> dict[str, float]:
         sums[row][0] += len(text) - linked
         sums[row][1] += len(_MARKS.findall(text)) if linked < len(text) else 0
         sums[row][2] += 1
+        articles[element.path] = element.article
+        marked[element.article] += len(text) - linked
     length = [chars / pieces for chars, _, pieces in sums]
     marks = [count / pieces for _, count, pieces in sums]
 
@@ -161,33 +170,32 @@ def _path_scores(blocks: list[tuple[_Element, str, int]]) -> dict[str, float]:
         around = [values[0], *values, values[-1]]
         return [(a + 2 * b + c) / 4 for (a, b), (_, c) in pairwise(pairwise(around))]
 
-    return dict(zip(order, (a * (1 + b) for a, b in zip(smooth(length), smooth(marks)))))
+    total = max(1, marked.total())
+    weights = [2 * marked[article] / total if article else 1 for article in articles.values()]
+    return dict(zip(order, (a * (1 + b) * weight for a, b, weight in zip(smooth(length), smooth(marks), weights))))
 
 
 def extract_main_text(html: str | None) -> str:
     """The article on a page: its blocks in page order, one per line.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
-    comments are left out. Where the page marks its article, or the best path's
-    container holds further blocks, all blocks of that container count, headings
-    and lists too. A null page, or one without text, gives an empty text.
+    comments are left out. All blocks of the best path's container count,
+    headings and lists too; the container is the <article> or <main> around the
+    path, if there is one. A null page, or one without text, gives an empty text.
     """
     blocks = [block for block in _blocks(html or "") if not block[0].outside]
     if not blocks:
         return ""
-    marked = [block for block in blocks if block[0].in_article]
-    blocks = marked or blocks
     scores = _path_scores(blocks)
-    best = max(scores, key=scores.get)
+    best = max((element for element, _, _ in blocks), key=lambda element: scores[element.path])
     threshold = sum(scores.values()) / len(scores) / 2
-    container = best.rpartition("/")[0]
-    kept = [
-        text
-        for element, text, linked in blocks
-        if marked
-        or linked < 0.8 * len(text)
-        and (scores[element.path] >= threshold or f"{element.path}/".startswith(f"{container}/"))
-    ]
+    container = best.path.rpartition("/")[0]
+    kept = []
+    for element, text, linked in blocks:
+        if best.article and element.article == best.article:
+            kept.append(text)
+        elif linked < 0.8 * len(text) and (scores[element.path] >= threshold or f"{element.path}/".startswith(f"{container}/")):
+            kept.append(text)
     return "\n".join(kept)
 
 

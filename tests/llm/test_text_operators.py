@@ -290,6 +290,20 @@ def test_main_text_leaves_out_page_furniture(opening, closing):
     assert extract_main_text(PAGE.format(open=opening, close=closing)) == ARTICLE
 
 
+def test_a_story_beside_teasers_in_article_tags_is_found():
+    story = [f"On day {n} the council met, and after a long debate, it agreed to repair the old bridge." for n in range(6)]
+    teaser = '<article class="card"><h3><a href="/x">Headline</a></h3><p>A short teaser, to read.</p></article>'
+    paragraphs = "".join(f"<p>{text}</p>" for text in story)
+    for opening, closing in (("<body>", "</body>"), ("<body><main>", "</main></body>")):
+        page = f'{opening}<div class="story"><h1>The bridge</h1>{paragraphs}</div><div class="more">{teaser * 4}</div>{closing}'
+        assert extract_main_text(page) == "\n".join(["The bridge", *story])
+
+
+def test_all_posts_of_a_page_are_kept():
+    posts = [f"<article class='post tag-{tag}'><h2>Post {tag}</h2><p>{'Some words, and more. ' * size}</p><p>Short.</p></article>" for tag, size in zip("abc", (30, 10, 3))]
+    assert extract_main_text(f"<body>{''.join(posts)}</body>").count("Short.") == 3
+
+
 def test_odd_pages_have_defined_texts(spark):
     pages = [(1, None, None), (2, "u", ""), (3, "u", "<p>Only this"), (4, "u", "no tags at all &lt;"), (5, "u", "<nav>menu</nav>")]
     rows = extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
