@@ -2,10 +2,10 @@
 
 The counts of words and word pairs are quantised to powers of two. An n-gram of
 level q enters the filter q times, as (n-gram, 1) to (n-gram, q); its level is
-read back by probing 1, 2, ... until a probe fails. The filter has a fixed size
-and goes to every task. N-grams below a count that is worked out from the whole
-corpus's histogram stay outside, so that the filter never fills up; they are
-left to the smoothing.
+read back by probing 1, 2, ... until a probe fails. The filter is sized by the
+corpus's histogram to hold every n-gram, and goes to every task. Where it would
+outgrow a broadcast, it holds the frequent n-grams, and tokens that need others
+are looked up by a join.
 
 A word's probability mixes its share after the word before it with its share
 among all words. Beside the model's score, the exact unigram baseline is
@@ -24,18 +24,18 @@ from pyspark.sql import functions as F
 from claimgate.llm.tables import saved, slices, text_key
 from claimgate.llm.words import SPACED, hash_words, join_hashes, mix
 
-FILTER_BITS_LOG2 = 28
+#: Most bits of the filter that goes to the tasks (256 MB).
+MAX_FILTER_BITS = 1 << 31
 PROBES = 4
 #: Filter bits for each entry; one probe sequence in about 200 then finds an n-gram that was never added.
 BITS_PER_ENTRY = 12
-#: Rarer pairs are not worth keeping, in a corpus of any size.
-MIN_PAIR_COUNT = 2
 PAIR_SHARE = 0.3
 #: Most words whose exact count is sent to the tasks.
 FREQUENT_WORDS = 1 << 20
 
 _END = np.uint64(0x5851F42D4C957F2D)
-_SEGMENT_LOG2 = 19
+#: Parts of the filter, by the first bits of the n-gram's hash.
+_SEGMENTS_LOG2 = 12
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -58,9 +58,9 @@ def _count(take_pairs: bool) -> Callable:
     return scan
 
 
-def count_grams(texts: DataFrame, pairs: bool) -> DataFrame:
-    """How often each word, or pair of words, occurs in texts: gram (a hash) and n."""
-    return texts.select("text").mapInArrow(_count(pairs), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+def count_words(texts: DataFrame) -> DataFrame:
+    """How often each word occurs in texts: gram (a hash) and n."""
+    return texts.select("text").mapInArrow(_count(False), "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
 def _level():
@@ -73,78 +73,142 @@ def _count_of_level(level: np.ndarray) -> np.ndarray:
     return np.where(level > 1, 1.44 * 2.0 ** (level - 1.0), level)
 
 
-def _places(grams: np.ndarray, level: int) -> Iterator[np.ndarray]:
-    """The filter bits of an n-gram at a level; all lie in the segment of the n-gram."""
-    segment = grams >> np.uint64(64 - FILTER_BITS_LOG2 + _SEGMENT_LOG2) << np.uint64(_SEGMENT_LOG2)
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of a level and all n-grams of a batch that have it, 8 bytes each."""
+    for batch in batches:
+        grams, levels = batch.column("gram").to_numpy(), batch.column("level").to_numpy()
+        found = np.unique(levels)
+        packed = [grams[levels == level].tobytes() for level in found]
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(packed, pa.binary())], names=["level", "grams"])
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for level, grams in zip(batch.column("level").to_pylist(), batch.column("grams").to_pylist()):
+            grams = np.frombuffer(grams, dtype=np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(grams), pa.array(np.full(len(grams), level, dtype=np.int32))], names=["gram", "level"]
+            )
+
+
+def _level_grams(training: DataFrame, words: DataFrame) -> DataFrame:
+    """The level of every word and pair, packed; a segment's n-grams lie in one partition."""
+    counted = training.select("text").mapInArrow(_count(True), "gram long, n long").unionByName(words)
+    counted = counted.withColumn("segment", F.shiftrightunsigned("gram", 64 - _SEGMENTS_LOG2)).repartition("segment")
+    grams = counted.groupBy("segment", "gram").agg(F.sum("n").alias("n")).select("gram", _level().alias("level"))
+    return saved(grams.mapInArrow(_pack, "level int, grams binary"))
+
+
+def _places(grams: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
+    """The filter bits of an n-gram at a level; all lie in the n-gram's segment of `size` bits."""
+    start = (grams >> np.uint64(64 - _SEGMENTS_LOG2)) * np.uint64(size)
     value = mix(grams + np.uint64(level * 0x9E3779B97F4A7C15 % (1 << 64)))
+    low, step = value & np.uint64(0xFFFFFFFF), value >> np.uint64(32) | np.uint64(1)
     for probe in range(PROBES):
-        yield segment | ((value >> np.uint64(16 * probe)) * np.uint64(40503) & np.uint64((1 << _SEGMENT_LOG2) - 1))
+        yield start + ((low + np.uint64(probe) * step & np.uint64(0xFFFFFFFF)) * np.uint64(size) >> np.uint64(32))
 
 
-def _fill_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set the bits of all n-grams of a partition; each segment is filled in one partition."""
-    size = 1 << _SEGMENT_LOG2
-    segments: dict[int, np.ndarray] = {}
-    for batch in batches:
-        grams, levels = batch.column("gram").to_numpy().view(np.uint64), batch.column("level").to_numpy()
-        for level in range(1, int(levels.max(initial=0)) + 1):
-            for place in _places(grams[levels >= level], level):
-                number = place >> np.uint64(_SEGMENT_LOG2)
-                order = np.argsort(number, kind="stable")
-                for part in np.split(place[order], np.flatnonzero(np.diff(number[order])) + 1):
-                    if len(part):
-                        bits = segments.setdefault(int(part[0]) >> _SEGMENT_LOG2, np.zeros(size, dtype=bool))
-                        bits[part & np.uint64(size - 1)] = True
-    numbers = list(segments)
-    packed = [np.packbits(segments[number], bitorder="little").tobytes() for number in numbers]
-    yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(packed, pa.binary())], names=["segment", "bits"])
+def _fill(size: int) -> Callable:
+    """Set the bits of all n-grams of a partition, and return the segments that have any."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits = np.zeros((size << _SEGMENTS_LOG2) // 8, dtype=np.uint8)
+        touched = np.zeros(1 << _SEGMENTS_LOG2, dtype=bool)
+        for batch in batches:
+            for most, grams in zip(batch.column("level").to_pylist(), batch.column("grams").to_pylist()):
+                grams = np.frombuffer(grams, dtype=np.uint64)
+                touched[grams >> np.uint64(64 - _SEGMENTS_LOG2)] = True
+                for level in range(1, most + 1):
+                    for place in _places(grams, level, size):
+                        bit = np.uint8(1) << (place & np.uint64(7)).astype(np.uint8)
+                        np.bitwise_or.at(bits, (place >> np.uint64(3)).astype(np.int64), bit)
+        numbers = np.flatnonzero(touched)
+        for at in range(0, len(numbers), 64):
+            part = numbers[at : at + 64]
+            packed = [bits[number * size // 8 : (number + 1) * size // 8].tobytes() for number in part]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(packed, pa.binary())], names=["segment", "bits"])
+
+    return scan
 
 
 class FrequencyFilter:
     """The filter's bits, and what is needed to turn levels into probabilities."""
 
-    def __init__(self, words: DataFrame, pairs: DataFrame):
-        grams = words.unionByName(pairs).select("gram", _level().alias("level"))
-        levels = {row["level"]: row["count"] for row in grams.groupBy("level").count().collect()}
-        room, self.least = (1 << FILTER_BITS_LOG2) // BITS_PER_ENTRY, 1
-        while sum(level * count for level, count in levels.items() if level >= self.least) > room:
+    def __init__(self, words: DataFrame, grams: DataFrame):
+        levels = grams.groupBy("level").agg(F.sum(F.length("grams") / 8).alias("count")).collect()
+        levels = {row["level"]: int(row["count"]) for row in levels}
+        #: The least level that the filter holds; 1 if it holds all n-grams.
+        self.least = 1
+        while BITS_PER_ENTRY * self._entries(levels) > MAX_FILTER_BITS:
             self.least += 1
-        segment = F.shiftrightunsigned("gram", 64 - FILTER_BITS_LOG2 + _SEGMENT_LOG2)
-        rows = (
-            grams.filter(F.col("level") >= self.least)
-            .repartition(segment)
-            .mapInArrow(_fill_segments, "segment long, bits binary")
-            .collect()
-        )
-        self.bits = np.zeros((1 << FILTER_BITS_LOG2) // 8, dtype=np.uint8)
+        #: Bits of a segment, in whole bytes; the last summand is for small corpora, whose segments fill unevenly.
+        self.size = (BITS_PER_ENTRY * self._entries(levels) >> _SEGMENTS_LOG2) // 8 * 8 + 1024
+        rows = grams.filter(F.col("level") >= self.least).mapInArrow(_fill(self.size), "segment long, bits binary").collect()
+        self.bits = np.zeros((self.size << _SEGMENTS_LOG2) // 8, dtype=np.uint8)
         for row in rows:
-            at = row["segment"] << (_SEGMENT_LOG2 - 3)
-            self.bits[at : at + (1 << _SEGMENT_LOG2 - 3)] = np.frombuffer(row["bits"], dtype=np.uint8)
+            at = row["segment"] * self.size // 8
+            self.bits[at : at + self.size // 8] |= np.frombuffer(row["bits"], dtype=np.uint8)
         by_level = words.groupBy(_level().alias("level")).count().collect()
-        kept = sum(row["count"] * float(_count_of_level(np.array(row["level"]))) for row in by_level if row["level"] >= self.least)
-        self.total = kept + sum(row["count"] for row in by_level) + 1
+        self.total = sum(row["count"] * (float(_count_of_level(np.array(row["level"]))) + 1) for row in by_level) + 1
+
+    def _entries(self, levels: dict[int, int]) -> int:
+        return sum(level * count for level, count in levels.items() if level >= self.least)
 
-    def counts(self, grams: np.ndarray) -> np.ndarray:
-        """Approximate counts, by probing level after level until one is missing."""
+    def levels(self, grams: np.ndarray) -> np.ndarray:
+        """Quantised counts, or 0 for n-grams that the filter does not hold, by probing level after level until one is missing."""
         level = np.zeros(len(grams), dtype=np.int64)
         active = np.arange(len(grams))
         while len(active):
             found = np.ones(len(active), dtype=bool)
-            for place in _places(grams[active], int(level[active[0]]) + 1):
+            for place in _places(grams[active], int(level[active[0]]) + 1, self.size):
                 found &= (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
             active = active[found]
             level[active] += 1
-        return _count_of_level(np.where(level >= self.least, level, 0))
+        return np.where(level >= self.least, level, 0)
+
+    def log_probabilities(self, tokens: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, pa.StructArray, np.ndarray]:
+        """log10 of each token's smoothed probability after the token before it.
 
-    def log_probabilities(self, tokens: np.ndarray, pairs: np.ndarray) -> np.ndarray:
-        """log10 of each token's smoothed probability after the token before it."""
+        Tokens whose pair may be among those outside the filter get 0, and are
+        returned with what is known of them, and their places.
+        """
         distinct, at = np.unique(tokens, return_inverse=True)
-        count = self.counts(distinct)[at]
-        before = np.append(self.counts(np.array([_END]))[0], count[:-1])
+        word = self.levels(distinct)[at]
+        before = np.append(self.levels(np.array([_END])), word[:-1])
         distinct, at = np.unique(pairs, return_inverse=True)
-        together = self.counts(distinct)[at]
-        after = np.minimum(1.0, together / np.maximum(before, 1))
-        return np.log10(PAIR_SHARE * after + (1 - PAIR_SHARE) * (count + 1) / self.total)
+        pair = self.levels(distinct)[at]
+        count = _count_of_level(word)
+        after = np.minimum(1.0, _count_of_level(pair) / np.maximum(_count_of_level(before), 1))
+        score = np.log10(PAIR_SHARE * after + (1 - PAIR_SHARE) * (count + 1) / self.total)
+        unsettled = np.flatnonzero(pair == 0) if self.least > 1 else np.zeros(0, dtype=np.int64)
+        score[unsettled] = 0
+        earlier = np.append(_END, tokens[:-1])
+        columns = {"pair": pairs.view(np.int64), "word": tokens.view(np.int64), "before": earlier.view(np.int64)}
+        columns |= {"word_level": word.astype(np.int32), "before_level": before.astype(np.int32)}
+        return score, pa.StructArray.from_arrays([pa.array(x[unsettled]) for x in columns.values()], names=list(columns)), unsettled
+
+
+_UNSETTLED = "array<struct<pair: long, word: long, before: long, word_level: int, before_level: int>>"
+
+
+def _settle(scored: DataFrame, grams: DataFrame, model: FrequencyFilter) -> DataFrame:
+    """Sum, for each text, the scores of the tokens that need n-grams outside the filter."""
+    rare = grams.filter(F.col("level") < model.least).mapInArrow(_unpack, "gram long, level int")
+    tokens = scored.select("doc_id", "text_key", F.inline("unsettled")).join(rare.toDF("pair", "pair_level"), "pair", "left")
+    for name in ("word", "before"):
+        # A frequent word's level is known. Its rows look for their pair instead, which is no word, and so spread out.
+        key = F.when(F.col(f"{name}_level") > 0, F.col("pair")).otherwise(F.col(name))
+        tokens = tokens.withColumn("key", key).join(rare.toDF("key", "found"), "key", "left")
+        level = F.when(F.col(f"{name}_level") > 0, F.col(f"{name}_level")).otherwise(F.coalesce("found", F.lit(0)))
+        tokens = tokens.withColumn(f"{name}_level", level).drop("key", "found")
+
+    def count(name: str):
+        level = F.coalesce(f"{name}_level", F.lit(0))
+        return F.when(level > 1, 1.44 * F.pow(F.lit(2.0), level - 1)).otherwise(level.cast("double"))
+
+    after = F.least(F.lit(1.0), count("pair") / F.greatest(count("before"), F.lit(1.0)))
+    score = F.log10(PAIR_SHARE * after + (1 - PAIR_SHARE) * (count("word") + 1) / model.total)
+    return tokens.groupBy(F.col("doc_id").alias("settled_id"), F.col("text_key").alias("settled_key")).agg(F.sum(score).alias("settled"))
 
 
 def _score(model: FrequencyFilter, grams: np.ndarray, counts: np.ndarray, total: float) -> Callable:
@@ -152,7 +216,8 @@ def _score(model: FrequencyFilter, grams: np.ndarray, counts: np.ndarray, total:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             tokens, pairs, bounds = _tokens(part.column("text"))
-            sums = np.add.reduceat(model.log_probabilities(tokens, pairs), bounds[:-1]) if len(part) else np.zeros(0)
+            scores, unsettled, places = model.log_probabilities(tokens, pairs)
+            sums = np.add.reduceat(scores, bounds[:-1]) if len(part) else np.zeros(0)
             place = np.minimum(np.searchsorted(grams, tokens), max(0, len(grams) - 1))
             known = grams[place] == tokens if len(grams) else np.zeros(len(tokens), dtype=bool)
             base = np.where(known, np.log10((counts[place] + 1) / total) if len(grams) else 0.0, 0.0)
@@ -167,8 +232,9 @@ def _score(model: FrequencyFilter, grams: np.ndarray, counts: np.ndarray, total:
                     pa.array(np.add.reduceat(base, bounds[:-1]) if len(part) else np.zeros(0)),
                     pa.array(sums),
                     pa.ListArray.from_arrays(ends, pa.array(tokens[others].view(np.int64))),
+                    pa.ListArray.from_arrays(pa.array(np.searchsorted(places, bounds).astype(np.int32)), unsettled),
                 ],
-                names=["doc_id", "text_key", "n_tokens", "n_frequent", "frequent_base", "score", "rare"],
+                names=["doc_id", "text_key", "n_tokens", "n_frequent", "frequent_base", "score", "rare", "unsettled"],
             )
 
     return scan
@@ -185,9 +251,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     token is unknown.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    words = saved(count_grams(training, pairs=False))
-    pairs = saved(count_grams(training, pairs=True).filter(F.col("n") >= MIN_PAIR_COUNT))
-    model = FrequencyFilter(words, pairs)
+    words = saved(count_words(training))
+    levelled = _level_grams(training, words)
+    model = FrequencyFilter(words, levelled)
     levels = sorted(words.groupBy(_level().alias("level")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect(), reverse=True)
     train_tokens, distinct = sum(row["n"] for row in levels), sum(row["words"] for row in levels)
     total = float(train_tokens + distinct + 1)
@@ -204,7 +270,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         docs.select("doc_id", text_key(), "text").mapInArrow(
             _score(model, grams[order], counts[order], total),
             f"doc_id {kind}, text_key long, n_tokens long, n_frequent long, frequent_base double, score double, "
-            "rare array<long>",
+            f"rare array<long>, unsettled {_UNSETTLED}",
         )
     )
     rest = (
@@ -218,7 +284,12 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         )
     )
     same = F.col("doc_id").eqNullSafe(F.col("rare_id")) & (F.col("text_key") == F.col("rare_key"))
-    return scored.join(rest, same, "left").select(
+    scores = scored.join(rest, same, "left")
+    if model.least > 1:
+        settled = _settle(scored.dropDuplicates(["doc_id", "text_key"]), levelled, model)
+        same = F.col("doc_id").eqNullSafe(F.col("settled_id")) & (F.col("text_key") == F.col("settled_key"))
+        scores = scores.join(settled, same, "left").withColumn("score", F.col("score") + F.coalesce("settled", F.lit(0.0)))
+    return scores.select(
         "doc_id",
         "text_key",
         "n_tokens",

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from claimgate.llm import language, mixing, near_duplicates, words
+from claimgate.llm import language, mixing, near_duplicates, ngram_model, words
 from claimgate.llm.contamination import drop_contaminated, find_contamination, is_contaminated
 from claimgate.llm.language import identify_language
 from claimgate.llm.main_text import extract_main_text, extract_pages
@@ -245,6 +245,28 @@ def test_known_word_order_scores_higher(spark):
     assert scores[0] > scores[1] + 2
 
 
+@pytest.mark.parametrize("most_bits", [1 << 31, 12 * 600])
+def test_every_word_and_pair_counts_in_a_filter_of_any_size(spark, monkeypatch, most_bits):
+    monkeypatch.setattr(ngram_model, "MAX_FILTER_BITS", most_bits)
+    texts = [" ".join(prose(400 + n, 200)) for n in range(10)] + ["once only here", "here once unseen", None]
+    training = texts[:11]
+    tokens = {n: [None, *(text or "").split(), None] for n, text in enumerate(texts)}
+    words = Counter(token for n in range(11) for token in tokens[n][1:])
+    pairs = Counter(pair for n in range(11) for pair in zip(tokens[n], tokens[n][1:]))
+
+    def count(n):
+        return 1.44 * 2.0 ** (n.bit_length() - 1) if n > 1 else n
+
+    total = sum(count(n) + 1 for n in words.values()) + 1
+    rows = score_texts(frame(spark, list(enumerate(texts))), frame(spark, list(enumerate(training)))).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        own = tokens[row["doc_id"]]
+        after = [min(1, count(pairs[pair]) / max(1, count(words[pair[0]]))) for pair in zip(own, own[1:])]
+        expected = sum(math.log10(0.3 * x + 0.7 * (count(words[word]) + 1) / total) for x, word in zip(after, own[1:]))
+        assert row["score"] == pytest.approx(expected, rel=0.01)
+
+
 # ------------------------------------------------------------------ language
 
 
