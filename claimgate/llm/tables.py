@@ -44,26 +44,27 @@ _BUCKET_BITS = 32768
 
 
 class KeyFilter:
-    """A bitmap of fixed size (4 MB) that tells which 64-bit hashes a table cannot hold.
+    """A bitmap of fixed size (4 MB, or 2 ** log2_bits bits) that tells which 64-bit hashes a table cannot hold.
 
     It is small enough to send to every task whatever the table's size, and only
     saves shuffling rows that a following join would drop: a larger table lets
     more rows through, and never loses one.
     """
 
-    def __init__(self, rows: DataFrame, key: str):
-        slot = F.shiftrightunsigned(key, 64 - _BITMAP_LOG2) + 1
+    def __init__(self, rows: DataFrame, key: str, log2_bits: int = _BITMAP_LOG2):
+        self.shift = np.uint64(64 - log2_bits)
+        slot = F.shiftrightunsigned(key, 64 - log2_bits) + 1
         found = (
             rows.select(F.bitmap_bucket_number(slot).alias("bucket"), F.bitmap_bit_position(slot).alias("bit"))
             .groupBy("bucket")
             .agg(F.bitmap_construct_agg("bit").alias("bits"))
             .collect()
         )
-        self.bits = np.zeros((1 << _BITMAP_LOG2) // 8, dtype=np.uint8)
+        self.bits = np.zeros((1 << log2_bits) // 8, dtype=np.uint8)
         for row in found:
             at = (row["bucket"] - 1) * _BUCKET_BITS // 8
             self.bits[at : at + _BUCKET_BITS // 8] = np.frombuffer(row["bits"], dtype=np.uint8)
 
     def may_hold(self, keys: np.ndarray) -> np.ndarray:
-        slot = keys >> np.uint64(64 - _BITMAP_LOG2)
+        slot = keys >> self.shift
         return (self.bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
