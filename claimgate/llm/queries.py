@@ -18,6 +18,7 @@ from claimgate.llm.mixing import Mixture
 from claimgate.llm.near_duplicates import find_near_duplicates
 from claimgate.llm.ngram_model import score_texts
 from claimgate.llm.quality import judge_quality
+from claimgate.llm.ranked_search import search_documents
 from claimgate.llm.repeated_bytes import drop_repeated_bytes
 from claimgate.llm.sentence_spans import drop_repeated_passages
 from claimgate.sources.tables import read_table
@@ -97,3 +98,8 @@ def repeated_string_free_documents(spark: SparkSession, folder: str) -> DataFram
     """What is left of each document without the strings of 200 bytes that the corpus holds more than once."""
     found = drop_repeated_bytes(read_table(spark, folder, "documents"))
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def documents_for_benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
