@@ -83,7 +83,8 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> _Pieces:
     windows = np.minimum(np.repeat(ends, cuts) - starts, _MOST_WINDOWS)
     # A window that begins with its least hash and shares it with the next window holds it twice.
     twice = np.append(0, np.cumsum(np.append(begins[:-1] & same, False)))
-    return _Pieces(starts, windows, least[starts], twice[starts + windows] > twice[starts])
+    # Least hashes crowd near zero; mixed again, they spread over all bits of the filter.
+    return _Pieces(starts, windows, mix(least[starts]), twice[starts + windows] > twice[starts])
 
 
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
