@@ -36,6 +36,8 @@ _CROWDED_BYTES = 4 << 20
 _CHUNK = 1 << 15
 #: The bitmap grows with the corpus up to 64 MB.
 _MOST_FILTER_LOG2 = 29
+_RUN = ["shard", "piece_key", "first", "last"]
+_FOUND = ["shard", "piece_key", "copies", "first", "last", "piece"]
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -138,18 +140,27 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         starts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1]))
         before = np.append(0, np.cumsum(pc.binary_length(rows.column("piece")).to_numpy(), dtype=np.int64))[starts]
         done = 0
+        crowded = rows.column("is_crowded").to_numpy()[starts]
         for until in range(1, len(starts)):
-            if before[until] - before[done] >= _SHARD_BYTES:
+            if before[until] - before[done] >= _SHARD_BYTES or crowded[until] or crowded[done]:
                 yield rows.slice(starts[done], starts[until] - starts[done])
                 done = until
         held = rows.slice(starts[done]).to_batches()
+        if crowded[done]:
+            yield pa.Table.from_batches(held)
+            held = []
     if held:
         yield pa.Table.from_batches(held)
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs of repeated windows in each piece, from a suffix array of its shard."""
+    """The runs of repeated windows in each piece, from a suffix array of its shard; pieces of crowded shards pass as they are."""
     for rows in _shards(batches):
+        if rows.column("is_crowded")[0].as_py():
+            nothing = pa.nulls(len(rows), pa.int64())
+            passed = rows.drop_columns(["is_crowded"]).append_column("first", nothing).append_column("last", nothing)
+            yield from passed.select(_FOUND).to_batches()
+            continue
         pieces = rows.column("piece").combine_chunks().cast(pa.large_binary())
         offsets = np.frombuffer(pieces.buffers()[1], dtype=np.int64)[pieces.offset : pieces.offset + len(pieces) + 1]
         sizes = np.diff(offsets)
@@ -169,9 +180,9 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.flatnonzero(repeated & ~np.append(repeated[1:], False))
         owner = np.searchsorted(ends, first)
         begin = (ends - sizes)[owner]
-        found = rows.select(["shard", "piece_key"]).take(pa.array(owner))
+        found = rows.select(["shard", "piece_key", "copies"]).take(pa.array(owner))
         found = found.append_column("first", pa.array(first - begin)).append_column("last", pa.array(last - begin))
-        yield from found.to_batches()
+        yield from found.append_column("piece", pa.nulls(len(found), pa.binary())).select(_FOUND).to_batches()
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,7 +227,7 @@ def _repeats_in_crowded(pieces: DataFrame) -> DataFrame:
         F.xxhash64(window).alias("high"), F.xxhash64(F.lit(1), window).alias("low"),
     )
     repeated = windows.groupBy("high", "low").agg(F.sum("copies").alias("all")).filter("all > 1").drop("all")
-    return windows.join(repeated, ["high", "low"]).select("shard", "piece_key", "first", F.col("first").alias("last"))
+    return windows.join(repeated, ["high", "low"]).withColumn("last", F.col("first")).select(*_RUN)
 
 
 def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -242,17 +253,14 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
         )
         .withColumn("piece_key", F.xxhash64("piece"))
     )
-    sized = (
-        pieces.groupBy("shard", "piece_key", "piece")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("shard_bytes", F.sum(F.length("piece")).over(Window.partitionBy("shard")))
-    )
-    found = "shard long, piece_key long, first long, last long"
-    runs = (
-        sized.filter(F.col("shard_bytes") <= _CROWDED_BYTES)
-        .mapInArrow(_repeats, found)
-        .union(_repeats_in_crowded(sized.filter(F.col("shard_bytes") > _CROWDED_BYTES)))
+    distinct = pieces.groupBy("shard", "piece_key", "piece").agg(F.count("*").alias("copies"))
+    shard_bytes = F.sum(F.length("piece")).over(Window.partitionBy("shard"))
+    found = saved(
+        distinct.withColumn("is_crowded", shard_bytes > _CROWDED_BYTES).mapInArrow(
+            _repeats, "shard long, piece_key long, copies long, first long, last long, piece binary"
+        )
     )
+    runs = found.filter("piece IS NULL").select(*_RUN).union(_repeats_in_crowded(found.filter("piece IS NOT NULL")))
     start = F.col("start") + F.col("first")
     spans = (
         pieces.drop("piece")
