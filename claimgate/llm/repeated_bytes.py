@@ -185,6 +185,17 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from found.append_column("piece", pa.nulls(len(found), pa.binary())).select(_FOUND).to_batches()
 
 
+def _select(filled: KeyFilter, inside: bool) -> Callable:
+    """The texts that the filter may hold, or the others."""
+
+    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch.column("text_key").to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(filled.may_hold(keys) == inside))
+
+    return select
+
+
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the listed spans out of each text."""
     for part in slices(batches):
@@ -261,17 +272,19 @@ def drop_repeated_bytes(docs: DataFrame) -> DataFrame:
         )
     )
     runs = found.filter("piece IS NULL").select(*_RUN).union(_repeats_in_crowded(found.filter("piece IS NOT NULL")))
-    start = F.col("start") + F.col("first")
-    spans = (
+    start, end = F.col("start") + F.col("first"), F.col("start") + F.col("last") + WINDOW
+    spans = saved(
         pieces.drop("piece")
         .join(runs, ["shard", "piece_key"])
         .groupBy(F.col("doc_id").alias("span_id"), F.col("text_key").alias("span_key"))
-        .agg(F.collect_list(F.struct(start.alias("start"), (F.col("start") + F.col("last") + WINDOW).alias("end"))).alias("spans"))
+        .agg(F.collect_list(F.struct(start.alias("start"), end.alias("end"))).alias("spans"))
     )
+    has_spans = KeyFilter(spans, "span_key")
     same = F.col("doc_id").eqNullSafe(F.col("span_id")) & (F.col("text_key") == F.col("span_key"))
-    none = F.array().cast("array<struct<start:long,end:long>>")
+    touched = docs.mapInArrow(_select(has_spans, True), docs.schema).join(spans, same, "left").drop("span_id", "span_key")
+    untouched = docs.mapInArrow(_select(has_spans, False), docs.schema)
     return (
-        docs.join(spans, same, "left")
-        .select("doc_id", "text", F.coalesce("spans", none).alias("spans"))
+        touched.unionByName(untouched, allowMissingColumns=True)
+        .withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<start:long,end:long>>")))
         .mapInArrow(_without, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept binary")
     )
