@@ -31,9 +31,10 @@ from claimgate.llm.words import mix, utf8
 WINDOW = 200
 _GRAM = 32
 _MOST_WINDOWS = 256
-_SHARD_BYTES = 1 << 20
-_CROWDED_BYTES = 4 << 20
+_SHARD_BYTES = 1 << 19
+_CROWDED_BYTES = 2 << 20
 _CHUNK = 1 << 15
+_SLICE_BYTES = 1 << 20
 #: The bitmap grows with the corpus up to 64 MB.
 _MOST_FILTER_LOG2 = 29
 _RUN = ["shard", "piece_key", "first", "last"]
@@ -91,7 +92,7 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> _Pieces:
 
 def _hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The least hash of every piece, and how often it is sure to occur there."""
-    for part in slices(batches):
+    for part in slices(batches, _SLICE_BYTES):
         found = _pieces(*utf8(part.column("text")))
         yield pa.RecordBatch.from_arrays(
             [pa.array(found.least.view(np.int64)), pa.array(1 + found.again.astype(np.int64))], names=["shard", "times"]
@@ -102,7 +103,7 @@ def _cut(repeated: KeyFilter) -> Callable:
     """List the pieces whose hash may occur more than once."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, _SLICE_BYTES):
             data, offsets = utf8(part.column("text"))
             starts, windows, least, _ = _pieces(data, offsets)
             kept = repeated.may_hold(least)
@@ -129,7 +130,7 @@ def _cut(repeated: KeyFilter) -> Callable:
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Deal rows sorted by shard into tables of about a megabyte, each of whole shards."""
+    """Deal rows sorted by shard into tables of about half a megabyte, each of whole shards."""
     held: list[pa.RecordBatch] = []
     for batch in itertools.chain(batches, [None]):
         held += [] if batch is None else [batch]
@@ -170,7 +171,7 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_text[ends] = False
         data[is_text] = np.frombuffer(pieces.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]]
 
-        rest = np.repeat(ends, sizes + 1) - np.arange(len(data))
+        rest = (np.repeat(ends, sizes + 1) - np.arange(len(data))).astype(np.int32)
         before, shared = common_prefixes(data, sort_suffixes(data), rest)
         repeated = shared >= WINDOW
         repeated[before[repeated]] = True
@@ -198,7 +199,7 @@ def _select(filled: KeyFilter, inside: bool) -> Callable:
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take the listed spans out of each text."""
-    for part in slices(batches):
+    for part in slices(batches, _SLICE_BYTES):
         data, offsets = utf8(part.column("text"))
         spans = part.column("spans")
         owner = pc.list_parent_indices(spans).to_numpy()

@@ -114,14 +114,14 @@ def sort_suffixes(data: np.ndarray) -> np.ndarray:
     is_left[lefts] = True
     order = _induce(data, small, lefts[np.argsort(data[lefts], kind="stable")])
     found = order[is_left[order]]
-    length = np.zeros(len(data), dtype=np.int64)
+    length = np.zeros(len(data), dtype=np.int32)
     length[lefts[:-1]] = np.diff(lefts) + 1
     one, other = found[:-1], found[1:]
     same = (length[one] == length[other]) & (length[one] > 0)
     same[same] = _common(_words(data), one[same], other[same], length[one[same]]) == length[one[same]]
-    names = np.zeros(len(data), dtype=np.int64)
+    names = np.zeros(len(data), dtype=np.int32)
     names[found] = np.append(0, np.cumsum(~same))
-    return _induce(data, small, lefts[np.argsort(_rank(names[lefts]))])
+    return _induce(data, small, lefts[np.argsort(_rank(names[lefts].astype(np.int64)))])
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +132,7 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, rest: np.ndarray) -> tu
     differ are they compared: elsewhere they share one byte less than the
     suffixes that start a byte earlier.
     """
-    before = np.full(len(data), -1, dtype=np.int64)
+    before = np.full(len(data), -1, dtype=np.int32)
     before[order[1:]] = order[:-1]
     fresh = np.ones(len(data), dtype=bool)
     fresh[1:] = (before[1:] <= 0) | (data[:-1] != data[before[1:] - 1]) | (rest[1:] >= rest[:-1])
