@@ -219,15 +219,26 @@ def control_custom_sql(spark: SparkSession, folder: str) -> DataFrame:
 
 def control_suite(spark: SparkSession, folder: str) -> DataFrame:
     """The whole register against every batch; the results are appended to the evidence."""
+    return _decide_and_record(spark, folder)[0]
+
+
+def _decide_and_record(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The suite's results and what exactly failed, both appended to the evidence."""
     t, i = _inputs(spark, folder)
-    ensure_checkpoint_dir(spark)
-    suite = S.evaluate_suite(i, _entries(t))
+    entries = _entries(t)
     store = _store(spark, "suite-evidence")
+    suite = S.evaluate_suite(i, entries)
+    failures = S.evidence_details(i, suite, entries).checkpoint(eager=True)
     started = N.utc_now()
     run_ids = N.run_ids_for(i.batch_keys, started, store.root.rsplit("-", 1)[-1][:8])
-    hashes = custom_sql.definition_hashes(spark, _entries(t))
-    store.append("control_results", E.suite_evidence(suite, run_ids, started, hashes))
-    return suite
+    hashes = custom_sql.definition_hashes(spark, entries)
+    store.append("control_results", E.suite_evidence(suite, run_ids, started, hashes, failures))
+    return suite, failures
+
+
+def evidence_details(spark: SparkSession, folder: str) -> DataFrame:
+    """What exactly failed in each batch: the first contract errors, differing counts, failed controls and duplicate keys."""
+    return _decide_and_record(spark, folder)[1]
 
 
 def batch_controls_all_dates(spark: SparkSession, folder: str) -> DataFrame:

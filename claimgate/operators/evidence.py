@@ -84,12 +84,20 @@ def to_target_layout(rows: DataFrame, target_columns: list[str]) -> DataFrame:
     return rows.select(*[c for c in target_columns if c in rows.columns])
 
 
-def suite_evidence(suite: DataFrame, run_ids: DataFrame, executed_at: dt.datetime, hashes: DataFrame | None = None) -> DataFrame:
+def suite_evidence(suite: DataFrame, run_ids: DataFrame, executed_at: dt.datetime, hashes: DataFrame | None = None,
+                   failures: DataFrame | None = None) -> DataFrame:
     """Suite rows in the control result layout, with the batch's run id.
 
     ``run_ids`` maps (feed, batch_date) to the run id. ``control_name`` is the
     id, ``blocking_flag`` the entry's blocking; the control type is not stored.
+    ``failures`` (``suite.evidence_details``) says what failed; other results
+    only say how much.
     """
+    if failures is None:
+        suite = suite.withColumn("failure", F.lit(None).cast("string"))
+    else:
+        failures = failures.withColumnRenamed("details", "failure")
+        suite = suite.join(failures, ["feed", "batch_date", "control_id"], "left")
     j = suite.join(run_ids, ["feed", "batch_date"], "inner")
     if hashes is not None:
         j = j.join(hashes, "control_id", "left")
@@ -101,7 +109,7 @@ def suite_evidence(suite: DataFrame, run_ids: DataFrame, executed_at: dt.datetim
     return j.select(
         "run_id", "batch_date", "control_id", F.col("control_id").alias("control_name"), "status", "total_count",
         "fail_count", "variance", "severity", F.col("blocking").alias("blocking_flag"),
-        F.when(F.col("status") == D.PASS, F.lit("ok")).otherwise(details).alias("details"),
+        F.when(F.col("status") == D.PASS, F.lit("ok")).otherwise(F.coalesce("failure", details)).alias("details"),
         "executed_sql_hash", ts.alias("executed_at"), ts.alias("executed_ts"),
     )
 

@@ -16,7 +16,7 @@ import hashlib
 import re
 
 from pyspark.errors import AnalysisException, PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgate.functions import domains as D
@@ -35,7 +35,7 @@ BATCH_BINDS = {
 RESULT_SCHEMA = "feed string, batch_date date, control_id string, status string, total_count bigint, fail_count bigint"
 
 
-def correlate_binds(sql: str, overridden: set[str]) -> str:
+def correlate_binds(sql: str, overridden: set[str], binds: dict[str, str] = BATCH_BINDS) -> str:
     """Replace batch-varying bind markers with outer batch references.
 
     Markers inside quotes or comments are left alone, and a marker named by
@@ -44,7 +44,7 @@ def correlate_binds(sql: str, overridden: set[str]) -> str:
 
     def swap(segment: str) -> str:
         return _BIND.sub(
-            lambda m: BATCH_BINDS[m.group(1)] if m.group(1) in BATCH_BINDS and m.group(1) not in overridden else m.group(0),
+            lambda m: binds[m.group(1)] if m.group(1) in binds and m.group(1) not in overridden else m.group(0),
             segment,
         )
 
@@ -98,27 +98,31 @@ def first_rows(spark: SparkSession, entry: ControlEntry) -> DataFrame:
     return spark.sql(text, args=args)
 
 
-def to_results(rows: DataFrame, entry: ControlEntry) -> DataFrame:
-    """Turn each batch's first returned row into a control result."""
-    cols = set(rows.columns)
+def returned(rows: DataFrame, name: str, typ: str) -> Column:
+    """A column of the query's result, or NULL where the query does not return it."""
+    return (F.col(name) if name in rows.columns else F.lit(None)).cast(typ)
 
+
+def to_results(rows: DataFrame, entry: ControlEntry, keys: tuple[str, ...] = ("feed", "batch_date"),
+               *more: Column) -> DataFrame:
+    """Turn the first row returned for each key into a control result."""
     def opt(name: str, typ: str):
-        return F.col(name).cast(typ) if name in cols else F.lit(None).cast(typ)
+        return returned(rows, name, typ)
 
     fc, cv = opt("fail_count", "bigint"), opt("control_value", "bigint")
     fail = F.when(fc.isNotNull() & (fc != 0), fc).when(cv.isNotNull() & (cv != 0), cv).otherwise(F.lit(0).cast("bigint"))
-    returned = F.upper(F.trim(opt("status", "string")))
-    status = F.when(returned.isin(D.PASS, D.FAIL, D.ERROR, D.SKIP), returned).when(
+    stated = F.upper(F.trim(opt("status", "string")))
+    status = F.when(stated.isin(D.PASS, D.FAIL, D.ERROR, D.SKIP), stated).when(
         fail <= F.lit(entry.threshold), F.lit(D.PASS)
     ).otherwise(F.lit(D.FAIL))
     present = F.col("_present").isNotNull()
     return rows.select(
-        "feed",
-        "batch_date",
+        *keys,
         F.lit(entry.control_id).alias("control_id"),
         F.when(present, status).otherwise(F.lit(D.ERROR)).alias("status"),
         F.when(present, opt("total_count", "bigint")).alias("total_count"),
         F.when(present, fail).otherwise(F.lit(1).cast("bigint")).alias("fail_count"),
+        *more,
     )
 
 

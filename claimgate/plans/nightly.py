@@ -23,7 +23,7 @@ from claimgate.operators import promote as P
 from claimgate.operators import register as R
 from claimgate.plans import custom_sql
 from claimgate.plans.store import Store
-from claimgate.plans.suite import BatchInputs, evaluate_suite
+from claimgate.plans.suite import BatchInputs, evaluate_suite, evidence_details
 from claimgate.sources import landing, raw
 from claimgate.sources.tables import ClaimTables, ensure_checkpoint_dir
 
@@ -195,7 +195,8 @@ def run_nightly(tables: ClaimTables, store: Store, batch_date: dt.date | None =
         decided = passed_batches(suite, keys, files).checkpoint(eager=True)
 
         # 5. Evidence: results (only the columns the target has) and exceptions.
-        results = E.suite_evidence(suite, run_ids, started, custom_sql.definition_hashes(spark, entries))
+        failures = evidence_details(inputs, suite, entries)
+        results = E.suite_evidence(suite, run_ids, started, custom_sql.definition_hashes(spark, entries), failures)
         if store.has("control_results"):
             results = E.to_target_layout(results, store.read("control_results").columns)
         store.append("control_results", results)

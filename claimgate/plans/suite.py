@@ -13,13 +13,14 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgate.functions import domains as D
-from claimgate.operators import contracts, controls
+from claimgate.operators import contracts, controls, failure_details
 from claimgate.operators import register as R
 from claimgate.operators.gates import ordered_id_list
 from claimgate.plans import custom_sql
@@ -82,6 +83,8 @@ class BatchInputs:
     landed: DataFrame
     counts: DataFrame
     file_flags: DataFrame
+    snapshot_rows: DataFrame
+    event_rows: DataFrame
 
     @classmethod
     def build(cls, tables: ClaimTables, batch_keys: DataFrame | None = None, batch_date: dt.date | None = None,
@@ -121,6 +124,8 @@ class BatchInputs:
             landed=tables.landed_files,
             counts=raw.loaded_counts(snapshot_rows, event_rows),
             file_flags=snapshot_file_flags(key_stats).unionByName(event_flags),
+            snapshot_rows=snapshot_rows,
+            event_rows=event_rows,
         )
 
 
@@ -309,3 +314,25 @@ def blocked_batch_reasons(suite: DataFrame, entries: list[R.ControlEntry]) -> Da
         F.count("*").alias("failures"),
         ordered_id_list(F.col("position"), F.col("control_id"), F.lit(True)).alias("failed_ids"),
     )
+
+
+def evidence_details(inputs: BatchInputs, suite: DataFrame, entries: list[R.ControlEntry]) -> DataFrame:
+    """What exactly failed, for each failed schema, row count, gate and duplicate key result of a decided suite."""
+    failed = suite.filter(F.col("status") == D.FAIL).select(*BATCH_KEY, "control_id")
+
+    def batches_failing(control_id: str) -> DataFrame:
+        return failed.filter(F.col("control_id") == control_id).select(*BATCH_KEY)
+
+    schema = failure_details.schema_details(
+        batches_failing(D.C1_SCHEMA), inputs.landed, inputs.snapshot_rows, inputs.event_rows
+    )
+    found = {
+        D.C1_SCHEMA: schema,
+        D.C3_ROW_RECON: failure_details.row_count_details(batches_failing(D.C3_ROW_RECON), inputs.landed, inputs.counts),
+        D.C7_GATE: failure_details.gate_details(blocked_batch_reasons(suite, entries)),
+        D.C8_DUPLICATE_KEY: failure_details.duplicate_details(inputs.duplicate_stats),
+    }
+    named = [rows.withColumn("control_id", F.lit(control_id)) for control_id, rows in found.items()]
+    return failed.join(reduce(DataFrame.unionByName, named), [*BATCH_KEY, "control_id"]).select(
+        *BATCH_KEY, "control_id", "details"
+    )
