@@ -37,6 +37,7 @@ from claimgate.sources import raw as W
 from claimgate.sources.received import load_received
 from claimgate.sources.tables import ClaimTables, ensure_checkpoint_dir, read_table, scratch_dir
 from claimgate.streaming import ingest as I
+from claimgate.streaming.nightly import FILES_SCHEMA, run_nightly_on_files
 from claimgate.streaming.sink import CommittedSink
 
 DEFAULT_REFRESH_TS = dt.datetime(2026, 4, 1, 7, 0, 0)
@@ -714,6 +715,13 @@ def stream_event_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
     return I.event_domain_counts(sink)
 
 
+def stream_nightly_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the nightly job on the received CSV drop files read as a stream; one row per batch."""
+    store = _store(spark, "stream-nightly")
+    stream = I.file_stream(spark, folder, "drop_files.parquet", FILES_SCHEMA)
+    return run_nightly_on_files(stream, _t(spark, folder), store, store.path("checkpoint"), DEFAULT_REFRESH_TS)
+
+
 # ------------------------------------------------------------------ further evidence views
 
 

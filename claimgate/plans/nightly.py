@@ -68,6 +68,34 @@ def passed_batches(suite: DataFrame, batch_keys: DataFrame, files: DataFrame) ->
                     failures.alias("blocking_failures"))
 
 
+def files_found(batch_keys: DataFrame, landed: DataFrame) -> DataFrame:
+    """Both expected files of each batch, and whether they landed."""
+    listed = landed.select("file_name", F.lit(True).alias("found"))
+    return landing.expected_files(batch_keys).join(listed, "file_name", "left").withColumn(
+        "found", F.coalesce("found", F.lit(False))
+    )
+
+
+def batch_outcomes(counts: DataFrame, decided: DataFrame, promoted: DataFrame) -> DataFrame:
+    """One row per decided batch: its status, the rows loaded, its blocking failures and the claims promoted."""
+    loaded = counts.select("src_filename", "loaded_rows")
+
+    def rows_of(dataset: str, column: str) -> DataFrame:
+        name = landing.expected_file_name(F.col("feed"), F.lit(dataset), F.col("batch_date"))
+        named = decided.select(*BATCH_KEY, name.alias("src_filename"))
+        return named.join(loaded, "src_filename").select(*BATCH_KEY, F.col("loaded_rows").alias(column))
+
+    def count(name: str) -> F.Column:
+        return F.coalesce(name, F.lit(0)).cast("bigint")
+
+    found = decided.join(rows_of("snapshot", "snapshot_rows"), BATCH_KEY, "left").join(rows_of("events", "event_rows"), BATCH_KEY, "left")
+    return found.join(promoted, BATCH_KEY, "left").select(
+        *BATCH_KEY, "status", count("snapshot_rows").alias("snapshot_rows"), count("event_rows").alias("event_rows"),
+        "blocking_failures",
+        F.when(F.col("status") == "PASSED", count("record_count")).otherwise(F.lit(0)).cast("bigint").alias("promoted_claims"),
+    )
+
+
 def precheck_failures(checked: DataFrame) -> DataFrame:
     """Batches failing before any load: a missing drop file or a header without the required names.
 
@@ -100,7 +128,7 @@ class NightlyRun:
         return self.batches.filter(F.col("status") != "PASSED").limit(1).count() > 0
 
 
-def _audit_rows(run_ids: DataFrame, started: dt.datetime, status: str, end: dt.datetime | None,
+def audit_rows(run_ids: DataFrame, started: dt.datetime, status: str, end: dt.datetime | None,
                 counts: DataFrame | None = None) -> DataFrame:
     rc = F.lit(0).cast("bigint") if counts is None else F.coalesce(F.col("record_count"), F.lit(0)).cast("bigint")
     frame = run_ids if counts is None else run_ids.join(counts, BATCH_KEY, "left")
@@ -118,7 +146,7 @@ def _audit_rows(run_ids: DataFrame, started: dt.datetime, status: str, end: dt.d
 def with_started_runs(tables: ClaimTables, run_ids: DataFrame, started: dt.datetime) -> ClaimTables:
     """The tables with a STARTED audit row for each new run, which the run audit control counts."""
     audit = tables.run_audit
-    fresh = _audit_rows(run_ids, started, "STARTED", None).select(*audit.columns)
+    fresh = audit_rows(run_ids, started, "STARTED", None).select(*audit.columns)
     return ClaimTables(tables.spark, tables.folder, tables._cache | {"run_audit": audit.unionByName(fresh)})
 
 
@@ -167,7 +195,7 @@ def run_nightly(tables: ClaimTables, store: Store, batch_date: dt.date | None =
     problems = precheck_failures(checked)
     store.append("batch_failures", problems.withColumn("run_token", F.lit(token)))
     # 2. Audit: STARTED.
-    store.append("run_audit", _audit_rows(run_ids, started, "STARTED", None))
+    store.append("run_audit", audit_rows(run_ids, started, "STARTED", None))
     try:
         # 3. Load RAW for the files of batches that passed the prechecks.
         loadable = checked.join(problems.select(*BATCH_KEY), BATCH_KEY, "left_anti")
@@ -228,30 +256,13 @@ def run_nightly(tables: ClaimTables, store: Store, batch_date: dt.date | None =
         store.append("promotion_log", promo)
         # 8. Close the audit rows.
         closing = run_ids.join(decided.select(*BATCH_KEY, "status"), BATCH_KEY, "left")
-        store.append("run_audit", _audit_rows(closing, started, "FINAL", utc_now(), promoted))
+        store.append("run_audit", audit_rows(closing, started, "FINAL", utc_now(), promoted))
     except Exception:
         failed = run_ids.withColumn("status", F.lit("FAILED"))
-        store.append("run_audit", _audit_rows(failed, started, "FINAL", utc_now()))
+        store.append("run_audit", audit_rows(failed, started, "FINAL", utc_now()))
         raise
 
-    counts = inputs.counts
-    snap_n = counts.select(F.col("src_filename").alias("sf"), F.col("loaded_rows").alias("snapshot_rows"))
-    evt_n = counts.select(F.col("src_filename").alias("ef"), F.col("loaded_rows").alias("event_rows"))
-    exp = keys.select(
-        *BATCH_KEY,
-        landing.expected_file_name(F.col("feed"), F.lit("snapshot"), F.col("batch_date")).alias("sf"),
-        landing.expected_file_name(F.col("feed"), F.lit("events"), F.col("batch_date")).alias("ef"),
-    )
-    out = (
-        exp.join(snap_n, "sf", "left").join(evt_n, "ef", "left").join(decided, BATCH_KEY, "left").join(promoted, BATCH_KEY, "left")
-        .select(
-            *BATCH_KEY, "status",
-            F.coalesce("snapshot_rows", F.lit(0)).cast("bigint").alias("snapshot_rows"),
-            F.coalesce("event_rows", F.lit(0)).cast("bigint").alias("event_rows"),
-            "blocking_failures",
-            F.when(F.col("status") == "PASSED", F.coalesce("record_count", F.lit(0))).otherwise(F.lit(0)).cast("bigint").alias("promoted_claims"),
-        )
-    )
+    out = batch_outcomes(inputs.counts, decided, promoted)
     audit = current_audit(store.read("run_audit")).join(run_ids.select("run_id"), "run_id", "left_semi")
     return NightlyRun(
         batches=out,
@@ -277,9 +288,7 @@ def suite_decisions(tables: ClaimTables, entries: list[R.ControlEntry] | None =
     runs = run_ids_for(landing.batches(tables.landed_files), utc_now(), "replay")
     inputs = BatchInputs.build(with_started_runs(tables, runs, utc_now()))
     suite = evaluate_suite(inputs, entries)
-    files = landing.expected_files(inputs.batch_keys).join(
-        tables.landed_files.select("file_name", F.lit(True).alias("found")), "file_name", "left"
-    ).withColumn("found", F.coalesce("found", F.lit(False)))
+    files = files_found(inputs.batch_keys, tables.landed_files)
     return passed_batches(suite, inputs.batch_keys, files).checkpoint(eager=True)
 
 
@@ -296,12 +305,15 @@ def replay_dates(tables: ClaimTables) -> list[dt.date]:
     return dates
 
 
-def promoted_rows(tables: ClaimTables, decisions: DataFrame) -> DataFrame:
-    """Per promoted date and claim id, the row that date's upsert writes; one per batch without an id."""
-    ok = decisions.filter(F.col("status") == "PASSED").select(*BATCH_KEY)
-    snapshot = raw.snapshot_projection(tables.snapshot_rows)
-    per_batch = P.latest_per_key_ordered(snapshot, ok)
-    return P.latest_keyed(per_batch, ["batch_date", "claim_id"])
+def promoted_rows(tables: ClaimTables, decisions: DataFrame, versions: DataFrame | None = None) -> DataFrame:
+    """Per promoted date and claim id, the row that date's upsert writes; one per batch without an id.
+
+    ``versions`` holds the promoted batches' latest rows per claim, where they are stored already.
+    """
+    if versions is None:
+        ok = decisions.filter(F.col("status") == "PASSED").select(*BATCH_KEY)
+        versions = P.latest_per_key_ordered(raw.snapshot_projection(tables.snapshot_rows), ok)
+    return P.latest_keyed(versions, ["batch_date", "claim_id"])
 
 
 def promotions(decisions: DataFrame, promoted: dt.datetime, token: str) -> DataFrame:
@@ -313,7 +325,7 @@ def promotions(decisions: DataFrame, promoted: dt.datetime, token: str) -> DataF
     )
 
 
-def replay_state(tables: ClaimTables, decisions: DataFrame | None = None) -> DataFrame:
+def replay_state(tables: ClaimTables, decisions: DataFrame | None = None, versions: DataFrame | None = None) -> DataFrame:
     """Final curated state after promoting every passed batch, date by date, in one pass.
 
     Every state row of a non-NULL claim ends with the values of the latest date
@@ -321,14 +333,15 @@ def replay_state(tables: ClaimTables, decisions: DataFrame | None = None) -> Dat
     is inserted again, as each merge does.
     """
     decisions = decisions if decisions is not None else suite_decisions(tables)
-    rows = promoted_rows(tables, decisions)
+    rows = promoted_rows(tables, decisions, versions)
     keyed = rows.filter(F.col("claim_id").isNotNull())
     final = P.latest_by(keyed, ["claim_id"], D.STATE_COLUMNS, ["batch_date"])
     nulls = rows.filter(F.col("claim_id").isNull()).select(*D.STATE_COLUMNS)
     return P.snapshot_upsert(tables.claim_state, final.select(*D.STATE_COLUMNS).unionByName(nulls))
 
 
-def replay_mart(tables: ClaimTables, refresh_ts: dt.datetime, decisions: DataFrame | None = None) -> DataFrame:
+def replay_mart(tables: ClaimTables, refresh_ts: dt.datetime, decisions: DataFrame | None = None,
+                versions: DataFrame | None = None) -> DataFrame:
     """Final mart after refreshing it following every replayed date, in one pass.
 
     Each state row lives from the step that wrote it until the step that
@@ -346,7 +359,7 @@ def replay_mart(tables: ClaimTables, refresh_ts: dt.datetime, decisions: DataFra
     steps = spark.createDataFrame([(d, i + 1) for i, d in enumerate(step_dates)], "step_date date, step int")
     inf = F.lit(last + 1)
 
-    rows = promoted_rows(tables, decisions).join(F.broadcast(steps), F.col("batch_date") == F.col("step_date"), "inner")
+    rows = promoted_rows(tables, decisions, versions).join(F.broadcast(steps), F.col("batch_date") == F.col("step_date"), "inner")
     keyed = rows.filter(F.col("claim_id").isNotNull())
     w = Window.partitionBy("claim_id").orderBy("step")
     # A promoted row overwrites every state row with its id, so it lives once for each of them.

@@ -84,28 +84,3 @@ def test_event_count_stream_equals_warning_control_counts(spark, data_dir, tmp_f
         "feed", F.col("batch_date").alias("batch_day"), "event_rows", F.col("bad_event_type_rows").alias("unknown_type_rows")
     )
     assert _ms(got, got.columns) == _ms(expect, got.columns)
-
-
-def test_nightly_runs_once_per_landed_date(spark, data_dir, tmp_folder):
-    import datetime as dt
-
-    from claimgate.plans.store import Store
-    from claimgate.sources.tables import ClaimTables
-    from claimgate.streaming import nightly as SN
-
-    tables = ClaimTables(spark, f"{data_dir}/sf0.001")
-    listing = tables.landed_files
-    landing_dir = os.path.join(tmp_folder, "listing")
-    # Two listing files land one after the other: the first two dates, then a third.
-    days = [dt.date(2026, 3, 2), dt.date(2026, 3, 3), dt.date(2026, 3, 4)]
-    stamps = [d.strftime("%Y%m%d") for d in days]
-    store = Store(spark, os.path.join(tmp_folder, "store"))
-    checkpoint = os.path.join(tmp_folder, "checkpoint")
-    for i, part in enumerate([stamps[:2], stamps[2:]]):
-        listing.filter(F.col("file_date").isin(part)).coalesce(1).write.parquet(os.path.join(landing_dir, f"part={i}"))
-        stream = spark.readStream.schema(SN.LANDED_SCHEMA).option("recursiveFileLookup", True).parquet(landing_dir)
-        SN.run_nightly_on_landing(stream, tables, store, checkpoint)
-    assert sorted(r[0] for r in SN.triggered_dates(store).collect()) == days
-    audit = store.read("run_audit")
-    closed = audit.filter(F.col("end_ts").isNotNull()).select("batch_date").distinct().collect()
-    assert sorted(r[0] for r in closed) == days
