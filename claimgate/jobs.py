@@ -532,12 +532,17 @@ def evidence_upgrade(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(store.write_version("control_results", E.evidence_upgrade(t.control_results)))
 
 
+def export_evidence(tables: ClaimTables, path: str) -> None:
+    """Write each run's evidence below ``path``, as one file of JSON in the folder run_id=<run>."""
+    lines = E.evidence_documents(tables.run_audit, tables.control_results, tables.claim_exceptions)
+    lines.write.partitionBy("run_id").mode("errorifexists").text(path)
+
+
 def evidence_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write each run's evidence as JSON records in a folder per run_id; return counts per run."""
+    """Write each run's evidence as one JSON document in a folder per run_id; return counts per run."""
     t = _t(spark, folder)
     store = _store(spark, "evidence-export")
-    records = E.evidence_records(t.run_audit, t.control_results, t.claim_exceptions)
-    records.write.partitionBy("run_id").mode("errorifexists").json(store.path("runs"))
+    export_evidence(t, store.path("runs"))
     return E.evidence_summary(t.run_audit, t.control_results, t.claim_exceptions)
 
 

@@ -8,8 +8,9 @@ columns the target has.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimgate.functions import domains as D
@@ -144,22 +145,35 @@ def exception_batch(suite: DataFrame, run_ids: DataFrame) -> DataFrame:
     )
 
 
-def evidence_records(run_audit: DataFrame, results: DataFrame, exceptions: DataFrame) -> DataFrame:
-    """Each run's evidence as JSON records tagged by kind, for a per-run export.
+def evidence_documents(run_audit: DataFrame, results: DataFrame, exceptions: DataFrame) -> DataFrame:
+    """The lines of one JSON document per run: its audit row, its results (repeats once) and its exceptions.
 
-    Records stay one per row (audit, result, exception), so a run with very
-    many exceptions is written by many tasks instead of being gathered.
+    Lines come sorted within their run, all of a run in one partition. A document
+    is only ever handled line by line, so a run may have any number of exceptions.
     """
+    every_field = {"ignoreNullFields": "false"}
+
+    def lines(rows: DataFrame, part: int, text: Column) -> DataFrame:
+        return rows.select("run_id", F.lit(part).alias("part"), text.alias("line"))
+
+    def records(rows: DataFrame, part: int) -> DataFrame:
+        return lines(rows.join(runs, "run_id", "left_semi"), part, F.to_json(F.struct(*rows.columns), every_field))
+
     runs = run_audit.select("run_id")
-    audit = run_audit.select("run_id", F.lit("audit").alias("kind"), F.to_json(F.struct(*run_audit.columns)).alias("record"))
-    res = results.distinct()
-    res = res.join(runs, "run_id", "left_semi").select(
-        "run_id", F.lit("result").alias("kind"), F.to_json(F.struct(*results.columns), {"ignoreNullFields": "false"}).alias("record")
-    )
-    exc = exceptions.join(runs, "run_id", "left_semi").select(
-        "run_id", F.lit("exception").alias("kind"), F.to_json(F.struct(*exceptions.columns)).alias("record")
+    audit = F.concat(F.lit('{"run_audit": '), F.to_json(F.struct(*run_audit.columns), every_field), F.lit(","))
+    all_lines = [
+        lines(run_audit, 0, audit),
+        lines(runs, 1, F.lit('"control_results": [')),
+        records(results.distinct(), 2),
+        lines(runs, 3, F.lit('], "claim_exceptions": [')),
+        records(exceptions, 4),
+        lines(runs, 5, F.lit("]}")),
+    ]
+    in_order = Window.partitionBy("run_id").orderBy("part", "line")
+    follows_another = F.col("part").isin(2, 4) & (F.lag("part").over(in_order) == F.col("part"))
+    return reduce(DataFrame.unionByName, all_lines).select(
+        "run_id", F.concat(F.when(follows_another, ", ").otherwise(""), "line").alias("line")
     )
-    return audit.unionByName(res).unionByName(exc)
 
 
 def evidence_summary(run_audit: DataFrame, results: DataFrame, exceptions: DataFrame) -> DataFrame:

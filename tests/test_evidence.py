@@ -4,30 +4,19 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter, defaultdict
+from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
+from claimgate import jobs
 from claimgate.operators import evidence as E
 from claimgate.plans.reset import reset_layers
 from claimgate.plans.store import Store
 from claimgate.sources.tables import ClaimTables
 
 
-def test_export_writes_each_runs_records_in_its_folder(spark, data_dir, tmp_folder):
-    t = ClaimTables(spark, f"{data_dir}/odd")
-    records = E.evidence_records(t.run_audit, t.control_results, t.claim_exceptions)
-    records.write.partitionBy("run_id").json(f"{tmp_folder}/runs")
-    back = spark.read.json(f"{tmp_folder}/runs")
-    per_run = {(r["run_id"], r["kind"]): r["n"] for r in back.groupBy("run_id", "kind").agg(F.count("*").alias("n")).collect()}
-    summary = {r["run_id"]: r for r in E.evidence_summary(t.run_audit, t.control_results, t.claim_exceptions).collect()}
-    for run_id, s in summary.items():
-        assert per_run[(run_id, "audit")] == 1
-        assert per_run.get((run_id, "result"), 0) == s["result_count"]
-        assert per_run.get((run_id, "exception"), 0) == s["exception_count"]
-    one = back.filter(F.col("kind") == "audit").first()
-    assert json.loads(one["record"])["run_id"] == one["run_id"]
-
-
 def test_upgrade_is_idempotent_and_fills_execution_time(spark, data_dir):
     results = ClaimTables(spark, f"{data_dir}/odd").control_results
     once = E.evidence_upgrade(results)
@@ -64,3 +53,28 @@ def test_layer_reset_empties_data_layers_and_keeps_evidence(spark, data_dir, tmp
     assert after["control_results"] == t.control_results.count() > 0
     emptied = store.current("claim_state")
     assert emptied.count() == 0 and emptied.schema == t.claim_state.schema
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_each_run_is_exported_as_one_document(spark, data_dir, tmp_folder, tables):
+    t = ClaimTables(spark, f"{data_dir}/{tables}")
+    jobs.export_evidence(t, f"{tmp_folder}/runs")
+    documents = {}
+    for path in Path(tmp_folder, "runs").glob("run_id=*"):
+        (file,) = path.glob("part-*")
+        documents[path.name.removeprefix("run_id=")] = json.loads(file.read_text())
+
+    def by_run(rows):
+        found = defaultdict(Counter)
+        for row in rows.select("run_id", F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})).collect():
+            found[row[0]][json.dumps(json.loads(row[1]))] += 1
+        return found
+
+    audit, results, exceptions = by_run(t.run_audit), by_run(t.control_results.distinct()), by_run(t.claim_exceptions)
+    assert documents.keys() == audit.keys()
+    for run, document in documents.items():
+        assert Counter([json.dumps(document["run_audit"])]) == audit[run]
+        assert Counter(map(json.dumps, document["control_results"])) == results[run]
+        assert Counter(map(json.dumps, document["claim_exceptions"])) == exceptions[run]
+    summary = {r["run_id"]: (r["result_count"], r["exception_count"]) for r in jobs.evidence_export(spark, t.folder).collect()}
+    assert summary == {run: (len(x["control_results"]), len(x["claim_exceptions"])) for run, x in documents.items()}
