@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimgate.llm.tables import saved, slices, text_key
+from claimgate.llm.tables import saved, slices, stored, text_key
 from claimgate.llm.words import SPACED, hash_words, join_hashes, mix
 
 #: Most bits of the filter that goes to the tasks (256 MB).
@@ -73,21 +73,39 @@ def _count_of_level(level: np.ndarray) -> np.ndarray:
     return np.where(level > 1, 1.44 * 2.0 ** (level - 1.0), level)
 
 
+def _shrink(grams: np.ndarray) -> bytes:
+    """Hashes as the steps between them in order, which have fewer bits, byte by byte."""
+    steps = np.diff(np.sort(grams), prepend=np.uint64(0))
+    return pa.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _expand(shrunk: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(shrunk, 8 * count, codec="zstd"), dtype=np.uint8)
+    return np.cumsum(np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64)[:, 0], dtype=np.uint64)
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of a level and all n-grams of a batch that have it, 8 bytes each."""
+    """Rows of a level and all n-grams of a batch that have it, in few bytes each."""
     for batch in batches:
-        grams, levels = batch.column("gram").to_numpy(), batch.column("level").to_numpy()
-        found = np.unique(levels)
-        packed = [grams[levels == level].tobytes() for level in found]
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(packed, pa.binary())], names=["level", "grams"])
+        grams, levels = batch.column("gram").to_numpy().view(np.uint64), batch.column("level").to_numpy()
+        found, counts = np.unique(levels, return_counts=True)
+        packed = [_shrink(grams[levels == level]) for level in found]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(found), pa.array(counts), pa.array(packed, pa.binary())], names=["level", "count", "grams"]
+        )
+
+
+def _packed(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+    """Each level of a batch of packed rows, with its n-grams."""
+    for level, count, grams in zip(*(batch.column(name).to_pylist() for name in ("level", "count", "grams"))):
+        yield level, _expand(grams, count)
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for level, grams in zip(batch.column("level").to_pylist(), batch.column("grams").to_pylist()):
-            grams = np.frombuffer(grams, dtype=np.int64)
+        for level, grams in _packed(batch):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(grams), pa.array(np.full(len(grams), level, dtype=np.int32))], names=["gram", "level"]
+                [pa.array(grams.view(np.int64)), pa.array(np.full(len(grams), level, dtype=np.int32))], names=["gram", "level"]
             )
 
 
@@ -96,7 +114,7 @@ def _level_grams(training: DataFrame, words: DataFrame) -> DataFrame:
     counted = training.select("text").mapInArrow(_count(True), "gram long, n long").unionByName(words)
     counted = counted.withColumn("segment", F.shiftrightunsigned("gram", 64 - _SEGMENTS_LOG2)).repartition("segment")
     grams = counted.groupBy("segment", "gram").agg(F.sum("n").alias("n")).select("gram", _level().alias("level"))
-    return saved(grams.mapInArrow(_pack, "level int, grams binary"))
+    return saved(grams.mapInArrow(_pack, "level int, count long, grams binary"))
 
 
 def _places(grams: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
@@ -115,8 +133,7 @@ def _fill(size: int) -> Callable:
         bits = np.zeros((size << _SEGMENTS_LOG2) // 8, dtype=np.uint8)
         touched = np.zeros(1 << _SEGMENTS_LOG2, dtype=bool)
         for batch in batches:
-            for most, grams in zip(batch.column("level").to_pylist(), batch.column("grams").to_pylist()):
-                grams = np.frombuffer(grams, dtype=np.uint64)
+            for most, grams in _packed(batch):
                 touched[grams >> np.uint64(64 - _SEGMENTS_LOG2)] = True
                 for level in range(1, most + 1):
                     for place in _places(grams, level, size):
@@ -135,8 +152,8 @@ class FrequencyFilter:
     """The filter's bits, and what is needed to turn levels into probabilities."""
 
     def __init__(self, words: DataFrame, grams: DataFrame):
-        levels = grams.groupBy("level").agg(F.sum(F.length("grams") / 8).alias("count")).collect()
-        levels = {row["level"]: int(row["count"]) for row in levels}
+        levels = grams.groupBy("level").agg(F.sum("count").alias("count")).collect()
+        levels = {row["level"]: row["count"] for row in levels}
         #: The least level that the filter holds; 1 if it holds all n-grams.
         self.least = 1
         while BITS_PER_ENTRY * self._entries(levels) > MAX_FILTER_BITS:
@@ -251,7 +268,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     token is unknown.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
-    words = saved(count_words(training))
+    words = stored(count_words(training), "word-counts")
     levelled = _level_grams(training, words)
     model = FrequencyFilter(words, levelled)
     levels = sorted(words.groupBy(_level().alias("level")).agg(F.count("*").alias("words"), F.sum("n").alias("n")).collect(), reverse=True)
@@ -266,12 +283,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     frequent = words.filter(_level() >= lowest).toArrow()
     grams, counts = frequent["gram"].to_numpy().view(np.uint64), frequent["n"].to_numpy()
     order = np.argsort(grams)
-    scored = saved(
+    scored = stored(
         docs.select("doc_id", text_key(), "text").mapInArrow(
             _score(model, grams[order], counts[order], total),
             f"doc_id {kind}, text_key long, n_tokens long, n_frequent long, frequent_base double, score double, "
             f"rare array<long>, unsettled {_UNSETTLED}",
-        )
+        ),
+        "text-scores",
     )
     rest = (
         scored.dropDuplicates(["doc_id", "text_key"])

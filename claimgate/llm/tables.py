@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimgate.sources.tables import ensure_checkpoint_dir
+from claimgate.sources.tables import ensure_checkpoint_dir, scratch_dir
 
 _SLICE_BYTES = 4 << 20
 SLICE_ROWS = 1 << 16
@@ -22,6 +22,13 @@ def saved(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``saved``, as a Parquet table, which takes less room where values are small or repeat."""
+    path = scratch_dir(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def text_key() -> Column:
     """Tells rows apart that share a doc_id but not their text; equal rows stay equal."""
     return F.xxhash64("text").alias("text_key")
