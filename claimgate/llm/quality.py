@@ -1,7 +1,7 @@
 """Document quality by distribution divergence.
 
 A document's histogram of character classes, and that of its language's most
-common words, are compared with the language's own, which are summed over the
+common words, are compared with the language's own, which are the mean over the
 whole corpus. The measure is the Jensen-Shannon distance, 0 for equal and 1 for
 disjoint histograms. Text in capitals, tables, symbol noise and word lists lie
 far from prose. Histograms of short texts are uneven by chance, so each
@@ -145,17 +145,26 @@ def _distance(counts: str, reference: str) -> Column:
 
 
 def _references(measured: DataFrame) -> DataFrame:
-    """Each language's histograms, summed over all its documents."""
+    """Each language's histograms: the mean of its documents' own, so that a long document counts like any other.
 
-    def summed(name: str, bins: int) -> Column:
-        return F.array(*[F.coalesce(F.sum(F.get(name, F.lit(i))), F.lit(0.0)) for i in range(bins)])
+    Documents that fail the base rules are left out.
+    """
+
+    def mean(name: str, bins: int) -> Column:
+        total = F.aggregate(name, F.lit(0.0), lambda a, x: a + x)
+        shares = [F.avg(F.when(total > 0, F.get(name, F.lit(i)) / total)) for i in range(bins)]
+        return F.array(*[F.coalesce(share, F.lit(0.0)) for share in shares])
 
-    return measured.groupBy(F.col("lang").alias("reference_lang")).agg(
-        summed("characters", len(CHARACTER_CLASSES) + 2).alias("reference_characters"),
-        summed("common_words", _LIST_LENGTH + 1).alias("reference_words"),
+    return measured.filter(~_fails_base_rules()).groupBy(F.col("lang").alias("reference_lang")).agg(
+        mean("characters", len(CHARACTER_CLASSES) + 2).alias("reference_characters"),
+        mean("common_words", _LIST_LENGTH + 1).alias("reference_words"),
     )
 
 
+def _fails_base_rules() -> Column:
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """One row per document row with its measures and a verdict.
 
@@ -170,12 +179,11 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     compared = measured.join(
         _references(measured), F.col("lang").eqNullSafe(F.col("reference_lang")), "left"
     )
-    base_failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     by_words = F.when(F.col("n_words") >= MIN_WORDS_FOR_COMMON_WORDS, _distance("common_words", "reference_words"))
     return (
         compared.withColumn("character_distance", _distance("characters", "reference_characters"))
         .withColumn("word_distance", by_words)
-        .withColumn("base_failed", base_failed)
+        .withColumn("base_failed", _fails_base_rules())
         .withColumn(
             "kept",
             ~F.col("base_failed")

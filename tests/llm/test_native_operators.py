@@ -65,6 +65,14 @@ def test_prose_is_kept_and_noise_is_dropped(spark):
     assert kept.columns == ["doc_id", "text", "lang", "source", "kept"]
 
 
+def test_one_very_long_junk_text_does_not_become_the_reference(spark):
+    rng = random.Random(4)
+    prose = [(n, sentence_text(rng, 400), "en", None) for n in range(40)]
+    junk = (100, " ".join(f"{n}|{n * 7}#ITEM" for n in range(60_000)), "en", None)
+    kept = drop_poor_documents(spark.createDataFrame([*prose, junk], DOCS))
+    assert {row["doc_id"] for row in kept.collect()} == set(range(40))
+
+
 def test_lines_are_dropped_by_their_share_of_a_source(spark):
     rows = [(n, f"Menu  \nown line {n}\n\nown end {n}", None, "big") for n in range(50)]
     rows += [(100 + n, f"Menu\nrare {n}", None, "mixed") for n in range(4)] + [(200 + n, f"text {n}", None, "mixed") for n in range(10)]
