@@ -26,12 +26,12 @@ from claimgate.llm.tables import slices
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|svg|iframe|object|textarea|select|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*)>",
+    r"|<[!?][^<>]*+>"
+    r"|<(/?)([a-z][a-z0-9:-]*+)((?:\"[^\"]*\"|'[^']*'|[^'\"<>]|<(?![a-z/!?]))*+)>",
     re.I | re.S,
 )
 _SPACE = re.compile(r"\s+")
-_LABEL = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
+_LABEL = re.compile(r"\b(class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
 _MARKS = re.compile(r"[.,;:!?。，！？、]")
 
@@ -52,6 +52,10 @@ FURNITURE = set(
     "disqus reply replies respond discussion related recommended recommendations complementary search pagination pager "
     "toolbar skip".split()
 )
+#: Words of these that are also topics: they count in a name only beside words for a piece of a page, and never in an id
+#: inside an article, where ids mark the places that links jump to.
+TOPICS = set("discussion side search related share sharing social notice alert reply replies respond rail skip login".split())
+PIECES = set("left right bar box block col column panel section area list items links buttons wrapper container content inner".split())
 #: Words in names of a page's heading, which is furniture, and in those of an article's heading, which is not.
 HEADINGS = {"header", "masthead"}
 ARTICLES = {"article", "post", "entry", "story", "content"}
@@ -62,38 +66,79 @@ SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 _SCOPES = {"ul", "ol", "dl", "table", "article", "section", "div", "main", "body", "blockquote"}
 
 
-def _is_furniture(name: str, labels: str, in_article: bool) -> bool:
-    words = {name, *re.split(r"[^a-z]+", labels)}
+def _is_furniture(name: str, labels: list[tuple[str, str]], in_article: bool) -> bool:
+    """Whether a tag's name, classes, role and id tell of page furniture."""
+    if name in FURNITURE or name in HEADINGS and not in_article:
+        return True
+    words = {word for _, label in labels for word in _WORDS.findall(label)}
     if not HEADINGS.isdisjoint(words) and not in_article and ARTICLES.isdisjoint(words):
         return True
-    return not FURNITURE.isdisjoint(words) and LAYOUT.isdisjoint(words)
+    if not LAYOUT.isdisjoint(words):
+        return False
+    for kind, label in labels:
+        for part in label.split():
+            words = set(_WORDS.findall(part))
+            if not words.isdisjoint(FURNITURE - TOPICS):
+                return True
+            if not words.isdisjoint(TOPICS) and words <= TOPICS | PIECES and not (kind == "id" and in_article):
+                return True
+    return False
+
+
+_WORDS = re.compile(r"[a-z]+")
+_NEVER_FURNITURE = {"html", "body", "article", "main", "h1", "h2", "h3", "h4", "h5", "h6"}
+
+
+class _Paths:
+    """Numbers for the paths of a page: a path is its parent's number and one more step."""
+
+    def __init__(self) -> None:
+        self.parents: list[int] = []
+        self._numbers: dict[tuple[int, str], int] = {}
+
+    def number(self, parent: int, step: str) -> int:
+        found = self._numbers.setdefault((parent, step), len(self.parents))
+        if found == len(self.parents):
+            self.parents.append(parent)
+        return found
+
+    def below(self, top: int) -> set[int]:
+        """A path and all paths that go on from it."""
+        inside = {top}
+        for number in range(top + 1, len(self.parents)):
+            if self.parents[number] in inside:
+                inside.add(number)
+        return inside
 
 
 class _Element:
-    """An open tag: its name, its path from the root, and whether it is page furniture."""
+    """An open tag: its name, the number of its path from the root, and whether it is page furniture."""
 
     __slots__ = ("name", "path", "outside", "article")
 
-    def __init__(self, name: str, attributes: str, parent: _Element | None):
-        labels = " ".join(match.strip("\"'").lower() for match in _LABEL.findall(attributes)) if "=" in attributes else ""
+    def __init__(self, name: str, attributes: str, parent: _Element | None, paths: _Paths):
+        labels = [(kind.lower(), text.strip("\"'").lower()) for kind, text in _LABEL.findall(attributes)] if "=" in attributes else []
         self.name = name
         in_article = name in ("article", "main") or bool(parent and parent.article)
         self.outside = (
             bool(parent and parent.outside)
             or name in OUTSIDE
-            or (name not in ("html", "body", "article", "main") and _is_furniture(name, labels, in_article))
+            or (name not in _NEVER_FURNITURE and _is_furniture(name, labels, in_article))
             or bool(_HIDDEN.search(attributes))
         )
-        step = name if name in ("html", "body") or not labels else f"{name}.{re.sub(r'[0-9]+', '', labels)}"
-        self.path = f"{parent.path}/{step}" if parent else step
-        #: The innermost <article> or <main> around the text, if any; articles side by side count as one.
-        self.article = f"{parent.path}/{name}" if name in ("article", "main") else parent.article if parent else ""
+        named = " ".join(text for _, text in labels)
+        step = name if name in ("html", "body") or not labels else f"{name}.{re.sub(r'[0-9]+', '', named)}"
+        above = parent.path if parent else -1
+        self.path = paths.number(above, step)
+        #: The innermost <article> or <main> around the text, or 0; articles side by side count as one.
+        self.article = paths.number(above, f"<{name}>") if name in ("article", "main") else parent.article if parent else 0
 
 
-def _blocks(html: str) -> list[tuple[_Element, str, int]]:
+def _blocks(html: str, paths: _Paths) -> list[tuple[_Element, str, int]]:
     """Blocks of text in page order: the element around it, its text, and the characters that are links."""
-    root = _Element("page", "", None)
+    root = _Element("page", "", None, paths)
     open_tags, blocks = [root], []
+    open_names: Counter[str] = Counter()
     pieces: list[str] = []
     holder, linked, links = root, 0, 0
 
@@ -104,8 +149,16 @@ def _blocks(html: str) -> list[tuple[_Element, str, int]]:
             blocks.append((holder, text, min(linked, len(text))))
         pieces, linked = [], 0
 
-    def close(count: int) -> None:
-        del open_tags[len(open_tags) - count :]
+    def close(names: set[str], scopes: set[str]) -> None:
+        """Close the innermost open tag of these names and all tags in it, unless a scope lies between."""
+        if any(open_names[name] for name in names):
+            for place in range(len(open_tags) - 1, 0, -1):
+                if open_tags[place].name in names:
+                    open_names.subtract(element.name for element in open_tags[place:])
+                    del open_tags[place:]
+                    return
+                if open_tags[place].name in scopes:
+                    return
 
     at = 0
     for match in _TAG.finditer(html):
@@ -127,19 +180,12 @@ def _blocks(html: str) -> list[tuple[_Element, str, int]]:
         if name in VOID or match[4].endswith("/") and name not in SELF_CLOSING:
             continue
         if match[2]:
-            for depth, element in enumerate(reversed(open_tags[1:]), 1):
-                if element.name == name:
-                    close(depth)
-                    break
+            close({name}, set())
             continue
         if name in SELF_CLOSING or open_tags[-1].name == "p":
-            for depth, element in enumerate(reversed(open_tags[1:]), 1):
-                if element.name == name or element.name == "p":
-                    close(depth)
-                    break
-                if element.name in _SCOPES:
-                    break
-        open_tags.append(_Element(name, match[4], open_tags[-1]))
+            close({name, "p"}, _SCOPES)
+        open_tags.append(_Element(name, match[4], open_tags[-1], paths))
+        open_names[name] += 1
     if at < len(html):
         if not pieces:
             holder = open_tags[-1]
@@ -148,12 +194,16 @@ def _blocks(html: str) -> list[tuple[_Element, str, int]]:
     return blocks
 
 
-def _path_scores(blocks: list[tuple[_Element, str, int]]) -> dict[str, float]:
-    """Text and punctuation per piece of each path, smoothed with the paths next to it, fused, and weighted by article tags."""
-    order: dict[str, int] = {}
+def _path_scores(blocks: list[tuple[_Element, str, int]]) -> tuple[dict[int, float], set[int]]:
+    """Text and punctuation per piece of each path, smoothed with the paths next to it, fused, and weighted by article tags.
+
+    Also returns the paths of lists of links: three pieces or more that are almost all links.
+    """
+    order: dict[int, int] = {}
     sums: list[list[float]] = []
-    articles: dict[str, str] = {}
-    marked: Counter[str] = Counter()
+    articles: dict[int, int] = {}
+    marked: Counter[int] = Counter()
+    all_links: Counter[int] = Counter()
     for element, text, linked in blocks:
         row = order.setdefault(element.path, len(order))
         if row == len(sums):
@@ -161,6 +211,7 @@ def _path_scores(blocks: list[tuple[_Element, str, int]]) -> dict[str, float]:
         sums[row][0] += len(text) - linked
         sums[row][1] += len(_MARKS.findall(text)) if linked < len(text) else 0
         sums[row][2] += 1
+        all_links[element.path] += linked >= 0.8 * len(text)
         articles[element.path] = element.article
         marked[element.article] += len(text) - linked
     length = [chars / pieces for chars, _, pieces in sums]
@@ -172,7 +223,8 @@ def _path_scores(blocks: list[tuple[_Element, str, int]]) -> dict[str, float]:
 
     total = max(1, marked.total())
     weights = [2 * marked[article] / total if article else 1 for article in articles.values()]
-    return dict(zip(order, (a * (1 + b) * weight for a, b, weight in zip(smooth(length), smooth(marks), weights))))
+    scores = dict(zip(order, (a * (1 + b) * weight for a, b, weight in zip(smooth(length), smooth(marks), weights))))
+    return scores, {path for path, row in order.items() if sums[row][2] >= 3 and all_links[path] >= 0.8 * sums[row][2]}
 
 
 def extract_main_text(html: str | None) -> str:
@@ -180,21 +232,23 @@ def extract_main_text(html: str | None) -> str:
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
     comments are left out. All blocks of the best path's container count,
-    headings and lists too; the container is the <article> or <main> around the
-    path, if there is one. A null page, or one without text, gives an empty text.
+    headings and lists too, but for lists of links; the container is the <article>
+    or <main> around the path, if there is one. A null page, or one without text, gives an empty text.
     """
-    blocks = [block for block in _blocks(html or "") if not block[0].outside]
+    paths = _Paths()
+    blocks = [block for block in _blocks(html or "", paths) if not block[0].outside]
     if not blocks:
         return ""
-    scores = _path_scores(blocks)
+    scores, link_lists = _path_scores(blocks)
     best = max((element for element, _, _ in blocks), key=lambda element: scores[element.path])
     threshold = sum(scores.values()) / len(scores) / 2
-    container = best.path.rpartition("/")[0]
+    container = paths.below(paths.parents[best.path])
     kept = []
     for element, text, linked in blocks:
         if best.article and element.article == best.article:
-            kept.append(text)
-        elif linked < 0.8 * len(text) and (scores[element.path] >= threshold or f"{element.path}/".startswith(f"{container}/")):
+            if element.path not in link_lists:
+                kept.append(text)
+        elif linked < 0.8 * len(text) and (scores[element.path] >= threshold or element.path in container):
             kept.append(text)
     return "\n".join(kept)
 

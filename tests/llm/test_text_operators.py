@@ -8,6 +8,7 @@ from __future__ import annotations
 import math
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -326,6 +327,25 @@ def test_all_posts_of_a_page_are_kept():
     assert extract_main_text(f"<body>{''.join(posts)}</body>").count("Short.") == 3
 
 
+def test_sections_named_for_their_topic_stay_and_lists_of_links_go():
+    page = (
+        '<main><h1>A trial</h1><section id="discussion"><p>We discuss, at length, what it means.</p></section>'
+        '<h2 id="side-effects">Side effects</h2><p>There are none, as far as we know.</p>'
+        '<div class="related-links"><p>Read this, too.</p></div><section id="comments"><p>First, I say.</p></section><ul>'
+        + "".join(f'<li><a href="/{n}">Another story, number {n}</a></li>' for n in range(4))
+        + "</ul></main>"
+    )
+    expected = "A trial\nWe discuss, at length, what it means.\nSide effects\nThere are none, as far as we know."
+    assert extract_main_text(page) == expected
+
+
+@pytest.mark.parametrize("piece", ["<a ", '<a href="x ', "<!", "<div>", "<center><li>a", "<div></x>", '<p "', "<"])
+def test_a_megabyte_of_broken_tags_takes_seconds(piece):
+    started = time.process_time()
+    extract_main_text(piece * (1_000_000 // len(piece)) + "The end, at last.")
+    assert time.process_time() - started < 20
+
+
 def test_odd_pages_have_defined_texts(spark):
     pages = [(1, None, None), (2, "u", ""), (3, "u", "<p>Only this"), (4, "u", "no tags at all &lt;"), (5, "u", "<nav>menu</nav>")]
     rows = extract_pages(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
