@@ -51,7 +51,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _count(take_pairs: bool) -> Callable:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, 16 << 20):
+        for part in slices(batches, 8 << 20):
             grams, counts = np.unique(_tokens(part.column("text"))[int(take_pairs)], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], names=["gram", "n"])
 
@@ -127,23 +127,28 @@ def _places(grams: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
 
 
 def _fill(size: int) -> Callable:
-    """Set the bits of all n-grams of a partition, and return the segments that have any."""
+    """Set the bits of all n-grams of a partition, and return its segments; a task holds no other part of the filter."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.zeros((size << _SEGMENTS_LOG2) // 8, dtype=np.uint8)
-        touched = np.zeros(1 << _SEGMENTS_LOG2, dtype=bool)
+        slots = np.full(1 << _SEGMENTS_LOG2, -1, dtype=np.int64)
+        bits = np.zeros(0, dtype=np.uint8)
         for batch in batches:
             for most, grams in _packed(batch):
-                touched[grams >> np.uint64(64 - _SEGMENTS_LOG2)] = True
+                segment = (grams >> np.uint64(64 - _SEGMENTS_LOG2)).astype(np.int64)
+                fresh = np.unique(segment[slots[segment] < 0])
+                if len(fresh):
+                    slots[fresh] = slots.max() + 1 + np.arange(len(fresh))
+                    bits = np.append(bits, np.zeros(len(fresh) * size // 8, dtype=np.uint8))
+                moved = (slots[segment] - segment) * size
                 for level in range(1, most + 1):
                     for place in _places(grams, level, size):
-                        bit = np.uint8(1) << (place & np.uint64(7)).astype(np.uint8)
-                        np.bitwise_or.at(bits, (place >> np.uint64(3)).astype(np.int64), bit)
-        numbers = np.flatnonzero(touched)
-        for at in range(0, len(numbers), 64):
-            part = numbers[at : at + 64]
-            packed = [bits[number * size // 8 : (number + 1) * size // 8].tobytes() for number in part]
-            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(packed, pa.binary())], names=["segment", "bits"])
+                        place = place.astype(np.int64) + moved
+                        np.bitwise_or.at(bits, place >> 3, np.uint8(1) << (place & 7).astype(np.uint8))
+        for number in np.flatnonzero(slots >= 0).tolist():
+            at = int(slots[number]) * size // 8
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number]), pa.array([bits[at : at + size // 8].tobytes()], pa.binary())], names=["segment", "bits"]
+            )
 
     return scan
 
@@ -160,9 +165,9 @@ class FrequencyFilter:
             self.least += 1
         #: Bits of a segment, in whole bytes; the last summand is for small corpora, whose segments fill unevenly.
         self.size = (BITS_PER_ENTRY * self._entries(levels) >> _SEGMENTS_LOG2) // 8 * 8 + 1024
-        rows = grams.filter(F.col("level") >= self.least).mapInArrow(_fill(self.size), "segment long, bits binary").collect()
+        filled = saved(grams.filter(F.col("level") >= self.least).mapInArrow(_fill(self.size), "segment long, bits binary"))
         self.bits = np.zeros((self.size << _SEGMENTS_LOG2) // 8, dtype=np.uint8)
-        for row in rows:
+        for row in filled.toLocalIterator():
             at = row["segment"] * self.size // 8
             self.bits[at : at + self.size // 8] |= np.frombuffer(row["bits"], dtype=np.uint8)
         by_level = words.groupBy(_level().alias("level")).count().collect()
