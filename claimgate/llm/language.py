@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from claimgate.llm.tables import slices
+from claimgate.llm.tables import free_name, slices
 from claimgate.llm.words import utf8
 
 #: Labelled texts taken for training, and landmarks among them, per language at most.
@@ -121,10 +121,11 @@ def identify_language(docs: DataFrame, training: DataFrame) -> DataFrame:
     if not names:
         return docs.drop("text").withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
     columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in others)
-    scored = docs.withColumn("has_letter", has_letter).select(*[field.name for field in others], "has_letter", "text")
+    lettered = free_name(docs, "has_letter")
+    scored = docs.withColumn(lettered, has_letter).select(*[field.name for field in others], lettered, "text")
     return (
-        scored.mapInArrow(_score(names, weights), f"{columns}, has_letter boolean, lang_pred string, score double")
-        .withColumn("lang_pred", F.when(F.col("has_letter"), F.col("lang_pred")).otherwise(UNDETERMINED))
-        .withColumn("score", F.when(F.col("has_letter"), F.col("score")).otherwise(0.0))
-        .drop("has_letter")
+        scored.mapInArrow(_score(names, weights), f"{columns}, {lettered} boolean, lang_pred string, score double")
+        .withColumn("lang_pred", F.when(F.col(lettered), F.col("lang_pred")).otherwise(UNDETERMINED))
+        .withColumn("score", F.when(F.col(lettered), F.col("score")).otherwise(0.0))
+        .drop(lettered)
     )

@@ -14,6 +14,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from claimgate.llm.tables import text_key
+
 #: Spellings that mean the same in a licence, after lower-casing and without punctuation.
 SPELLINGS = {
     "licence": "license",
@@ -77,17 +79,19 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
     """Which known licence each document is, and which licence notices it carries.
 
     docs needs doc_id and text; licenses holds license and text and is a short
-    reference list. Returns one row per doc_id: doc_id, license (null unless the
+    reference list. Returns one row per document: doc_id, license (null unless the
     whole text is a known licence) and notices (sorted, empty for none). Rows
-    that repeat a doc_id are taken together; the least licence id wins a tie.
+    equal in doc_id and text are one document, and rows that share only a doc_id,
+    or have none, are documents of their own. The least licence id wins a tie.
     Null and empty texts match nothing.
     """
     known = _digests(licenses.select("license", "text"))
     known = known.select("license", F.col("whole").alias("digest"), F.lit(True).alias("is_whole")).unionByName(
         known.filter(F.size("lines") == 1).select("license", F.col("lines")[0].alias("digest"), F.lit(False).alias("is_whole"))
     )
-    units = _digests(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))).select(
+    units = _digests(docs.select("doc_id", text_key(), F.coalesce("text", F.lit("")).alias("text"))).select(
         "doc_id",
+        "text_key",
         F.explode(
             F.concat(
                 F.array(F.struct(F.col("whole").alias("digest"), F.lit(True).alias("is_whole"))),
@@ -96,12 +100,13 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame) -> DataFrame:
         ).alias("unit"),
     )
     return (
-        units.select("doc_id", "unit.*")
+        units.select("doc_id", "text_key", "unit.*")
         .join(known.filter(F.col("digest").isNotNull()).distinct(), ["digest", "is_whole"], "left")
         .filter(F.col("is_whole") | F.col("license").isNotNull())
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_key")
         .agg(
             F.min(F.when(F.col("is_whole"), F.col("license"))).alias("license"),
             F.array_sort(F.collect_set(F.when(~F.col("is_whole"), F.col("license")))).alias("notices"),
         )
+        .drop("text_key")
     )

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimgate.llm.tables import free_name
+
 MAX_RATIO = 0.01
 MIN_PAGES = 5
 
@@ -52,14 +54,14 @@ def drop_boilerplate_lines(
     existing lines_dropped is replaced.
     """
     frequent = boilerplate_lines(docs.select(F.col(site).alias("site"), "text"), max_ratio, min_pages)
-    frequent = frequent.toDF("boilerplate_site", "boilerplate_keys")
+    of_site, keys, left = [free_name(docs, f"boilerplate_{part}") for part in ("site", "keys", "kept")]
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains("boilerplate_keys", _line_key(line)))
-    touched = F.col("boilerplate_keys").isNotNull()
-    joined = docs.drop("lines_dropped").join(frequent, F.col(site) == F.col("boilerplate_site"), "left")
+    kept = F.filter(lines, lambda line: (F.trim(line) == "") | ~F.array_contains(keys, _line_key(line)))
+    touched = F.col(keys).isNotNull()
+    joined = docs.drop("lines_dropped").join(frequent.toDF(of_site, keys), F.col(site) == F.col(of_site), "left")
     return (
-        joined.withColumn("boilerplate_kept", F.when(touched, kept))
-        .withColumn("lines_dropped", F.coalesce(F.size(lines) - F.size("boilerplate_kept"), F.lit(0)).cast("long"))
-        .withColumn("text", F.when(F.col("lines_dropped") > 0, F.array_join("boilerplate_kept", "\n")).otherwise(F.col("text")))
-        .drop("boilerplate_site", "boilerplate_keys", "boilerplate_kept")
+        joined.withColumn(left, F.when(touched, kept))
+        .withColumn("lines_dropped", F.coalesce(F.size(lines) - F.size(left), F.lit(0)).cast("long"))
+        .withColumn("text", F.when(F.col("lines_dropped") > 0, F.array_join(left, "\n")).otherwise(F.col("text")))
+        .drop(of_site, keys, left)
     )

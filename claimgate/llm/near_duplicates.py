@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimgate.llm.components import connected_components
-from claimgate.llm.tables import KeyFilter, saved, slices, text_key
+from claimgate.llm.tables import KeyFilter, free_name, saved, slices, text_key
 from claimgate.llm.words import ALPHANUMERIC, Words, hash_runs_of, hash_words, join_hashes, mix
 
 SHINGLE_WORDS = 5
@@ -293,9 +293,10 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     classes = find_near_duplicates(docs).filter(F.col("class_key").isNotNull())
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("first")
     kept = classes.groupBy("class_key").agg(first)
-    kept = saved(kept.select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key")))
-    same = (F.col("doc_id") == F.col("kept_id")) & (F.xxhash64("text") == F.col("kept_key"))
+    kept_id, kept_key = free_name(docs, "kept_id"), free_name(docs, "kept_key")
+    kept = saved(kept.select(F.col("first.doc_id").alias(kept_id), F.col("first.text_key").alias(kept_key)))
+    same = (F.col("doc_id") == F.col(kept_id)) & (F.xxhash64("text") == F.col(kept_key))
     named = docs.filter(F.col("text").isNotNull()).join(kept, same, "left_semi")
     unnamed = docs.filter(F.col("doc_id").isNull() & F.col("text").isNotNull()).dropDuplicates(["text"])
-    unnamed = unnamed.join(kept.filter(F.col("kept_id").isNull()), F.xxhash64("text") == F.col("kept_key"), "left_semi")
+    unnamed = unnamed.join(kept.filter(F.col(kept_id).isNull()), F.xxhash64("text") == F.col(kept_key), "left_semi")
     return named.unionByName(unnamed).unionByName(docs.filter(F.col("text").isNull()))

@@ -127,12 +127,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """Every occurrence but the first of each repeated span, as doc_id, text_key and a byte range.
 
     Occurrences are ordered by doc_id, with null first, then by place in the
-    text. The first pass finds the repeated spans, and the second lists where
+    text. Documents without a doc_id are told apart, and ordered, by their text. The first pass finds the repeated spans, and the second lists where
     they occur.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     rows, columns = docs.select("doc_id", text_key(), "text"), f"doc_id {kind}, text_key long, start long, end long, span long"
-    place = F.struct("doc_id", "start")
+    place = F.struct("doc_id", F.when(F.col("doc_id").isNull(), F.col("text_key")).alias("unnamed"), "start")
     first = saved(
         rows.mapInArrow(_list_spans(None), columns)
         .groupBy("span")
@@ -149,7 +149,8 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Of equal documents of 20 words or more, the one with the least doc_id keeps
     its text and the others become empty. Rows that share a doc_id count as one document: a span
-    that starts at the same place in several of them stays in all. Null and short
+    that starts at the same place in several of them stays in all. So do rows
+    without a doc_id that are equal in text. Null and short
     texts stay as they are.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -34,6 +34,14 @@ def text_key() -> Column:
     return F.xxhash64("text").alias("text_key")
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """name, lengthened until rows has no column of that name, for a column that an operator adds for its own use."""
+    taken = {column.lower() for column in rows.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def slices(batches: Iterator[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that their `text` columns hold about `size` bytes and at most SLICE_ROWS rows; a longer text stands alone."""
     for batch in batches:

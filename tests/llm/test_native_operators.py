@@ -92,6 +92,27 @@ def test_lines_on_a_few_percent_of_a_large_source_are_dropped(spark):
     assert found[40] == "own line 40" and found[1] == "own line 1\nYes."
 
 
+def test_dropped_lines_equal_brute_force(spark):
+    rng = random.Random(11)
+    lines = [f"line {n}" for n in range(30)]
+    pages = [
+        (i, "\n".join(rng.choice(["", " "]) + rng.choice(lines[: rng.randrange(1, 31)]) for _ in range(rng.randrange(6))), "en", rng.choice("ab"))
+        for i in range(120)
+    ]
+    pages += [(200, None, "en", "a"), (201, "line 0", "en", None)]
+    expected = {}
+    for doc_id, text, _, site in pages:
+        others = [page[1] or "" for page in pages if page[3] == site]
+        kept = []
+        for line in (text or "").split("\n"):
+            found = sum(line.strip(" ") in [other.strip(" ") for other in page.split("\n")] for page in others)
+            if not line.strip(" ") or site is None or found < 5 or found <= 0.2 * len(others):
+                kept.append(line)
+        expected[doc_id] = text and "\n".join(kept)
+    found = drop_boilerplate_lines(spark.createDataFrame(pages, DOCS), "source", max_ratio=0.2).collect()
+    assert {row["doc_id"]: row["text"] for row in found} == expected
+
+
 def test_long_licenses_are_known(spark):
     names = {row["license"] for row in licenses.known_licenses(spark).collect() if len(row["text"]) > 5000}
     assert names >= {"Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"}
@@ -115,6 +136,16 @@ def test_licenses_are_found_by_their_whole_text(spark):
     assert [found[10 + n][0] for n in range(len(rows) - 7)] == [path.stem for path in sorted(folder.glob("*.txt"))]
 
 
+def test_documents_without_an_id_keep_their_own_licences(spark):
+    folder = Path(licenses.__file__).parent / "license_texts"
+    mit, isc = [(folder / f"{name}.txt").read_text() for name in ("MIT", "ISC")]
+    rows = [(None, mit), (None, isc), (None, "no licence"), (7, mit), (7, isc), (7, isc)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licenses.scan_licenses(docs, licenses.known_licenses(spark)).collect()
+    expected = [(None, "MIT"), (None, "ISC"), (None, None), (7, "MIT"), (7, "ISC")]
+    assert sorted(((row["doc_id"], row["license"]) for row in found), key=str) == sorted(expected, key=str)
+
+
 def test_components_equal_union_find(spark):
     rng = random.Random(3)
     edges = [(rng.randrange(400), rng.randrange(400)) for _ in range(250)] + [(n, n + 1) for n in range(1000, 1040)]

@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from claimgate.llm import language, mixing, near_duplicates, ngram_model, words
 from claimgate.llm.contamination import drop_contaminated, find_contamination, is_contaminated
 from claimgate.llm.language import identify_language
+from claimgate.llm.line_frequency import drop_boilerplate_lines
 from claimgate.llm.main_text import extract_main_text, extract_pages
 from claimgate.llm.ngram_model import score_texts
+from claimgate.llm.quality import drop_poor_documents
 from claimgate.llm.sentence_spans import drop_repeated_passages
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -207,6 +209,14 @@ def test_a_repeated_passage_stays_only_where_it_comes_first(spark):
     assert [found[n]["text"] for n in range(10, 15)] == [text for _, text in rows[6:]]
 
 
+def test_documents_without_an_id_are_told_apart(spark):
+    shared, ends = prose(60, 60), [prose(seed, 40) for seed in (61, 62, 63)]
+    texts = [" ".join(shared) + ". " + " ".join(end) + "." for end in ends]
+    found = drop_repeated_passages(frame(spark, [(None, text) for text in texts])).collect()
+    assert sum(" ".join(shared) in row["text"] for row in found) == 1
+    assert all(sum(" ".join(end) in row["text"] for row in found) == 1 for end in ends)
+
+
 def test_copies_become_empty_whatever_their_last_sentence(spark):
     rows = []
     for last in range(1, 21):
@@ -377,6 +387,26 @@ def test_mixture_meets_its_targets(spark):
     assert sorted(map(tuple, taken.collect()), key=str) == sorted(map(tuple, mixing.Mixture(frame(spark, rows)).taken().collect()), key=str)
 
 
+def test_extra_columns_keep_their_values_whatever_their_names(spark):
+    """The names are those that operators use for columns of their own."""
+    names = ["kept_id", "kept_key", "boilerplate_site", "Boilerplate_Keys", "boilerplate_kept", "has_letter", "text_key", "class_id"]
+    names += ["class_key", "node", "site", "line", "pages", "n_words", "n_hit", "items", "item_id", "kept", "reference", "distance"]
+    rows = [(i, " ".join(prose(300 + i // 2, 80)), "en", "web") for i in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    docs = docs.select("*", *[F.concat(F.lit(name), "doc_id").alias(name) for name in names])
+    benchmark = spark.createDataFrame([("q1", "text of no document")], "item_id string, text string")
+    for n_rows, found in [
+        (3, near_duplicates.drop_near_duplicates(docs)),
+        (6, drop_boilerplate_lines(docs, "source")),
+        (6, identify_language(docs, docs)),
+        (6, drop_contaminated(docs, benchmark)),
+        (None, drop_poor_documents(docs)),
+    ]:
+        kept = found.collect()
+        assert n_rows in (None, len(kept))
+        assert all(row[name] == f"{name}{row['doc_id']}" for row in kept for name in names)
+
+
 def test_operators_accept_empty_tables(spark):
     docs = frame(spark, [])
     benchmark = spark.createDataFrame([], "item_id long, text string")
