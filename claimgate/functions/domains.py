@@ -100,6 +100,7 @@ FAILED_STATUSES = [FAIL, ERROR]
 NIGHTLY_DATASET = "CLAIMS_NIGHTLY"
 PROMOTED_DATASET = "CLAIMS_SNAPSHOT"
 PROMOTED_STATUS = "PROMOTED"
+WITHDRAWN_STATUS = "WITHDRAWN"
 NEGATIVE_AMOUNT_MESSAGE = "Negative financial amount"
 DUPLICATE_KEY_MESSAGE = "Duplicate claim id in batch"
 

@@ -13,6 +13,7 @@ fixed refresh time for mart rebuilds.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from claimgate.operators import controls as C
 from claimgate.operators import evidence as E
 from claimgate.operators import gates as G
 from claimgate.operators import history as H
+from claimgate.operators import profile, recheck, sharing
 from claimgate.operators import promote as P
 from claimgate.operators import register as R
 from claimgate.operators.classification import column_classes, with_classification
@@ -32,6 +34,7 @@ from claimgate.plans import nightly as N
 from claimgate.plans import suite as S
 from claimgate.plans.reset import reset_layers
 from claimgate.plans.store import Store
+from claimgate.plans.withdraw import withdraw_batch as withdraw
 from claimgate.sources import landing as L
 from claimgate.sources import raw as W
 from claimgate.sources.received import load_received
@@ -665,15 +668,42 @@ def window_distinct_claims(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ history and reconciliation
 
 
+def _promoted(t: ClaimTables) -> DataFrame:
+    """The landed batches that were promoted."""
+    return H.promoted_batches(t.promotion_log, t.run_audit).join(_keys(t), ["feed", "batch_date"], "left_semi")
+
+
 def claim_history(spark: SparkSession, folder: str) -> DataFrame:
     """The dated versions of every claim in the promoted batches, stored as a table."""
     t = _t(spark, folder)
-    promoted = H.promoted_batches(t.promotion_log, t.run_audit).join(_keys(t), ["feed", "batch_date"], "left_semi")
-    latest = P.latest_per_key_ordered(W.snapshot_projection(t.snapshot_rows), promoted)
+    latest = P.latest_per_key_ordered(W.snapshot_projection(t.snapshot_rows), _promoted(t))
     store = _store(spark, "claim-history")
     return spark.read.parquet(store.write_version("claim_history", H.claim_history(latest)))
 
 
+def loss_development(spark: SparkSession, folder: str) -> DataFrame:
+    """Claims and amounts per loss month after each promoted batch date."""
+    t = _t(spark, folder)
+    promoted = _promoted(t)
+    latest = P.latest_per_key_ordered(W.snapshot_projection(t.snapshot_rows), promoted)
+    written = P.latest_keyed(latest, ["batch_date", "claim_id"])
+    return H.loss_development(written, t.claim_state, promoted.select("batch_date").distinct())
+
+
+def withdraw_batch(spark: SparkSession, folder: str, batch_date: dt.date | None = None) -> DataFrame:
+    """The claim state without the batches of one date (by default the newest promoted one), stored with its mart."""
+    t = _t(spark, folder)
+    day = batch_date or _promoted(t).agg(F.max("batch_date")).first()[0]
+    return spark.read.parquet(withdraw(t, _store(spark, "withdrawal"), day, DEFAULT_REFRESH_TS))
+
+
+def evidence_recheck(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded control results that a rerun over the loaded data does not confirm."""
+    t, i = _inputs(spark, folder)
+    rerun = S.evaluate_suite(i, _entries(t))
+    return recheck.evidence_recheck(recheck.last_finished_runs(t.run_audit), t.control_results, t.promotion_log, rerun)
+
+
 def event_snapshot_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Claims whose events and snapshot row of one batch disagree."""
     t = _t(spark, folder)
@@ -681,6 +711,28 @@ def event_snapshot_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     return H.event_snapshot_mismatches(W.raw_events(t.event_rows), latest)
 
 
+# ------------------------------------------------------------------ profile and release
+
+
+def snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill rate, value counts and lengths of every snapshot field of each feed."""
+    return profile.snapshot_profile(W.current_snapshot_rows(_t(spark, folder).snapshot_rows))
+
+
+def shareable_claims(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+    """The curated claims with pseudonyms for identifiers, stored beside the events for release.
+
+    The secret is the parameter, or the session's ``spark.claimgate.pseudonymSecret``.
+    Without either, a random one is used, and the pseudonyms match no other release.
+    """
+    t = _t(spark, folder)
+    secret = secret or spark.conf.get("spark.claimgate.pseudonymSecret", None) or secrets.token_hex(32)
+    store = _store(spark, "release")
+    named = W.named_event_rows(W.current_event_rows(t.event_rows))
+    store.write_version("events", sharing.shareable_events(P.events_upsert(named), secret))
+    return spark.read.parquet(store.write_version("claims", sharing.with_pseudonyms(t.claim_state.select(*D.STATE_COLUMNS), secret)))
+
+
 # ------------------------------------------------------------------ streams
 
 

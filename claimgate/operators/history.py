@@ -1,4 +1,4 @@
-"""Dated claim history, reconciliation of events with snapshots, and claims per window."""
+"""Dated claim history, loss development, reconciliation of events with snapshots, and claims per window."""
 
 from __future__ import annotations
 
@@ -13,11 +13,13 @@ from claimgate.operators.promote import latest_by
 BATCH_KEY = ["feed", "batch_date"]
 HISTORY_FIELDS = [c for c in D.STATE_COLUMNS if c not in ("claim_id", "batch_date", "loaded_at")]
 SKETCH_LOG_SIZE = 16
+LOSS_AMOUNTS = {"incurred": "claim_amount_incurred", "paid": "paid_amount_to_date", "reserve": "reserve_amount"}
 
 
 def promoted_batches(promotion_log: DataFrame, run_audit: DataFrame) -> DataFrame:
-    """The batches with a promoted run."""
-    promoted = promotion_log.filter(F.col("status") == D.PROMOTED_STATUS).select("run_id")
+    """The batches with a promoted run that was not withdrawn."""
+    withdrawn = promotion_log.filter(F.col("status") == D.WITHDRAWN_STATUS).select("run_id")
+    promoted = promotion_log.filter(F.col("status") == D.PROMOTED_STATUS).select("run_id").join(withdrawn, "run_id", "left_anti")
     runs = run_audit.select("run_id", run_feed().alias("feed"), "batch_date")
     return runs.join(promoted, "run_id", "left_semi").select(*BATCH_KEY).distinct()
 
@@ -44,6 +46,64 @@ def claim_history(latest: DataFrame) -> DataFrame:
     )
 
 
+def loss_development(promoted: DataFrame, state: DataFrame, dates: DataFrame) -> DataFrame:
+    """Claims and amounts per loss month, as the curated state stood after each promoted date.
+
+    ``promoted`` holds the row that each date's merge writes per claim, ``state``
+    the rows from before the first date, and ``dates`` the promoted dates. Rather
+    than building every date's state, each row adds to its loss month on the date
+    that writes it and takes away on the date that replaces it; running totals
+    over these few changes give all dates. A written row replaces every state row
+    with its claim id, so it counts once for each of them.
+    """
+    measures = ["claim_count", *LOSS_AMOUNTS]
+    month = F.trunc("loss_date", "month").alias("loss_month")
+    amounts = {name: F.coalesce(column, F.lit(0)) for name, column in LOSS_AMOUNTS.items()}
+    written = promoted.select(
+        "claim_id", F.col("batch_date").alias("since"), month, F.lit(1).cast("bigint").alias("claim_count"),
+        *[amount.alias(name) for name, amount in amounts.items()],
+    )
+    stored = state.groupBy("claim_id", month).agg(
+        F.count("*").alias("claim_count"), *[F.sum(amount).alias(name) for name, amount in amounts.items()]
+    )
+    rows = written.unionByName(stored.withColumn("since", F.lit(None).cast("date")))
+    claim, was_stored = Window.partitionBy("claim_id"), F.col("since").isNull()
+    next_date = F.lead("since").over(claim.orderBy("since"))
+    copies = F.coalesce(F.sum(F.when(was_stored, F.col("claim_count"))).over(claim), F.lit(1))
+    lives = (
+        rows.filter(F.col("claim_id").isNotNull())
+        .withColumn("until", F.when(was_stored, F.min("since").over(claim)).otherwise(next_date))
+        .withColumn("times", F.when(was_stored, F.lit(1)).otherwise(copies))
+    )
+    # Rows without a claim id are never replaced, and need no window.
+    unnamed = rows.filter(F.col("claim_id").isNull()).withColumns({"until": F.lit(None).cast("date"), "times": F.lit(1).cast("bigint")})
+    first, last = dates.agg(F.min("batch_date"), F.count("*")).first()
+    enters = F.struct(F.coalesce("since", F.lit(first).cast("date")).alias("date"), F.lit(1).alias("sign"))
+    leaves = F.struct(F.col("until").alias("date"), F.lit(-1).alias("sign"))
+    changes = (
+        lives.unionByName(unnamed)
+        .select("loss_month", "times", *measures, F.inline(F.array(enters, leaves)))
+        .groupBy("date", "loss_month")
+        .agg(*[F.sum(F.col(name) * F.col("times") * F.col("sign")).alias(name) for name in measures])
+    )
+    steps = dates.select(F.col("batch_date").alias("date"), F.row_number().over(Window.orderBy("batch_date")).alias("step"))
+    in_order = Window.partitionBy("loss_month").orderBy("step")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    until = F.coalesce(F.lead("step").over(in_order), F.lit(last + 1)) - 1
+    totals = changes.join(steps, "date").select(
+        "loss_month", F.sequence("step", until.cast("int")).alias("steps"), *[F.sum(name).over(so_far).alias(name) for name in measures]
+    )
+    return (
+        totals.filter(F.col("claim_count") > 0)
+        .withColumn("step", F.explode("steps"))
+        .join(steps, "step")
+        .select(
+            F.col("date").alias("valuation_date"), "loss_month", F.col("claim_count").cast("bigint").alias("claim_count"),
+            *[F.col(name).cast("decimal(28,2)").alias(name) for name in LOSS_AMOUNTS],
+        )
+    )
+
+
 def event_snapshot_mismatches(events: DataFrame, latest: DataFrame) -> DataFrame:
     """Claims of a batch whose events have no snapshot row, or report another status than it.
 

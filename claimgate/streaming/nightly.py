@@ -51,7 +51,7 @@ VERSION_SCHEMA = (
     "src_filename string, src_file_row_number bigint, decision bigint"
 )
 PROMOTION_SCHEMA = "run_id string, dataset_name string, promoted_ts timestamp_ntz, status string, feed string, batch_date date"
-WITHDRAWN = "WITHDRAWN"
+WITHDRAWN = D.WITHDRAWN_STATUS
 BATCH_KEY = N.BATCH_KEY
 
 
