@@ -49,11 +49,12 @@ CANDIDATE_SCHEMA = (
 
 
 def file_stream(spark: SparkSession, folder: str, file_glob: str, schema: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files matching ``file_glob`` in ``folder`` as a stream."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    """Parquet tables matching ``file_glob`` in ``folder`` as a stream; each is one file or a folder of part files."""
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    # In braces, a plain name is a pattern too: Spark streams a single file only when a pattern finds it.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{file_glob}}}")
 
 
 def run_available(stream: DataFrame, handler, checkpoint: str, name: str) -> None:

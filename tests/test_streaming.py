@@ -84,3 +84,14 @@ def test_event_count_stream_equals_warning_control_counts(spark, data_dir, tmp_f
         "feed", F.col("batch_date").alias("batch_day"), "event_rows", F.col("bad_event_type_rows").alias("unknown_type_rows")
     )
     assert _ms(got, got.columns) == _ms(expect, got.columns)
+
+
+def test_tables_of_one_or_many_files_stream_whole(spark, tmp_folder):
+    rows = spark.range(20).selectExpr("CAST(id AS STRING) AS event")
+    rows.repartition(3).write.parquet(f"{tmp_folder}/events.parquet")
+    pq.write_table(rows.toArrow(), f"{tmp_folder}/event.parquet")
+    for name in ("events.parquet", "event.parquet"):
+        seen = []
+        stream = I.file_stream(spark, tmp_folder, name, "event string")
+        I.run_available(stream, lambda batch, _: seen.extend(r["event"] for r in batch.collect()), f"{tmp_folder}/{name}-progress", "whole")
+        assert sorted(seen, key=int) == [str(i) for i in range(20)]
