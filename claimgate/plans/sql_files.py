@@ -6,7 +6,7 @@ and the entry's params, and reads the claims as ``snapshot`` and ``events`` and
 the evidence as ``run_audit`` and ``control_results``.
 
 A query runs once for all runs, joined laterally to the list of runs. Spark can't
-do this for every query, for example not for one that returns a bind beside an
+do this for every query, for example not for one that uses a bind inside an
 aggregate. Such a query runs for a group of runs at a time, each with its own
 values bound. Where a group fails on its data, its runs are evaluated one by one,
 so that only the runs at fault report an error.
@@ -15,6 +15,7 @@ so that only the runs at fault report an error.
 from __future__ import annotations
 
 import posixpath
+import re
 from functools import reduce
 
 from pyspark.errors import AnalysisException, PySparkException
@@ -39,6 +40,8 @@ _FOUND_SCHEMA = (
     "details string, error string"
 )
 _RUNS_AT_ONCE = 32
+_SELECT = re.compile(r"\s*SELECT\b", re.I)
+_CLAUSE_BY = re.compile(r"\bBY\b", re.I)
 _NOTHING_RETURNED = "the query returned no row"
 _ERROR_RETURNED = "the query returned the status ERROR"
 
@@ -124,14 +127,29 @@ def _in_groups(spark: SparkSession, runs: DataFrame, entry: ControlEntry, query:
     return spark.createDataFrame(found + (evaluate(group) if group else []), _FOUND_SCHEMA)
 
 
+def _forms(query: str) -> list[str]:
+    """The query, and a form of it that may also return binds beside its aggregates.
+
+    Where a column refers to an earlier one of the same list, Spark computes the
+    aggregates first and the list from them, and there the run's values are at hand.
+    Columns put in front would shift the places that GROUP BY 1 or ORDER BY 1 name.
+    """
+    if not _SELECT.match(query) or _CLAUSE_BY.search(query):
+        return [query]
+    return [query, _SELECT.sub("SELECT 1 AS _claimgate_first, _claimgate_first AS _claimgate_second,", query, count=1)]
+
+
 def _evaluate(spark: SparkSession, runs: DataFrame, entry: ControlEntry, query: str) -> DataFrame:
     body = query.strip().rstrip(";")
-    try:
-        return _all_at_once(spark, entry, body).checkpoint(eager=True)
-    except PySparkException as error:
-        if error.getCondition() is None:
-            raise
-        return _in_groups(spark, runs, entry, body)
+    for form in _forms(body):
+        try:
+            return _all_at_once(spark, entry, form).checkpoint(eager=True)
+        except PySparkException as error:
+            if error.getCondition() is None:
+                raise
+            if not isinstance(error, AnalysisException):
+                break
+    return _in_groups(spark, runs, entry, body)
 
 
 def evaluate_sql_files(tables: ClaimTables, entries: list[ControlEntry], folder: str) -> DataFrame:

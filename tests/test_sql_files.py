@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from claimgate.operators.register import entries_from_rows
+from claimgate.plans import sql_files
 from claimgate.plans.sql_files import SqlFileError, evaluate_sql_files, read_sql_file
 from claimgate.sources.tables import ClaimTables, ensure_checkpoint_dir
 from tests.factories import event_frame, event_row, snapshot_frame, snapshot_row
@@ -60,6 +61,14 @@ def test_results_follow_the_files(tables, tmp_folder):
         assert r["position"] == paths.index(path) + 1
 
 
+def test_a_bind_beside_aggregates_needs_one_query_for_all_runs(tables, tmp_folder, monkeypatch):
+    Path(tmp_folder, "errors.sql").write_text(QUERIES["errors.sql"])
+    monkeypatch.setattr(sql_files, "_in_groups", lambda *_: pytest.fail("evaluated group by group"))
+    found = evaluate_sql_files(tables, entries_from_rows([{"control_id": "errors", "sql_path": "errors.sql"}]), tmp_folder)
+    rows = {(r["run_id"], r["status"], r["total_count"], r["fail_count"], r["variance"], r["details"]) for r in found.collect()}
+    assert rows == {("r1", "FAIL", 2, 1, 3.5, "run r1"), ("r2", "PASS", 1, 0, None, "run r2")}
+
+
 @pytest.mark.parametrize("path", ["../x.sql", "a/../../x.sql", "/etc/hostname", "file:///etc/hostname", "*.sql", ""])
 def test_files_outside_the_folder_are_refused(spark, tmp_folder, path):
     Path(tmp_folder, "x.sql").write_text("SELECT 1")
