@@ -4,8 +4,9 @@ The counts of words and word pairs are quantised to powers of two. An n-gram of
 level q enters the filter q times, as (n-gram, 1) to (n-gram, q); its level is
 read back by probing 1, 2, ... until a probe fails. The filter is sized by the
 corpus's histogram to hold every n-gram, and goes to every task. Where it would
-outgrow a broadcast, it holds the frequent n-grams, and tokens that need others
-are looked up by a join.
+outgrow a broadcast, it holds all words and the frequent pairs. The other pairs
+fill a second filter that stays in parts: the texts' tokens that need it are sent
+to its parts in a few bytes each, and their scores are summed for each text.
 
 A word's probability mixes its share after the word before it with its share
 among all words. Beside the model's score, the exact unigram baseline is
@@ -18,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +38,10 @@ FREQUENT_WORDS = 1 << 20
 _END = np.uint64(0x5851F42D4C957F2D)
 #: Parts of the filter, by the first bits of the n-gram's hash.
 _SEGMENTS_LOG2 = 12
+#: Parts of the second filter; each is some segments, and is looked up in one go.
+_PARTS_LOG2 = 10
+#: The bits of a pair's hash that the second filter uses; the others are not worth sending.
+_SENT_BITS = np.uint64(0xFFFFFFFFFFFF0000)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,15 +79,26 @@ def _count_of_level(level: np.ndarray) -> np.ndarray:
     return np.where(level > 1, 1.44 * 2.0 ** (level - 1.0), level)
 
 
+def _zip(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers, compressed byte by byte: first all lowest bytes of a column, then the next ones."""
+    planes = [column.view(np.uint8).reshape(len(column), -1).T.tobytes() for column in columns]
+    return pa.compress(b"".join(planes), codec="zstd", asbytes=True)
+
+
+def _unzip(zipped: bytes, count: int, *kinds: type) -> list[np.ndarray]:
+    sizes = [np.dtype(kind).itemsize for kind in kinds]
+    planes = np.frombuffer(pa.decompress(zipped, count * sum(sizes), codec="zstd"), dtype=np.uint8).reshape(-1, count)
+    ends = np.cumsum(sizes)
+    return [np.ascontiguousarray(planes[end - size : end].T).view(kind)[:, 0] for end, size, kind in zip(ends, sizes, kinds)]
+
+
 def _shrink(grams: np.ndarray) -> bytes:
-    """Hashes as the steps between them in order, which have fewer bits, byte by byte."""
-    steps = np.diff(np.sort(grams), prepend=np.uint64(0))
-    return pa.compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes(), codec="zstd", asbytes=True)
+    """Hashes as the steps between them in order, which have fewer bits."""
+    return _zip(np.diff(np.sort(grams), prepend=np.uint64(0)))
 
 
 def _expand(shrunk: bytes, count: int) -> np.ndarray:
-    planes = np.frombuffer(pa.decompress(shrunk, 8 * count, codec="zstd"), dtype=np.uint8)
-    return np.cumsum(np.ascontiguousarray(planes.reshape(8, -1).T).view(np.uint64)[:, 0], dtype=np.uint64)
+    return np.cumsum(_unzip(shrunk, count, np.uint64)[0], dtype=np.uint64)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,18 +118,14 @@ def _packed(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
         yield level, _expand(grams, count)
 
 
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for level, grams in _packed(batch):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(grams.view(np.int64)), pa.array(np.full(len(grams), level, dtype=np.int32))], names=["gram", "level"]
-            )
+def _by_segment(grams: DataFrame) -> DataFrame:
+    return grams.withColumn("segment", F.shiftrightunsigned("gram", 64 - _SEGMENTS_LOG2)).repartition("segment")
 
 
 def _level_grams(training: DataFrame, words: DataFrame) -> DataFrame:
     """The level of every word and pair, packed; a segment's n-grams lie in one partition."""
     counted = training.select("text").mapInArrow(_count(True), "gram long, n long").unionByName(words)
-    counted = counted.withColumn("segment", F.shiftrightunsigned("gram", 64 - _SEGMENTS_LOG2)).repartition("segment")
+    counted = _by_segment(counted)
     grams = counted.groupBy("segment", "gram").agg(F.sum("n").alias("n")).select("gram", _level().alias("level"))
     return saved(grams.mapInArrow(_pack, "level int, count long, grams binary"))
 
@@ -126,7 +139,21 @@ def _places(grams: np.ndarray, level: int, size: int) -> Iterator[np.ndarray]:
         yield start + ((low + np.uint64(probe) * step & np.uint64(0xFFFFFFFF)) * np.uint64(size) >> np.uint64(32))
 
 
-def _fill(size: int) -> Callable:
+def _probe(bits: np.ndarray, size: int, grams: np.ndarray, start: int = 0) -> np.ndarray:
+    """The levels of n-grams, by probing level after level until one is missing; `bits` starts at the filter's bit `start`."""
+    level = np.zeros(len(grams), dtype=np.int64)
+    active = np.arange(len(grams))
+    while len(active):
+        found = np.ones(len(active), dtype=bool)
+        for place in _places(grams[active], int(level[active[0]]) + 1, size):
+            place -= np.uint64(start)
+            found &= (bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+        active = active[found]
+        level[active] += 1
+    return level
+
+
+def _fill(size: int, used: np.uint64 = ~np.uint64(0)) -> Callable:
     """Set the bits of all n-grams of a partition, and return its segments; a task holds no other part of the filter."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +168,7 @@ def _fill(size: int) -> Callable:
                     bits = np.append(bits, np.zeros(len(fresh) * size // 8, dtype=np.uint8))
                 moved = (slots[segment] - segment) * size
                 for level in range(1, most + 1):
-                    for place in _places(grams, level, size):
+                    for place in _places(grams & used, level, size):
                         place = place.astype(np.int64) + moved
                         np.bitwise_or.at(bits, place >> 3, np.uint8(1) << (place & 7).astype(np.uint8))
         for number in np.flatnonzero(slots >= 0).tolist():
@@ -153,92 +180,159 @@ def _fill(size: int) -> Callable:
     return scan
 
 
+def _log_probability(pair: np.ndarray, word: np.ndarray, before: np.ndarray, total: float) -> np.ndarray:
+    """log10 of a token's smoothed probability after the token before it, from the levels of the pair and of both tokens."""
+    after = np.minimum(1.0, _count_of_level(pair) / np.maximum(_count_of_level(before), 1))
+    return np.log10(PAIR_SHARE * after + (1 - PAIR_SHARE) * (_count_of_level(word) + 1) / total)
+
+
 class FrequencyFilter:
     """The filter's bits, and what is needed to turn levels into probabilities."""
 
     def __init__(self, words: DataFrame, grams: DataFrame):
         levels = grams.groupBy("level").agg(F.sum("count").alias("count")).collect()
         levels = {row["level"]: row["count"] for row in levels}
-        #: The least level that the filter holds; 1 if it holds all n-grams.
+        by_level = {row["level"]: row["count"] for row in words.groupBy(_level().alias("level")).count().collect()}
+
+        def bits() -> int:
+            kept = sum(level * count for level, count in levels.items() if level >= self.least)
+            return BITS_PER_ENTRY * (kept + sum(level * count for level, count in by_level.items() if level < self.least))
+
+        #: The least level of the pairs that the filter holds; 1 if it holds all of them.
         self.least = 1
-        while BITS_PER_ENTRY * self._entries(levels) > MAX_FILTER_BITS:
+        while bits() > MAX_FILTER_BITS and self.least <= max(levels):
             self.least += 1
         #: Bits of a segment, in whole bytes; the last summand is for small corpora, whose segments fill unevenly.
-        self.size = (BITS_PER_ENTRY * self._entries(levels) >> _SEGMENTS_LOG2) // 8 * 8 + 1024
-        filled = saved(grams.filter(F.col("level") >= self.least).mapInArrow(_fill(self.size), "segment long, bits binary"))
+        self.size = (bits() >> _SEGMENTS_LOG2) // 8 * 8 + 1024
+        others = sum(level * count for level, count in levels.items() if level < self.least)
+        #: Bits of a segment of the second filter.
+        self.others_size = (BITS_PER_ENTRY * others >> _SEGMENTS_LOG2) // 8 * 8 + 1024
+        kept = grams.filter(F.col("level") >= self.least)
+        if self.least > 1:
+            rare_words = _by_segment(words.select("gram", _level().alias("level")).filter(F.col("level") < self.least))
+            kept = kept.unionByName(rare_words.mapInArrow(_pack, "level int, count long, grams binary"))
+        filled = saved(kept.mapInArrow(_fill(self.size), "segment long, bits binary"))
         self.bits = np.zeros((self.size << _SEGMENTS_LOG2) // 8, dtype=np.uint8)
         for row in filled.toLocalIterator():
             at = row["segment"] * self.size // 8
             self.bits[at : at + self.size // 8] |= np.frombuffer(row["bits"], dtype=np.uint8)
-        by_level = words.groupBy(_level().alias("level")).count().collect()
-        self.total = sum(row["count"] * (float(_count_of_level(np.array(row["level"]))) + 1) for row in by_level) + 1
-
-    def _entries(self, levels: dict[int, int]) -> int:
-        return sum(level * count for level, count in levels.items() if level >= self.least)
+        self.total = sum(count * (float(_count_of_level(np.array(level))) + 1) for level, count in by_level.items()) + 1
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
-        """Quantised counts, or 0 for n-grams that the filter does not hold, by probing level after level until one is missing."""
-        level = np.zeros(len(grams), dtype=np.int64)
-        active = np.arange(len(grams))
-        while len(active):
-            found = np.ones(len(active), dtype=bool)
-            for place in _places(grams[active], int(level[active[0]]) + 1, self.size):
-                found &= (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
-            active = active[found]
-            level[active] += 1
-        return np.where(level >= self.least, level, 0)
-
-    def log_probabilities(self, tokens: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, pa.StructArray, np.ndarray]:
+        """Quantised counts, or 0 for n-grams that the filter does not hold."""
+        distinct, at = np.unique(grams, return_inverse=True)
+        return _probe(self.bits, self.size, distinct)[at]
+
+    def log_probabilities(self, tokens: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """log10 of each token's smoothed probability after the token before it.
 
-        Tokens whose pair may be among those outside the filter get 0, and are
-        returned with what is known of them, and their places.
+        Tokens whose pair may be in the second filter get 0; their places are
+        returned, with the levels of the token and of the one before it.
         """
-        distinct, at = np.unique(tokens, return_inverse=True)
-        word = self.levels(distinct)[at]
+        word = self.levels(tokens)
         before = np.append(self.levels(np.array([_END])), word[:-1])
-        distinct, at = np.unique(pairs, return_inverse=True)
-        pair = self.levels(distinct)[at]
-        count = _count_of_level(word)
-        after = np.minimum(1.0, _count_of_level(pair) / np.maximum(_count_of_level(before), 1))
-        score = np.log10(PAIR_SHARE * after + (1 - PAIR_SHARE) * (count + 1) / self.total)
-        unsettled = np.flatnonzero(pair == 0) if self.least > 1 else np.zeros(0, dtype=np.int64)
-        score[unsettled] = 0
-        earlier = np.append(_END, tokens[:-1])
-        columns = {"pair": pairs.view(np.int64), "word": tokens.view(np.int64), "before": earlier.view(np.int64)}
-        columns |= {"word_level": word.astype(np.int32), "before_level": before.astype(np.int32)}
-        return score, pa.StructArray.from_arrays([pa.array(x[unsettled]) for x in columns.values()], names=list(columns)), unsettled
-
-
-_UNSETTLED = "array<struct<pair: long, word: long, before: long, word_level: int, before_level: int>>"
-
-
-def _settle(scored: DataFrame, grams: DataFrame, model: FrequencyFilter) -> DataFrame:
-    """Sum, for each text, the scores of the tokens that need n-grams outside the filter."""
-    rare = grams.filter(F.col("level") < model.least).mapInArrow(_unpack, "gram long, level int")
-    tokens = scored.select("doc_id", "text_key", F.inline("unsettled")).join(rare.toDF("pair", "pair_level"), "pair", "left")
-    for name in ("word", "before"):
-        # A frequent word's level is known. Its rows look for their pair instead, which is no word, and so spread out.
-        key = F.when(F.col(f"{name}_level") > 0, F.col("pair")).otherwise(F.col(name))
-        tokens = tokens.withColumn("key", key).join(rare.toDF("key", "found"), "key", "left")
-        level = F.when(F.col(f"{name}_level") > 0, F.col(f"{name}_level")).otherwise(F.coalesce("found", F.lit(0)))
-        tokens = tokens.withColumn(f"{name}_level", level).drop("key", "found")
-
-    def count(name: str):
-        level = F.coalesce(f"{name}_level", F.lit(0))
-        return F.when(level > 1, 1.44 * F.pow(F.lit(2.0), level - 1)).otherwise(level.cast("double"))
-
-    after = F.least(F.lit(1.0), count("pair") / F.greatest(count("before"), F.lit(1.0)))
-    score = F.log10(PAIR_SHARE * after + (1 - PAIR_SHARE) * (count("word") + 1) / model.total)
-    return tokens.groupBy(F.col("doc_id").alias("settled_id"), F.col("text_key").alias("settled_key")).agg(F.sum(score).alias("settled"))
+        pair = self.levels(pairs)
+        score = _log_probability(pair, word, before, self.total)
+        others = np.flatnonzero(pair < self.least) if self.least > 1 else np.zeros(0, dtype=np.int64)
+        score[others] = 0
+        return score, others, word[others].astype(np.uint8), before[others].astype(np.uint8)
+
+
+_ASKED = pa.list_(pa.struct({"part": pa.int32(), "count": pa.int32(), "pairs": pa.binary(), "tokens": pa.binary()}))
+
+
+def _ask(pairs: np.ndarray, texts: np.ndarray, word: np.ndarray, before: np.ndarray) -> list[dict]:
+    """Tokens for the second filter, one item for each of its parts: their pairs, texts and levels."""
+    part = (pairs >> np.uint64(64 - _PARTS_LOG2)).astype(np.int32)
+    order = np.argsort(part, kind="stable")
+    found, starts = np.unique(part[order], return_index=True)
+    asked = []
+    for number, tokens in zip(found.tolist(), np.split(order, starts[1:])):
+        steps = np.diff(texts[tokens], prepend=0).astype(np.uint32)
+        # The lowest bytes of a hash are not sent.
+        sent = np.ascontiguousarray((pairs[tokens] & _SENT_BITS).view(np.uint8).reshape(-1, 8)[:, 2:])
+        columns = _zip(steps, word[tokens], before[tokens])
+        asked.append({"part": number, "count": len(tokens), "pairs": _zip(sent), "tokens": columns})
+    return asked
+
+
+def _look_up(size: int) -> Callable:
+    """Replace the pairs asked for by their levels; rows come part by part, and a part's own bits come first."""
+    segments = 1 << _SEGMENTS_LOG2 - _PARTS_LOG2
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, bits = -1, np.zeros(0, dtype=np.uint8)
+        for batch in batches:
+            found = []
+            for row in batch.to_pylist():
+                if row["part"] != current:
+                    current, bits = row["part"], np.zeros(segments * size // 8, dtype=np.uint8)
+                if row["bits"] is not None:
+                    at = row["segment"] % segments * size // 8
+                    bits[at : at + size // 8] |= np.frombuffer(row["bits"], dtype=np.uint8)
+                    continue
+                pairs = np.zeros((row["count"], 8), dtype=np.uint8)
+                pairs[:, 2:] = np.frombuffer(pa.decompress(row["pairs"], 6 * row["count"], codec="zstd"), np.uint8).reshape(6, -1).T
+                levels = _probe(bits, size, pairs.view(np.uint64)[:, 0], current * segments * size)
+                found.append((row["slice"], row["count"], _zip(levels.astype(np.uint8)), row["tokens"]))
+            if found:
+                columns = [pa.array(x, kind) for x, kind in zip(zip(*found), (pa.int64(), pa.int32(), pa.binary(), pa.binary()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["slice", "count", "levels", "tokens"])
+
+    return scan
+
+
+def _sum_up(total: float) -> Callable:
+    """Sum the scores of each text's tokens; rows come slice by slice."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def result() -> pa.RecordBatch:
+            columns = [pa.array(np.full(len(sums), current)), pa.array(np.arange(len(sums))), pa.array(sums)]
+            return pa.RecordBatch.from_arrays(columns, names=["slice", "place", "others_score"])
+
+        current, sums = -1, np.zeros(0)
+        for batch in batches:
+            for row in batch.to_pylist():
+                if row["slice"] != current:
+                    if len(sums):
+                        yield result()
+                    current, sums = row["slice"], np.zeros(0)
+                steps, word, before = _unzip(row["tokens"], row["count"], np.uint32, np.uint8, np.uint8)
+                pair = _unzip(row["levels"], row["count"], np.uint8)[0]
+                scores = _log_probability(*(x.astype(np.int64) for x in (pair, word, before)), total)
+                found = np.bincount(np.cumsum(steps), scores, minlength=len(sums))
+                found[: len(sums)] += sums
+                sums = found
+        if len(sums):
+            yield result()
+
+    return scan
+
+
+def _other_scores(scored: DataFrame, grams: DataFrame, model: FrequencyFilter) -> DataFrame:
+    """Sum, for each text, the scores of the tokens whose pair is not in the filter that goes to every task."""
+    size = model.others_size
+    filled = grams.filter(F.col("level") < model.least).mapInArrow(_fill(size, _SENT_BITS), "segment long, bits binary")
+    part = F.shiftright("segment", _SEGMENTS_LOG2 - _PARTS_LOG2).cast("int").alias("part")
+    rows = filled.select(part, "*").unionByName(scored.select("slice", F.inline("asked")), allowMissingColumns=True)
+    rows = rows.repartition("part").sortWithinPartitions("part", F.asc_nulls_first("slice"))
+    found = rows.mapInArrow(_look_up(size), "slice long, count int, levels binary, tokens binary")
+    found = found.repartition("slice").sortWithinPartitions("slice")
+    return found.mapInArrow(_sum_up(model.total), "slice long, place long, others_score double")
 
 
 def _score(model: FrequencyFilter, grams: np.ndarray, counts: np.ndarray, total: float) -> Callable:
-    """Sum each text's model score and the exact baseline of its frequent words; list the others."""
+    """Sum each text's model score and the exact baseline of its frequent words; list the others.
+
+    The first text of a slice has the tokens of all its texts that need the second filter.
+    """
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        first = TaskContext.get().partitionId() << 32
+        for number, part in enumerate(slices(batches), first):
             tokens, pairs, bounds = _tokens(part.column("text"))
-            scores, unsettled, places = model.log_probabilities(tokens, pairs)
+            scores, asked, *levels = model.log_probabilities(tokens, pairs)
+            asked = _ask(pairs[asked], np.searchsorted(bounds, asked, side="right") - 1, *levels)
             sums = np.add.reduceat(scores, bounds[:-1]) if len(part) else np.zeros(0)
             place = np.minimum(np.searchsorted(grams, tokens), max(0, len(grams) - 1))
             known = grams[place] == tokens if len(grams) else np.zeros(len(tokens), dtype=bool)
@@ -254,9 +348,11 @@ def _score(model: FrequencyFilter, grams: np.ndarray, counts: np.ndarray, total:
                     pa.array(np.add.reduceat(base, bounds[:-1]) if len(part) else np.zeros(0)),
                     pa.array(sums),
                     pa.ListArray.from_arrays(ends, pa.array(tokens[others].view(np.int64))),
-                    pa.ListArray.from_arrays(pa.array(np.searchsorted(places, bounds).astype(np.int32)), unsettled),
+                    pa.array(np.full(len(part), number)),
+                    pa.array(np.arange(len(part))),
+                    pa.array([asked] + [None] * (len(part) - 1), _ASKED),
                 ],
-                names=["doc_id", "text_key", "n_tokens", "n_frequent", "frequent_base", "score", "rare", "unsettled"],
+                names=["doc_id", "text_key", "n_tokens", "n_frequent", "frequent_base", "score", "rare", "slice", "place", "asked"],
             )
 
     return scan
@@ -292,7 +388,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
         docs.select("doc_id", text_key(), "text").mapInArrow(
             _score(model, grams[order], counts[order], total),
             f"doc_id {kind}, text_key long, n_tokens long, n_frequent long, frequent_base double, score double, "
-            f"rare array<long>, unsettled {_UNSETTLED}",
+            "rare array<long>, slice long, place long, asked array<struct<part: int, count: int, pairs: binary, tokens: binary>>",
         ),
         "text-scores",
     )
@@ -309,9 +405,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     same = F.col("doc_id").eqNullSafe(F.col("rare_id")) & (F.col("text_key") == F.col("rare_key"))
     scores = scored.join(rest, same, "left")
     if model.least > 1:
-        settled = _settle(scored.dropDuplicates(["doc_id", "text_key"]), levelled, model)
-        same = F.col("doc_id").eqNullSafe(F.col("settled_id")) & (F.col("text_key") == F.col("settled_key"))
-        scores = scores.join(settled, same, "left").withColumn("score", F.col("score") + F.coalesce("settled", F.lit(0.0)))
+        others = _other_scores(scored, levelled, model)
+        scores = scores.join(others, ["slice", "place"], "left").withColumn("score", F.col("score") + F.coalesce("others_score", F.lit(0.0)))
     return scores.select(
         "doc_id",
         "text_key",
