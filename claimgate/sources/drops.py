@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimgate.functions import domains as D
@@ -33,16 +33,33 @@ def relative_name(path: Column, depth: int = 3) -> Column:
     return F.array_join(F.slice(parts, -depth, depth), "/")
 
 
-def _widest_header(spark: SparkSession, paths: list[str]) -> int:
-    """An upper bound on the columns of any file: the most commas in a first line, plus one."""
-    lines = spark.read.text(paths).select(
+def _files(reader: DataFrameReader, paths: list[str]) -> tuple[DataFrameReader, list[str]]:
+    """Read files that a pattern names by their folders.
+
+    Spark lists every path on its own, which takes far longer for many files than listing a few folders.
+    """
+    folders, names = zip(*(path.rsplit("/", 1) for path in paths))
+    if len(set(names)) > 1 or "*" not in names[0]:
+        return reader, paths
+    return reader.option("pathGlobFilter", names[0]), list(folders)
+
+
+def _first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The first line of each file that is not blank: path and value."""
+    reader, paths = _files(spark.read, paths)
+    lines = reader.text(paths).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"),
-        (F.length("value") - F.length(F.replace("value", F.lit(","), F.lit(""))) + 1).alias("width"),
-    )
-    first = lines.filter("block = 0").groupBy("path").agg(F.min_by("width", "seq").alias("width"))
-    return first.agg(F.max("width")).first()[0] or 1
+        "value",
+    ).filter("block = 0 AND trim(value) <> ''")
+    return lines.join(lines.groupBy("path").agg(F.min("seq").alias("seq")), ["path", "seq"]).select("path", "value")
+
+
+def _widest_header(lines: DataFrame) -> int:
+    """An upper bound on the columns of any file: the most commas in a first line, plus one."""
+    width = F.length("value") - F.length(F.replace("value", F.lit(","), F.lit(""))) + 1
+    return lines.agg(F.max(width)).first()[0] or 1
 
 
 def header_names(values: str) -> Column:
@@ -51,16 +68,27 @@ def header_names(values: str) -> Column:
     return F.slice(values, 1, F.coalesce(named, F.lit(0)))
 
 
+def places_of(names: list[str], header: str = "header") -> Column:
+    """Where a header has each of the names, counted from 0; below 0 where it lacks one."""
+    return F.transform(F.array(*map(F.lit, names)), lambda name: (F.array_position(header, name) - 1).cast("int"))
+
+
+def values_at(places: str, values: str) -> Column:
+    """A record's values at the places of a file's names.
+
+    One array for all fields keeps the generated code small. An expression for each
+    field makes a method that is too large for Java to compile, and so runs slowly.
+    """
+    return F.transform(places, lambda at: F.get(values, at))
+
+
+_CSV_OPTIONS = {"escape": '"', "nullValue": NULL_MARKER, "mode": "PERMISSIVE"}
+
+
 def _records(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
-    width = _widest_header(spark, paths)
-    reader = (
-        spark.read.schema(", ".join(f"_c{i} string" for i in range(width)))
-        .option("header", False)
-        .option("escape", '"')
-        .option("nullValue", NULL_MARKER)
-        .option("mode", "PERMISSIVE")
-        .option("multiLine", multiline)
-    )
+    width = _widest_header(_first_lines(spark, paths))
+    reader = spark.read.schema(", ".join(f"_c{i} string" for i in range(width))).options(**_CSV_OPTIONS)
+    reader, paths = _files(reader.option("header", False).option("multiLine", multiline), paths)
     df = reader.csv(paths)
     return df.select(
         F.array(*[F.col(f"_c{i}") for i in range(width)]).alias("values"),
@@ -81,6 +109,17 @@ def numbered_records(spark: SparkSession, paths: list[str], multiline: bool = Fa
     )
 
 
+def line_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The header of each file whose records are lines: path and header. Only first lines are parsed."""
+    lines = _first_lines(spark, paths)
+    width = _widest_header(lines)
+    fields = F.from_csv("value", ", ".join(f"_c{i} string" for i in range(width)), _CSV_OPTIONS)
+    values = F.array(*[F.col(f"fields._c{i}") for i in range(width)])
+    return lines.select("path", fields.alias("fields")).select("path", values.alias("values")).select(
+        "path", header_names("values").alias("header")
+    )
+
+
 def drop_rows(spark: SparkSession, paths: list[str], dataset: str, loaded_at: dt.datetime,
               multiline: bool | None = None, name_depth: int = 3) -> DataFrame:
     """RAW rows of the drop files: text fields by name, plus src_filename, src_file_row_number and load time.
@@ -90,19 +129,19 @@ def drop_rows(spark: SparkSession, paths: list[str], dataset: str, loaded_at: dt
     """
     multiline = dataset == "events" if multiline is None else multiline
     recs = numbered_records(spark, paths, multiline)
-    headers = recs.filter(F.col("record") == 0).select("path", header_names("values").alias("header"))
-    data = recs.filter(F.col("record") > 0).join(headers, "path", "inner")
+    if multiline:
+        headers = recs.filter(F.col("record") == 0).select("path", header_names("values").alias("header"))
+    else:
+        headers = line_headers(spark, paths)
     fields = D.SNAPSHOT_FIELDS if dataset == "snapshot" else D.EVENT_FIELDS
-
-    def by_name(name: str) -> Column:
-        pos = F.array_position(F.col("header"), name).cast("int")
-        return F.when(pos > 0, F.element_at(F.col("values"), F.greatest(pos, F.lit(1))))
-
+    headers = headers.select("path", places_of(fields).alias("places"))
+    data = recs.filter(F.col("record") > 0).join(headers, "path", "inner")
+    data = data.select("path", "record", values_at("places", "values").alias("fields"))
     if dataset == "snapshot":
-        cols = [by_name(n).alias(n) for n in fields]
+        cols = [F.get("fields", F.lit(i)).alias(n) for i, n in enumerate(fields)]
         load = "loaded_at"
     else:
-        cols = [by_name(n).alias(f"COL_{i + 1}") for i, n in enumerate(fields)]
+        cols = [F.get("fields", F.lit(i)).alias(f"COL_{i + 1}") for i in range(len(fields))]
         load = "load_ts"
     return data.select(
         *cols,
@@ -128,10 +167,7 @@ def landing_listing(spark: SparkSession, root: str, name_depth: int = 3) -> Data
         F.col("length").alias("byte_size"), F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
     )
     paths = [f"{root.rstrip('/')}/landing/*/*.csv"]
-    heads = numbered_records(spark, paths, multiline=False).filter(F.col("record") == 0).select(
-        "path", header_names("values").alias("header")
-    )
-    j = names.join(heads, "path", "left")
+    j = names.join(line_headers(spark, paths), "path", "left")
     parts = F.split("file_name", "/")
     return j.select(
         "file_name",

@@ -17,7 +17,7 @@ from claimgate.plans import nightly as N
 from claimgate.plans.reset import reset_layers
 from claimgate.plans.store import Store
 from claimgate.sources import landing
-from claimgate.sources.drops import drop_rows
+from claimgate.sources.drops import drop_rows, landing_listing
 from claimgate.sources.tables import ClaimTables
 
 DAY, LATER = dt.date(2026, 3, 2), dt.datetime(2026, 3, 2, 2, 15)
@@ -99,3 +99,12 @@ def test_a_header_with_a_blank_name_still_lacks_the_others(spark):
     files = spark.createDataFrame([("f", "snapshot", ["batch_date", None])], "file_name string, dataset string, header array<string>")
     row = landing.header_check(files).first()
     assert not row["passed"] and row["missing"] == [name for name in D.SNAPSHOT_REQUIRED if name != "batch_date"]
+
+
+def test_a_blank_line_before_the_header_loses_no_column(spark, tmp_folder):
+    path = Path(tmp_folder, "landing", "f1", "claims_snapshot_20260302.csv")
+    path.parent.mkdir(parents=True)
+    path.write_text("\nclaim_id,batch_date,claim_status\nCLM1,2026-03-02,OPEN\n")
+    row = drop_rows(spark, [f"{tmp_folder}/landing/*/claims_snapshot_*.csv"], "snapshot", LATER).first()
+    assert (row["claim_id"], row["batch_date"], row["claim_status"], row["policy_id"]) == ("CLM1", "2026-03-02", "OPEN", None)
+    assert landing_listing(spark, tmp_folder).first()["header"] == ["claim_id", "batch_date", "claim_status"]
