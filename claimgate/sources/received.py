@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimgate.functions import domains as D
-from claimgate.sources.drops import DROP_PATTERN, relative_name
+from claimgate.sources.drops import DROP_PATTERN, places_of, relative_name, values_at
 from claimgate.sources.tables import ClaimTables, read_table, table_path
 
 TRAILER = "TRAILER"
@@ -73,15 +73,11 @@ def _listing(files: DataFrame, records: DataFrame) -> DataFrame:
 
 def _rows(records: DataFrame, listing: DataFrame, dataset: str, names: dict[str, str], loaded: str) -> DataFrame:
     """Data records of a dataset as RAW rows; ``names`` maps each header name to its RAW column."""
-    headers = listing.filter(F.col("dataset") == dataset).select("file_name", "header")
+    headers = listing.filter(F.col("dataset") == dataset).select("file_name", places_of(list(names)).alias("places"))
     data = records.filter((F.col("record") > 1) & ~F.col("is_trailer")).join(headers, "file_name")
-
-    def value(name: str) -> Column:
-        at = F.array_position("header", name)
-        return F.when(at > 0, F.get("fields", (at - 1).cast("int")))
-
+    data = data.withColumn("fields", values_at("places", "fields"))
     return data.select(
-        *[value(name).alias(column) for name, column in names.items()],
+        *[F.get("fields", F.lit(i)).alias(column) for i, column in enumerate(names.values())],
         F.col("file_name").alias("src_filename"),
         F.col("record").cast("bigint").alias("src_file_row_number"),
         F.col("received_at").cast("timestamp_ntz").alias(loaded),
