@@ -10,7 +10,8 @@ NULL.
 
 Line numbers come from per-split offsets: rows are counted per (file, split),
 the counts are summed over the earlier splits of the same file, and each
-row adds its position inside its split. No file is sorted in one task.
+row adds its position inside its split. No file is sorted in one task. Headers and
+offsets, a row per file or split, are broadcast, so that no record is shuffled.
 """
 
 from __future__ import annotations
@@ -53,7 +54,8 @@ def _first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         F.monotonically_increasing_id().alias("seq"),
         "value",
     ).filter("block = 0 AND trim(value) <> ''")
-    return lines.join(lines.groupBy("path").agg(F.min("seq").alias("seq")), ["path", "seq"]).select("path", "value")
+    first = lines.groupBy("path").agg(F.min("seq").alias("seq"))
+    return lines.join(F.broadcast(first), ["path", "seq"]).select("path", "value")
 
 
 def _widest_header(lines: DataFrame) -> int:
@@ -104,7 +106,7 @@ def numbered_records(spark: SparkSession, paths: list[str], multiline: bool = Fa
     splits = recs.groupBy("path", "block").agg(F.count("*").alias("n"), F.min("seq").alias("first_seq"))
     w = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("path", "block", "first_seq", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset"))
-    return recs.join(offsets, ["path", "block"], "inner").select(
+    return recs.join(F.broadcast(offsets), ["path", "block"], "inner").select(
         "path", "values", (F.col("offset") + F.col("seq") - F.col("first_seq")).alias("record")
     )
 
@@ -135,7 +137,7 @@ def drop_rows(spark: SparkSession, paths: list[str], dataset: str, loaded_at: dt
         headers = line_headers(spark, paths)
     fields = D.SNAPSHOT_FIELDS if dataset == "snapshot" else D.EVENT_FIELDS
     headers = headers.select("path", places_of(fields).alias("places"))
-    data = recs.filter(F.col("record") > 0).join(headers, "path", "inner")
+    data = recs.filter(F.col("record") > 0).join(F.broadcast(headers), "path", "inner")
     data = data.select("path", "record", values_at("places", "values").alias("fields"))
     if dataset == "snapshot":
         cols = [F.get("fields", F.lit(i)).alias(n) for i, n in enumerate(fields)]
