@@ -87,8 +87,7 @@ def values_at(places: str, values: str) -> Column:
 _CSV_OPTIONS = {"escape": '"', "nullValue": NULL_MARKER, "mode": "PERMISSIVE"}
 
 
-def _records(spark: SparkSession, paths: list[str], multiline: bool) -> DataFrame:
-    width = _widest_header(_first_lines(spark, paths))
+def _records(spark: SparkSession, paths: list[str], multiline: bool, width: int) -> DataFrame:
     reader = spark.read.schema(", ".join(f"_c{i} string" for i in range(width))).options(**_CSV_OPTIONS)
     reader, paths = _files(reader.option("header", False).option("multiLine", multiline), paths)
     df = reader.csv(paths)
@@ -100,9 +99,12 @@ def _records(spark: SparkSession, paths: list[str], multiline: bool) -> DataFram
     )
 
 
-def numbered_records(spark: SparkSession, paths: list[str], multiline: bool = False) -> DataFrame:
-    """Every record of the files with ``record`` = 0 for the header line, 1 for the next, and so on."""
-    recs = _records(spark, paths, multiline)
+def numbered_records(spark: SparkSession, paths: list[str], multiline: bool = False, width: int | None = None) -> DataFrame:
+    """Every record of the files with ``record`` = 0 for the header line, 1 for the next, and so on.
+
+    ``width`` is the widest header's number of columns, where it is known already.
+    """
+    recs = _records(spark, paths, multiline, width or _widest_header(_first_lines(spark, paths)))
     splits = recs.groupBy("path", "block").agg(F.count("*").alias("n"), F.min("seq").alias("first_seq"))
     w = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("path", "block", "first_seq", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset"))
@@ -111,10 +113,10 @@ def numbered_records(spark: SparkSession, paths: list[str], multiline: bool = Fa
     )
 
 
-def line_headers(spark: SparkSession, paths: list[str]) -> DataFrame:
+def line_headers(spark: SparkSession, paths: list[str], width: int | None = None) -> DataFrame:
     """The header of each file whose records are lines: path and header. Only first lines are parsed."""
     lines = _first_lines(spark, paths)
-    width = _widest_header(lines)
+    width = width or _widest_header(lines)
     fields = F.from_csv("value", ", ".join(f"_c{i} string" for i in range(width)), _CSV_OPTIONS)
     values = F.array(*[F.col(f"fields._c{i}") for i in range(width)])
     return lines.select("path", fields.alias("fields")).select("path", values.alias("values")).select(
@@ -130,11 +132,12 @@ def drop_rows(spark: SparkSession, paths: list[str], dataset: str, loaded_at: dt
     give ``COL_1``..``COL_10`` in the events field order and ``load_ts``.
     """
     multiline = dataset == "events" if multiline is None else multiline
-    recs = numbered_records(spark, paths, multiline)
+    width = _widest_header(_first_lines(spark, paths))
+    recs = numbered_records(spark, paths, multiline, width)
     if multiline:
         headers = recs.filter(F.col("record") == 0).select("path", header_names("values").alias("header"))
     else:
-        headers = line_headers(spark, paths)
+        headers = line_headers(spark, paths, width)
     fields = D.SNAPSHOT_FIELDS if dataset == "snapshot" else D.EVENT_FIELDS
     headers = headers.select("path", places_of(fields).alias("places"))
     data = recs.filter(F.col("record") > 0).join(F.broadcast(headers), "path", "inner")
