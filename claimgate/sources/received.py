@@ -59,14 +59,16 @@ def _listing(files: DataFrame, records: DataFrame) -> DataFrame:
         F.count_if((F.col("record") > 1) & ~F.col("is_trailer")).alias("rows"),
     )
     declared = F.when(F.col("declared"), F.col("trailer")).otherwise(F.coalesce("rows", F.lit(0)))
-    return files.join(found, "file_name", "left").select(
+    # Only the size of a file's content goes into the join, not the content.
+    sizes = files.select("file_name", "received_at", F.octet_length("content").cast("bigint").alias("byte_size"))
+    return sizes.join(found, "file_name", "left").select(
         "file_name",
         F.element_at(F.split("file_name", "/"), -2).alias("feed"),
         F.regexp_extract("file_name", DROP_PATTERN, 1).alias("dataset"),
         F.regexp_extract("file_name", DROP_PATTERN, 2).alias("file_date"),
         "header",
         declared.cast("bigint").alias("trailer_rows"),
-        F.octet_length("content").cast("bigint").alias("byte_size"),
+        "byte_size",
         F.col("received_at").cast("timestamp_ntz").alias("landed_at"),
     )
 
@@ -74,7 +76,7 @@ def _listing(files: DataFrame, records: DataFrame) -> DataFrame:
 def _rows(records: DataFrame, listing: DataFrame, dataset: str, names: dict[str, str], loaded: str) -> DataFrame:
     """Data records of a dataset as RAW rows; ``names`` maps each header name to its RAW column."""
     headers = listing.filter(F.col("dataset") == dataset).select("file_name", places_of(list(names)).alias("places"))
-    data = records.filter((F.col("record") > 1) & ~F.col("is_trailer")).join(headers, "file_name")
+    data = records.filter((F.col("record") > 1) & ~F.col("is_trailer")).join(F.broadcast(headers), "file_name")
     data = data.withColumn("fields", values_at("places", "fields"))
     return data.select(
         *[F.get("fields", F.lit(i)).alias(column) for i, column in enumerate(names.values())],

@@ -8,8 +8,9 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from claimgate.__main__ import main
+from claimgate.functions import domains as D
 from claimgate.plans.store import Store
-from claimgate.sources.received import load_received
+from claimgate.sources.received import _rows, load_received
 
 RECEIVED = dt.datetime(2026, 4, 1, 1, 30)
 
@@ -37,6 +38,20 @@ def test_an_empty_file_is_listed_without_rows(spark, tmp_folder):
     assert tables.event_rows.count() == tables.snapshot_rows.count() == 0
 
 
+def test_records_are_not_shuffled_to_meet_their_header(spark, tmp_folder):
+    # Made-up file. The threshold makes Spark plan as it does for large tables.
+    _load(spark, tmp_folder, {"snapshot": "claim_id\nC1\n"})
+    records, listing = [spark.read.parquet(f"{tmp_folder}/{name}.parquet") for name in ("records", "landed_files")]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        rows = _rows(records, listing, "snapshot", {name: name for name in D.SNAPSHOT_FIELDS}, "loaded_at")
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert [r["claim_id"] for r in rows.collect()] == ["C1"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_command_line_promotes_a_clean_batch_and_blocks_a_bad_one(spark, data_dir, tmp_folder):
     folder = f"{data_dir}/sf0.01"
     files = spark.read.parquet(f"{folder}/drop_files.parquet").filter(F.col("file_name").rlike("2026040[13].csv")).collect()
