@@ -35,6 +35,7 @@ _SHARD_BYTES = 1 << 19
 _CROWDED_BYTES = 2 << 20
 _CHUNK = 1 << 15
 _SLICE_BYTES = 1 << 20
+_COPIED_PIECES = 1 << 11
 #: The bitmap grows with the corpus up to 64 MB.
 _MOST_FILTER_LOG2 = 29
 _RUN = ["shard", "piece_key", "first", "last"]
@@ -111,9 +112,14 @@ def _cut(repeated: KeyFilter) -> Callable:
             owner = np.searchsorted(offsets, starts, side="right") - 1
             sizes = ends - starts
             bounds = np.append(0, np.cumsum(sizes))
-            at = np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
+            copied = np.empty(bounds[-1], dtype=np.uint8)
+            # Pieces overlap; the places of all their bytes at once would take many times the room of the texts.
+            for one in range(0, len(starts), _COPIED_PIECES):
+                some = slice(one, one + _COPIED_PIECES)
+                begin, end = bounds[one], bounds[min(one + _COPIED_PIECES, len(starts))]
+                copied[begin:end] = data[np.repeat(starts[some] - bounds[:-1][some], sizes[some]) + np.arange(begin, end)]
             pieces = pa.Array.from_buffers(
-                pa.large_binary(), len(starts), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data[at])]
+                pa.large_binary(), len(starts), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(copied)]
             )
             yield pa.RecordBatch.from_arrays(
                 [
@@ -190,9 +196,9 @@ def _select(filled: KeyFilter, inside: bool) -> Callable:
     """The texts that the filter may hold, or the others."""
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keys = batch.column("text_key").to_numpy().view(np.uint64)
-            yield batch.filter(pa.array(filled.may_hold(keys) == inside))
+        for part in slices(batches, _SLICE_BYTES):
+            keys = part.column("text_key").to_numpy().view(np.uint64)
+            yield part.filter(pa.array(filled.may_hold(keys) == inside))
 
     return select
 

@@ -6,9 +6,11 @@ All texts here are made up for the tests.
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from claimgate.llm import repeated_bytes
@@ -83,5 +85,22 @@ def test_remaining_bytes_equal_brute_force(spark, monkeypatch, crowded_bytes):
     assert rows == Counter((i, *row) for i, row in zip(ids, expected(texts)))
 
 
+def test_pieces_are_whole_and_cut_in_little_memory():
+    class Everything:
+        def may_hold(self, keys):
+            return np.ones(len(keys), dtype=bool)
+
+    text = random.Random(3).randbytes(500_000).hex()
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1], "text_key": [2], "text": [text]})
+    tracemalloc.start()
+    parts = list(repeated_bytes._cut(Everything())(iter([batch])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    rows = [row for part in parts for row in part.to_pylist()]
+    assert len(rows) > repeated_bytes._COPIED_PIECES
+    assert all(row["piece"] == text[row["start"] :][: len(row["piece"])].encode() for row in rows)
+    assert peak < 40 * len(text)
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_repeated_bytes(spark.createDataFrame([], SCHEMA)).count() == 0
