@@ -22,10 +22,15 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from claimgate.functions import domains as D
+from claimgate.sources.tables import ensure_checkpoint_dir
 
 # Null marker that never occurs in a drop, so that a quoted "" stays ''.
 NULL_MARKER = "\u0000"
 DROP_PATTERN = r"claims_([A-Za-z_]+)_([0-9]{8})\.csv$"
+# The first line with more than spaces, after a byte order mark and blank lines.
+FIRST_LINE = r"\A\uFEFF?+(?:[ \r\n]*[\r\n])?( *[^ \r\n][^\r\n]*+)"
+HEAD_BYTES = 1 << 16
+WHOLE_FILE_BYTES = 16 << 20
 
 
 def relative_name(path: Column, depth: int = 3) -> Column:
@@ -45,17 +50,33 @@ def _files(reader: DataFrameReader, paths: list[str]) -> tuple[DataFrameReader,
     return reader.option("pathGlobFilter", names[0]), list(folders)
 
 
-def _first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The first line of each file that is not blank: path and value."""
-    reader, paths = _files(spark.read, paths)
-    lines = reader.text(paths).select(
-        F.col("_metadata.file_path").alias("path"),
+def _first_line(content: str) -> Column:
+    """The first line of a file's content that is not blank, or NULL; the head is enough if the line ends there."""
+    head = F.regexp_extract(F.substring(content, 1, HEAD_BYTES).cast("string"), FIRST_LINE + r"[\r\n]", 1)
+    whole = F.regexp_extract(F.col(content).cast("string"), FIRST_LINE, 1)
+    return F.coalesce(F.nullif(head, F.lit("")), F.nullif(whole, F.lit("")))
+
+
+def _first_lines(reader: DataFrameReader, paths: list[str]) -> DataFrame:
+    """Each file with its first line that is not blank: path, file, length, modificationTime and value.
+
+    Splitting a file into lines takes far longer than reading it, so files that fit well
+    in memory are read as one value each. Only larger files are read line by line.
+    """
+    path, size = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size")
+    files = reader.format("binaryFile").load(paths)
+    facts = [path, F.col("path").alias("file"), "length", "modificationTime"]
+    small = files.filter(size <= WHOLE_FILE_BYTES).select(*facts, _first_line("content").alias("value"))
+    lines = reader.format("text").load(paths).filter(size > WHOLE_FILE_BYTES).select(
+        path,
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("seq"),
         "value",
     ).filter("block = 0 AND trim(value) <> ''")
     first = lines.groupBy("path").agg(F.min("seq").alias("seq"))
-    return lines.join(F.broadcast(first), ["path", "seq"]).select("path", "value")
+    first = lines.join(F.broadcast(first), ["path", "seq"]).select("path", "value")
+    large = files.filter(size > WHOLE_FILE_BYTES).select(*facts).join(F.broadcast(first), "path", "left")
+    return small.unionByName(large)
 
 
 def _widest_header(lines: DataFrame) -> int:
@@ -104,7 +125,7 @@ def numbered_records(spark: SparkSession, paths: list[str], multiline: bool = Fa
 
     ``width`` is the widest header's number of columns, where it is known already.
     """
-    recs = _records(spark, paths, multiline, width or _widest_header(_first_lines(spark, paths)))
+    recs = _records(spark, paths, multiline, width or _widest_header(_first_lines(*_files(spark.read, paths))))
     splits = recs.groupBy("path", "block").agg(F.count("*").alias("n"), F.min("seq").alias("first_seq"))
     w = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("path", "block", "first_seq", F.coalesce(F.sum("n").over(w), F.lit(0)).alias("offset"))
@@ -113,15 +134,18 @@ def numbered_records(spark: SparkSession, paths: list[str], multiline: bool = Fa
     )
 
 
-def line_headers(spark: SparkSession, paths: list[str], width: int | None = None) -> DataFrame:
-    """The header of each file whose records are lines: path and header. Only first lines are parsed."""
-    lines = _first_lines(spark, paths)
-    width = width or _widest_header(lines)
+def _with_headers(lines: DataFrame, width: int) -> DataFrame:
+    """The files with the names in their first lines as ``header``: NULL where all lines are blank."""
     fields = F.from_csv("value", ", ".join(f"_c{i} string" for i in range(width)), _CSV_OPTIONS)
     values = F.array(*[F.col(f"fields._c{i}") for i in range(width)])
-    return lines.select("path", fields.alias("fields")).select("path", values.alias("values")).select(
-        "path", header_names("values").alias("header")
-    )
+    parsed = lines.withColumn("fields", fields).withColumn("values", values)
+    return parsed.withColumn("header", F.when(F.col("value").isNotNull(), header_names("values")))
+
+
+def line_headers(spark: SparkSession, paths: list[str], width: int | None = None) -> DataFrame:
+    """The header of each file whose records are lines: path and header. Only first lines are parsed."""
+    lines = _first_lines(*_files(spark.read, paths))
+    return _with_headers(lines, width or _widest_header(lines)).filter("value IS NOT NULL").select("path", "header")
 
 
 def drop_rows(spark: SparkSession, paths: list[str], dataset: str, loaded_at: dt.datetime,
@@ -132,7 +156,7 @@ def drop_rows(spark: SparkSession, paths: list[str], dataset: str, loaded_at: dt
     give ``COL_1``..``COL_10`` in the events field order and ``load_ts``.
     """
     multiline = dataset == "events" if multiline is None else multiline
-    width = _widest_header(_first_lines(spark, paths))
+    width = _widest_header(_first_lines(*_files(spark.read, paths)))
     recs = numbered_records(spark, paths, multiline, width)
     if multiline:
         headers = recs.filter(F.col("record") == 0).select("path", header_names("values").alias("header"))
@@ -159,20 +183,20 @@ def drop_rows(spark: SparkSession, paths: list[str], dataset: str, loaded_at: dt
 def landing_listing(spark: SparkSession, root: str, name_depth: int = 3) -> DataFrame:
     """One row per drop file under ``root``: name, feed, dataset, date, header, size and landing time.
 
-    File sizes and times come from a ``binaryFile`` listing whose content
-    column is never read; headers from the first record of each file. The
-    sender's trailer count is not part of these files and stays NULL.
+    Sizes, times and headers come from the same scan. Only files in
+    ``landing/<feed>/`` have a header. The sender's trailer count is not part of
+    these files and stays NULL. The scan is stored below ``spark.checkpoint.dir``.
     """
-    files = (
-        spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True)
-        .load(root).select("path", "length", "modificationTime")
-    )
-    names = files.select(
-        "path", relative_name(F.col("path"), name_depth).alias("file_name"),
+    reader = spark.read.option("pathGlobFilter", "*.csv").option("recursiveFileLookup", True)
+    ensure_checkpoint_dir(spark)
+    # The files are read once, though the width of the widest header must be known before any is parsed. A task
+    # reads few files, so without a rebalance the listing would come in very many small partitions.
+    lines = _first_lines(reader, [root]).hint("rebalance").checkpoint()
+    j = _with_headers(lines, _widest_header(lines)).select(
+        relative_name(F.col("file"), name_depth).alias("file_name"),
+        F.when(F.col("file").rlike("/landing/[^/]+/[^/]+$"), F.col("header")).alias("header"),
         F.col("length").alias("byte_size"), F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
     )
-    paths = [f"{root.rstrip('/')}/landing/*/*.csv"]
-    j = names.join(line_headers(spark, paths), "path", "left")
     parts = F.split("file_name", "/")
     return j.select(
         "file_name",

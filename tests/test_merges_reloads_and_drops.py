@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from claimgate.functions import domains as D
@@ -17,7 +18,7 @@ from claimgate.plans import custom_sql
 from claimgate.plans import nightly as N
 from claimgate.plans.reset import reset_layers
 from claimgate.plans.store import Store
-from claimgate.sources import landing
+from claimgate.sources import drops, landing
 from claimgate.sources.drops import drop_rows, landing_listing
 from claimgate.sources.tables import ClaimTables
 
@@ -109,3 +110,18 @@ def test_a_blank_line_before_the_header_loses_no_column(spark, tmp_folder):
     row = drop_rows(spark, [f"{tmp_folder}/landing/*/claims_snapshot_*.csv"], "snapshot", LATER).first()
     assert (row["claim_id"], row["batch_date"], row["claim_status"], row["policy_id"]) == ("CLM1", "2026-03-02", "OPEN", None)
     assert landing_listing(spark, tmp_folder).first()["header"] == ["claim_id", "batch_date", "claim_status"]
+
+
+@pytest.mark.parametrize("whole_file_bytes", [drops.WHOLE_FILE_BYTES, 0])
+def test_listing_gives_every_header_whether_files_are_read_whole_or_by_line(spark, tmp_folder, monkeypatch, whole_file_bytes):
+    # Made-up drops: a byte order mark before blank lines, a name with a space, and blank lines alone.
+    monkeypatch.setattr(drops, "WHOLE_FILE_BYTES", whole_file_bytes)
+    folder = Path(tmp_folder, "landing", "f1")
+    folder.mkdir(parents=True)
+    (folder / "marked.csv").write_bytes(b"\xef\xbb\xbf\r\n  \r\nclaim_id,\"a,b\"\r\nCLM1,x\r\n")
+    (folder / "with space.csv").write_text("claim_id\nCLM1\n")
+    (folder / "blank.csv").write_text(" \n\n")
+    headers = {r["file_name"]: r["header"] for r in landing_listing(spark, tmp_folder).collect()}
+    assert headers == {
+        "landing/f1/marked.csv": ["claim_id", "a,b"], "landing/f1/with space.csv": ["claim_id"], "landing/f1/blank.csv": None,
+    }
